@@ -1,3 +1,11 @@
 """Child-health monitoring and vaccination follow-up on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with those tasks, so executors need NumPy,
+# pandas and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,31 +1,22 @@
-"""Running library code inside Spark tasks, and several Spark jobs at once."""
+"""Running several Spark jobs at once."""
 
-import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def send_with_tasks(module_name: str) -> None:
-    """Have a module's functions travel inside the tasks that use them.
-
-    Executors then need NumPy, pandas and PyArrow, but not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """``work`` on every item, in order, with the Spark jobs of different items overlapping.
 
-    Iterative fits leave most executors idle between their steps; others can use that time.
+    Iterative fits and small reports leave most executors idle; other jobs can use that time.
     """
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cradlewatch.ml.stages import FittedStage
 from cradlewatch.operators.bounded import collect_bounded
 
-MAX_INDICATORS = 2_000
+MAX_INDICATORS = 1_000
 NULL_CATEGORY_NAME = "nan"
 
 

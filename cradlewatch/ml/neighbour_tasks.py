@@ -1,21 +1,17 @@
-"""What one task of the neighbour join does with the blocks of points that Spark hands it.
+"""What one task of the neighbour join does with the points that Spark hands it.
 
-A block is a row with a ``cell`` and up to ``BLOCK_POINTS`` points packed into one binary value,
-so that Spark shuffles few, large rows. A cell's name is its path in the tree, as in ``0/17/3``.
+A cell's name is its path in the tree of cells, as in ``0/17/3``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_POINTS = 256
+from cradlewatch.ml.blocks import Placed, as_matrix
+
 SAMPLES_PER_CENTRE = 32
-BLOCKS = pa.schema(
-    {"cell": pa.string(), "first_id": pa.int64(), "size": pa.int64(), "points": pa.binary()}
-)
-SPLITS = pa.schema({"cell": pa.string(), "centres": pa.binary()})
 PAIRS = pa.schema(
     {
         "id": pa.int64(),
@@ -29,38 +25,20 @@ _POINT_HEAD = [("id", "i8"), ("label", "i8"), ("draw", "f8"), ("radius", "f8")]
 _MATRIX_ENTRIES = 1 << 18
 _LLOYD_STEPS = 6
 
-Placed = Iterable[tuple[str, np.ndarray]]
+
+def point_layout(point_bytes: int) -> list:
+    return [*_POINT_HEAD, ("vector", "f8", (point_bytes // 8 - len(_POINT_HEAD),))]
 
 
 def points_of_rows(rows: pa.RecordBatch) -> Placed:
     """Plain rows as points, by their cell. No point has a search radius yet."""
-    vectors = rows["features"].flatten().to_numpy().reshape(len(rows), -1)
-    points = np.empty(len(rows), [*_POINT_HEAD, ("vector", "f8", vectors.shape[1:])])
+    vectors = as_matrix(rows["features"])
+    points = np.empty(len(rows), point_layout(8 * (len(_POINT_HEAD) + vectors.shape[1])))
     points["vector"], points["radius"] = vectors, np.inf
     for name in ("id", "label", "draw"):
         points[name] = rows[name].to_numpy()
-    cells = rows["cell"].dictionary_encode()
-    codes = cells.indices.to_numpy()
-    return [(cell, points[codes == code]) for code, cell in enumerate(cells.dictionary.to_pylist())]
-
-
-def unpack(blocks: pa.Table | pa.RecordBatch) -> Placed:
-    """The points of some blocks, by their cell."""
-    payloads: dict[str, list] = {}
-    for cell, payload in zip(blocks["cell"].to_pylist(), blocks["points"], strict=True):
-        payloads.setdefault(cell, []).append(payload.as_buffer())
-    for cell, buffers in payloads.items():
-        width = blocks["points"][0].as_buffer().size // blocks["size"][0].as_py() // 8
-        layout = [*_POINT_HEAD, ("vector", "f8", (width - len(_POINT_HEAD),))]
-        yield cell, np.frombuffer(bytearray().join(buffers), layout)
-
-
-def pack(placed: Placed) -> Iterator[pa.RecordBatch]:
-    for cell, points in placed:
-        blocks = [points[at : at + BLOCK_POINTS] for at in range(0, len(points), BLOCK_POINTS)]
-        rows = [(cell, block["id"][0], len(block), block.tobytes()) for block in blocks]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=BLOCKS)
+    roots = rows["root"].to_numpy()
+    return [(str(root), points.compress(roots == root)) for root in np.unique(roots)]
 
 
 def fit_centres(points: np.ndarray, count: int) -> np.ndarray:

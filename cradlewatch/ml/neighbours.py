@@ -11,30 +11,40 @@ A window merges what the leaves found. Only the centres of the first level are c
 broadcast; deeper levels are joined. A cell that many queries reach is shared among many tasks.
 """
 
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cradlewatch.functions.draws import Draws
-from cradlewatch.ml import neighbour_tasks as tasks
+from cradlewatch.ml.blocks import (
+    BLOCKS,
+    TASK_BYTES,
+    Placed,
+    cell_bytes,
+    map_to_blocks,
+    meet,
+    pack,
+    unpack,
+)
+from cradlewatch.ml.neighbour_tasks import (
+    PAIRS,
+    SAMPLES_PER_CENTRE,
+    Search,
+    fit_centres,
+    point_layout,
+    points_of_rows,
+    route,
+)
 from cradlewatch.ml.sampling import MAX_CLASSES
-from cradlewatch.operators.bounded import BROADCAST_ROWS, collect_bounded
-from cradlewatch.tasks import send_with_tasks
+from cradlewatch.operators.bounded import broadcast_counted, collect_bounded
 from cradlewatch.workspace import checkpoint
 
-send_with_tasks(tasks.__name__)
-
 EXACT = 1.0
-APPROXIMATE = 0.2
+APPROXIMATE = 0.4
 
-_BLOCKS, _SPLITS, _PAIRS = map(from_arrow_schema, (tasks.BLOCKS, tasks.SPLITS, tasks.PAIRS))
 _MAX_LEVELS = 12
-_SMALLEST_LANE_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class Tiling:
     is split into at most ``fanout`` children, aiming at a quarter of that size.
     """
 
-    task_bytes: int = 32 << 20
+    task_bytes: int = TASK_BYTES
     fanout: int = 512
     pocket_points: int = 512
 
@@ -72,30 +82,31 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be positive, and reach above 0 and at most 1")
-    search = tasks.Search(k, reach, exclude_self, tiling.pocket_points)
+    search = Search(k, reach, exclude_self, tiling.pocket_points)
     thinned = _without_surplus_copies(candidates, k + exclude_self, same_label)
-    tree = _CellTree(_as_blocks(thinned, same_label), tiling)
-    asking = _as_blocks(queries, same_label)
+    tree = _CellTree(_root_blocks(thinned, same_label), tiling)
+    asking = _root_blocks(queries, same_label)
 
-    def with_radii(visitors: pa.Table, leaf: pa.Table) -> pa.Table:
+    def with_radii(lane: pa.Table, leaf: pa.Table) -> pa.Table:
+        members = dict(unpack(leaf, point_layout))
         back_at_root = (
-            (cell.partition("/")[0], search.bounded(points, members) if len(members) else points)
-            for cell, points in tasks.unpack(visitors)
-            for members in [dict(tasks.unpack(leaf)).get(cell, ())]
+            (cell.partition("/")[0], search.bounded(points, members[cell]) if members else points)
+            for cell, points in unpack(lane, point_layout)
         )
-        return pa.Table.from_batches(tasks.pack(back_at_root), tasks.BLOCKS)
+        return pa.Table.from_batches(pack(back_at_root), BLOCKS)
 
-    def pairs(visitors: pa.Table, leaf: pa.Table) -> pa.Table:
-        for (_, points), (_, members) in zip(tasks.unpack(visitors), tasks.unpack(leaf)):
-            return search.pairs(points, members)
-        return tasks.PAIRS.empty_table()
+    def pairs(lane: pa.Table, leaf: pa.Table) -> pa.Table:
+        if not (len(lane) and len(leaf)):
+            return PAIRS.empty_table()
+        [(_, points)], [(_, members)] = unpack(lane, point_layout), unpack(leaf, point_layout)
+        return search.pairs(points, members)
 
     if tree.is_split:
-        bounded = checkpoint(tree.meet(tree.descend(asking), tree.leaves, with_radii, _BLOCKS))
-        asking = tree.descend(bounded, reach)
+        bounded = meet(tree.descend(asking), tree.leaves, with_radii, BLOCKS, tiling.task_bytes)
+        asking = tree.descend(checkpoint(bounded), reach)
     by_distance = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     return (
-        tree.meet(asking, tree.leaves, pairs, _PAIRS)
+        meet(asking, tree.leaves, pairs, PAIRS, tiling.task_bytes)
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k)
         .select("id", "place", "neighbour_id", "neighbour_label", "distance")
@@ -113,33 +124,17 @@ def _without_surplus_copies(candidates: DataFrame, keep: int, same_label: bool)
     return numbered.where(F.col("copy") <= keep)
 
 
-def _as_blocks(rows: DataFrame, same_label: bool) -> DataFrame:
-    """Rows packed into the root cell, or into one root per label.
-
-    Which rows share a block depends on their order, so the blocks are checkpointed: a task that
-    is retried after the loss of an executor must see the same ones.
-    """
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from tasks.pack(tasks.points_of_rows(batch))
-
-    plain = rows.select(
-        (F.col("label") if same_label else F.lit(0)).cast("string").alias("cell"),
+def _root_blocks(rows: DataFrame, same_label: bool) -> DataFrame:
+    """Rows packed into the root cell, or into one root per label."""
+    label = F.coalesce("label", F.lit(0))
+    plain = (rows.dropna(subset="label") if same_label else rows).select(
+        (label if same_label else F.lit(0)).alias("root"),
         "id",
-        F.coalesce("label", F.lit(0)).alias("label"),
+        label.alias("label"),
         Draws(["id"]).uniform("cell centres").alias("draw"),
         "features",
     )
-    return checkpoint(plain.mapInArrow(packed, _BLOCKS))
-
-
-def _cell_bytes(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("cell").agg(F.sum(F.length("points")).alias("bytes"))
-
-
-def _small_side(cells: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(cells) if count <= BROADCAST_ROWS else cells
+    return checkpoint(map_to_blocks(plain, points_of_rows))
 
 
 class _CellTree:
@@ -147,7 +142,6 @@ class _CellTree:
 
     def __init__(self, blocks: DataFrame, tiling: Tiling):
         self._tiling = tiling
-        self._context = blocks.sparkSession.sparkContext
         self._root_centres = None
         self._deeper_centres: list[DataFrame] = []
         for _ in range(_MAX_LEVELS):
@@ -158,8 +152,8 @@ class _CellTree:
                 self._deeper_centres.append(checkpoint(splits))
                 blocks = self._step_by_join(blocks, self._deeper_centres[-1], None)
             else:
-                roots = collect_bounded(splits, MAX_CLASSES, "labels")
-                self._root_centres = self._context.broadcast(dict(roots))
+                roots = dict(collect_bounded(splits, MAX_CLASSES, "labels"))
+                self._root_centres = blocks.sparkSession.sparkContext.broadcast(roots)
                 blocks = checkpoint(self._step_from_root(blocks, None))
         self.leaves = blocks
 
@@ -174,79 +168,46 @@ class _CellTree:
             blocks = self._step_by_join(blocks, centres, reach)
         return blocks
 
-    def meet(self, blocks: DataFrame, per_cell: DataFrame, work: Callable, schema) -> DataFrame:
-        """Run ``work`` on a lane of one cell's blocks together with that cell's ``per_cell`` rows.
-
-        A cell gets as many lanes as it takes to bound each task and to occupy all cores.
-        """
-        sizes = checkpoint(_cell_bytes(blocks))
-        cells, total = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-        cores, task_bytes = self._context.defaultParallelism, self._tiling.task_bytes
-        lane_bytes = min(task_bytes, max(math.ceil(total / cores), _SMALLEST_LANE_BYTES))
-        lanes = _small_side(
-            sizes.select("cell", F.ceil(F.col("bytes") / lane_bytes).alias("lanes")), cells
-        )
-        own_lane = F.pmod(F.xxhash64("first_id"), "lanes")
-        every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1))
-        # A stated number of partitions stops Spark from merging small but slow ones.
-        partitions = max(min(2 * cores, 2 * total // lane_bytes), total // task_bytes, 1)
-        left, right = (
-            rows.join(lanes, "cell")
-            .select(*(F.col(name).alias(name) for name in rows.columns), lane.alias("lane"))
-            .repartition(partitions, "cell", "lane")
-            .groupBy("cell", "lane")
-            for rows, lane in ((blocks, own_lane), (per_cell, every_lane))
-        )
-        return left.cogroup(right).applyInArrow(work, schema)
-
     def _split_large_cells(self, blocks: DataFrame) -> DataFrame | None:
         """Centres for every cell too large for a task, each fitted on a bounded sample."""
-        large = checkpoint(_cell_bytes(blocks).where(F.col("bytes") > self._tiling.task_bytes))
+        task_bytes, fanout = self._tiling.task_bytes, self._tiling.fanout
+        large = checkpoint(cell_bytes(blocks).where(F.col("bytes") > task_bytes))
         count = large.count()
         if not count:
             return None
-        children = F.least(
-            F.ceil(4 * F.col("bytes") / self._tiling.task_bytes), F.lit(self._tiling.fanout)
-        )
 
-        def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                plans = {row["cell"]: row for row in batch.drop_columns("points").to_pylist()}
-                for cell, points in tasks.unpack(batch):
-                    wanted = plans[cell]["children"] * tasks.SAMPLES_PER_CENTRE * points.itemsize
-                    chosen = points["draw"] < wanted / plans[cell]["bytes"]
-                    yield from tasks.pack([(cell, points[chosen])])
+        def sampled(batch: pa.RecordBatch) -> Placed:
+            sizes = dict(zip(batch["cell"].to_pylist(), batch["bytes"].to_pylist()))
+            for cell, points in unpack(batch, point_layout):
+                children = min(4 * sizes[cell] // task_bytes + 1, fanout)
+                share = children * SAMPLES_PER_CENTRE * points.itemsize / sizes[cell]
+                yield cell, points.compress(points["draw"] < share)
 
         def fitted(sample: pa.Table) -> pa.Table:
-            ((cell, points),) = tasks.unpack(sample)
-            centres = tasks.fit_centres(points, max(len(points) // tasks.SAMPLES_PER_CENTRE, 2))
-            return pa.table([[cell], [centres.tobytes()]], schema=tasks.SPLITS)
-
-        return (
-            blocks.join(_small_side(large.withColumn("children", children), count), "cell")
-            .mapInArrow(sampled, _BLOCKS)
-            .groupBy("cell")
-            .applyInArrow(fitted, _SPLITS)
-        )
+            [(cell, points)] = unpack(sample, point_layout)
+            centres = fit_centres(points, max(len(points) // SAMPLES_PER_CENTRE, 2))
+            return pa.table({"cell": [cell], "centres": [centres.tobytes()]})
+
+        samples = map_to_blocks(blocks.join(broadcast_counted(large, count), "cell"), sampled)
+        return samples.groupBy("cell").applyInArrow(fitted, "cell string, centres binary")
 
     def _step_from_root(self, blocks: DataFrame, reach: float | None) -> DataFrame:
         centres = self._root_centres
 
-        def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for cell, points in tasks.unpack(batch):
-                    yield from tasks.pack(tasks.route(cell, points, centres.value.get(cell), reach))
+        def routed(batch: pa.RecordBatch) -> Placed:
+            for cell, points in unpack(batch, point_layout):
+                yield from route(cell, points, centres.value.get(cell), reach)
 
-        return blocks.mapInArrow(routed, _BLOCKS)
+        return map_to_blocks(blocks, routed)
 
     def _step_by_join(self, blocks: DataFrame, splits: DataFrame, reach: float | None) -> DataFrame:
         def routed(lane: pa.Table, split: pa.Table) -> pa.Table:
             centres = split["centres"][0].as_py() if len(split) else None
             children = (
                 child
-                for cell, points in tasks.unpack(lane)
-                for child in tasks.route(cell, points, centres, reach)
+                for cell, points in unpack(lane, point_layout)
+                for child in route(cell, points, centres, reach)
             )
-            return pa.Table.from_batches(tasks.pack(children), tasks.BLOCKS)
+            return pa.Table.from_batches(pack(children), BLOCKS)
 
-        return checkpoint(self.meet(blocks, splits, routed, _BLOCKS))
+        return checkpoint(meet(blocks, splits, routed, BLOCKS, self._tiling.task_bytes))

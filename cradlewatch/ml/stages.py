@@ -1,14 +1,26 @@
-"""A base for pipeline stages that are saved and loaded along with MLlib's own."""
+"""Bases for pipeline stages that are saved and loaded along with MLlib's own."""
 
+from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cradlewatch.ml.blocks import as_matrix
 
 
 class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A transformer whose whole fitted state is a few values that JSON can hold."""
+    """A transformer whose fitted state is a few values that JSON can hold."""
 
     state = Param(Params._dummy(), "state", "the fitted values, by name")
 
@@ -18,3 +30,52 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def fitted(self, name: str) -> Any:
         return self.getOrDefault(self.state)[name]
+
+
+class TableStage(FittedStage):
+    """A stage that grows with its training data, and so keeps that part in a distributed table."""
+
+    def __init__(self, table: DataFrame | None = None, **state: Any):
+        super().__init__(**state)
+        self.table = table
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> TableStage:
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.parquet(f"{path}/table")
+        return stage
+
+
+def best_class(scores: Column, classes: Sequence[int]) -> Column:
+    """The class with the highest of an array of scores, the smaller one on ties."""
+    index = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return F.get(F.lit(list(classes)), index)
+
+
+def predicted_by(score: Callable[[np.ndarray], np.ndarray], classes: Sequence[int]) -> Column:
+    """The best class for ``features`` under a function from a matrix to one score per class.
+
+    A vector that holds a null gets no prediction.
+    """
+    labels = np.array(classes, "i4")
+
+    @F.arrow_udf("int")
+    def predict(features: pa.Array) -> pa.Array:
+        vectors = as_matrix(features)
+        return pa.array(labels[score(vectors).argmax(axis=1)], mask=np.isnan(vectors).any(axis=1))
+
+    return predict("features")

@@ -7,9 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cradlewatch.functions.draws import DEFAULT_SEED
-from cradlewatch.tasks import send_with_tasks
-
-send_with_tasks(__name__)
 
 
 def macro_f1_intervals(

@@ -1,7 +1,12 @@
 """Size checks in front of everything that is collected or broadcast."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 100_000
 
@@ -17,3 +22,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcasting if it is small; a larger one is joined by shuffle."""
     return F.broadcast(rows) if rows.offset(limit).isEmpty() else rows
+
+
+def broadcast_counted(rows: DataFrame, count: int) -> DataFrame:
+    """``broadcast_if_small`` for a table whose number of rows is already known."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a one-partition table that is read without Python workers."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)

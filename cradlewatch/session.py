@@ -10,6 +10,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session's owner has chosen."""
@@ -29,6 +31,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .config(map=dict(settings or {}))
     )
     if master:

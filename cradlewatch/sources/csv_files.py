@@ -1,6 +1,9 @@
 """Headed UTF-8 CSV files with doubled quotes, written and read without changing a cell."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _DIALECT = {
     "header": True,
@@ -9,22 +12,26 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Quoted cells may hold line breaks, so a file is read by one task. A file whose header differs
+# from the others is an error instead of being bound by position.
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Files that share one header, with every cell as text unless ``schema`` says otherwise.
 
-    A file whose header differs is an error instead of being bound by position. Quoted cells may
-    hold line breaks, so each file is read by one task.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files that share one header, with every cell as text."""
+    return spark.read.options(**_READING).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files in parallel, each with a header. Nulls become empty fields."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_csv`` wrote."""
+    return spark.read.options(**_READING, lineSep="\n").csv(path, schema=schema)
 
 
-def write_summary_csv(summary: DataFrame, path: str, order: Column, columns: list[str]) -> None:
+def write_summary_csv(summary: DataFrame, path: str, order: str, columns: Sequence[str]) -> None:
     """Write a table of a few rows, such as one per model, as a single ordered file."""
     write_csv(summary.repartition(1).sortWithinPartitions(order).select(*columns), path)

@@ -30,6 +30,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return self.exists() and bool(self._system.globStatus(self._entry(pattern)))
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._entry(name))
         try:

@@ -1,0 +1,123 @@
+"""Invented visit records, for trials and demonstrations that must not touch real children's data.
+
+Every field is a column expression of the seed and the child's number, so a cohort of any size is
+made in parallel, and is the same however it is partitioned.
+"""
+
+import datetime
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cradlewatch.functions.draws import DEFAULT_SEED, Draws
+from cradlewatch.functions.growth import clamped, growth_target
+from cradlewatch.schema import CATEGORY_SPELLINGS, REQUIRED_FIELDS
+
+
+@dataclass(frozen=True)
+class Census:
+    """When the children are born and seen. Later births give a younger cohort."""
+
+    first_birth: datetime.date = datetime.date(2018, 1, 1)
+    birth_days: int = 1825
+    seen_on: datetime.date = datetime.date(2024, 12, 1)
+    seen_within_days: int = 30
+    oldest_days: int = 1825
+
+
+@dataclass(frozen=True)
+class Reading:
+    """A normal draw held within limits, then rounded or, without ``decimals``, cut to a whole.
+
+    A ``mean`` that names a field stands for its growth target, at the visit or ``at_birth``.
+    """
+
+    mean: float | str
+    deviation: float
+    low: float = -math.inf
+    high: float = math.inf
+    decimals: int | None = 2
+    at_birth: bool = False
+
+    def drawn(self, draws: Draws, purpose: str) -> Column:
+        mean = self.mean
+        if isinstance(mean, str):
+            age = F.lit(0.0) if self.at_birth else F.col("agedays")
+            mean = growth_target(mean, age, F.col("gender"))
+        value = clamped(draws.normal(purpose, mean, self.deviation), self.low, self.high)
+        if self.decimals is None:
+            return F.floor(value)
+        return F.rint(value * 10**self.decimals) / 10**self.decimals
+
+
+# The distribution of each measured field.
+READINGS = {
+    "birthweightkg": Reading("weightkg", 0.5, low=2.0, high=4.5, decimals=3, at_birth=True),
+    "birthlengthcm": Reading("lengthcm", 2.0, low=45.0, high=55.0, at_birth=True),
+    "birthheadcircumferencecm": Reading(34.0, 1.5),
+    "weightkg": Reading("weightkg", 0.8, low=1.5, decimals=3),
+    "lengthcm": Reading("lengthcm", 3.0, low=38.0),
+    "headcircumferencecm": Reading("headcircumferencecm", 1.5, low=30.0),
+    "temperature": Reading(36.7, 0.4),
+    "heartratebpm": Reading(130, 15, low=90, high=190, decimals=None),
+    "respiratoryratebpm": Reading(35, 7, low=20, high=70, decimals=None),
+    "oxygensaturation": Reading(98, 1, low=90, high=100, decimals=None),
+    "jaundicelevelmgdl": Reading(4.0, 3.0, low=0.0),
+}
+
+# The lowest and highest value of each counted field; all between are equally likely.
+COUNTS = {
+    "gestationalageweeks": (36, 42),
+    "feedingfrequencyperday": (4, 11),
+    "urineoutputcount": (4, 11),
+    "stoolcount": (1, 9),
+    "apgarscore": (7, 10),
+}
+
+# The share of each category. The rating is drawn like the others, so there is nothing to learn.
+SHARES = {
+    "immunizationsdone": {"Yes": 0.80, "Partial": 0.15, "No": 0.05},
+    "reflexesnormal": {"Yes": 0.94, "No": 0.06},
+    "risklevel": {"Low": 0.75, "Medium": 0.20, "High": 0.05},
+}
+
+# Syllables that combine into 20 given names and 15 family names, none of them real.
+NAME_PARTS = (
+    ("Ave", "Belu", "Cori", "Dema", "Ilo"),
+    ("na ", "ren ", "sha ", "vik "),
+    ("Marro", "Osten", "Quilla", "Tarne", "Velda"),
+    ("by", "mont", "wick"),
+)
+
+
+def generate_cohort(
+    spark: SparkSession, size: int, seed: int = DEFAULT_SEED, census: Census = Census()
+) -> DataFrame:
+    """One record for each of the children numbered 1 to ``size``."""
+    return invent_records(spark.range(1, size + 1).toDF("babyid"), seed, census)
+
+
+def invent_records(
+    children: DataFrame, seed: int = DEFAULT_SEED, census: Census = Census()
+) -> DataFrame:
+    """One record with all required fields for each ``babyid`` in ``children``."""
+    draws = Draws(["babyid"], seed)
+    born_after = draws.below("birth", census.birth_days)
+    delay = draws.below("visit", 2 * census.seen_within_days) - census.seen_within_days
+    age = (census.seen_on - census.first_birth).days - born_after + delay
+    basics = children.select(
+        "babyid",
+        draws.one_of("gender", CATEGORY_SPELLINGS["gender"]).alias("gender"),
+        clamped(age, 0, census.oldest_days).alias("agedays"),
+    )
+    others = {
+        "name": F.concat(*(draws.one_of(f"name {i}", part) for i, part in enumerate(NAME_PARTS))),
+        "date": F.date_add(F.lit(census.first_birth), (born_after + F.col("agedays")).cast("int")),
+        "feedingtype": draws.one_of("feedingtype", CATEGORY_SPELLINGS["feedingtype"]),
+        **{field: reading.drawn(draws, field) for field, reading in READINGS.items()},
+        **{field: draws.integer(field, *limits) for field, limits in COUNTS.items()},
+        **{field: draws.weighted(field, shares) for field, shares in SHARES.items()},
+    }
+    return basics.withColumns(others).select(*REQUIRED_FIELDS)

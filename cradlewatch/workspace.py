@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must be new, and return the written table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
