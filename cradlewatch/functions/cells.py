@@ -1,6 +1,9 @@
-"""Reading what staff typed: text, numbers and dates, with null for anything unusable."""
+"""Reading what staff typed: text, numbers and dates, with null for anything unusable.
 
-import math
+Each function takes the name of a column. The rules are written in SQL because nearly every query
+applies them to some twenty fields, and one parsed expression is far cheaper to hand to Spark
+than the many calls that would build it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,41 +36,50 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _IDENTIFIER = r"\A[0-9]{1,18}\z"
 
+_MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
-def is_missing(cell: Column) -> Column:
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
 
+def is_missing(column: str) -> Column:
+    return F.expr(f"coalesce(string(`{column}`) IN ({_MISSING}), true)")
 
-def text(cell: Column) -> Column:
-    """The cell as it stands, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
+def text(column: str) -> Column:
+    """The cell as it stands, or null if it is missing."""
+    return F.expr(f"if(`{column}` IN ({_MISSING}), NULL, `{column}`)")
 
-def finite(value: Column) -> Column:
-    """``value``, or null for NaN and the infinities.
 
-    The remainder by infinity leaves a finite number as it is and turns the others into NaN, so
-    ``value`` is evaluated only once.
-    """
-    return F.nanvl(value % math.inf, F.lit(None))
+def number(column: str) -> Column:
+    """The finite decimal number in the cell, spaces aside, or null."""
+    return _if_matches(column, _NUMBER, _finite(column))
 
 
-def number(cell: Column) -> Column:
-    """The finite decimal number in the cell, spaces aside, or null."""
-    return F.when(cell.rlike(_NUMBER), finite(cell.try_cast("double")))
+def stored_number(column: str) -> Column:
+    """A column that is already numeric as a double, with null for NaN and the infinities."""
+    return F.expr(_finite(column))
 
 
-def whole_number(cell: Column, sql_type: str) -> Column:
+def whole_number(column: str, sql_type: str) -> Column:
     """The cell as an integer of ``sql_type``; null if it is fractional or out of range."""
-    value = number(cell)
-    return F.when(value == F.rint(value), F.coalesce(*(v.try_cast(sql_type) for v in (cell, value))))
+    value = number(column)
+    exact = F.coalesce(F.col(column).try_cast(sql_type), value.try_cast(sql_type))
+    return F.when(value == F.rint(value), exact)
 
 
-def identifier(cell: Column) -> Column:
+def identifier(column: str) -> Column:
     """A child's number: 1 to 18 digits and nothing else."""
-    return F.when(cell.rlike(_IDENTIFIER), cell.try_cast("bigint"))
+    return _if_matches(column, _IDENTIFIER, f"try_cast(`{column}` AS bigint)")
 
 
-def day(cell: Column) -> Column:
+def day(column: str) -> Column:
     """A real calendar day written as YYYY-MM-DD, or null."""
-    return F.when(cell.rlike(_DAY), cell.try_cast("date"))
+    return _if_matches(column, _DAY, f"try_cast(`{column}` AS date)")
+
+
+def _if_matches(column: str, pattern: str, value: str) -> Column:
+    return F.expr(f"if(`{column}` RLIKE r'{pattern}', {value}, NULL)")
+
+
+def _finite(column: str) -> str:
+    # The remainder by infinity leaves a finite number as it is and turns the others into NaN, so
+    # the cell is converted only once.
+    return f"nanvl(try_cast(`{column}` AS double) % double('inf'), NULL)"

@@ -1,5 +1,6 @@
 """Small expression builders that several families of rules share."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -7,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, sql_type: str) -> Column:
+    """An array or struct literal of any length, sent as one JSON text that Spark folds."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds; 0 where it does not or is unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -38,11 +38,11 @@ class Encoding(FittedStage):
     def standardised(self) -> dict[str, Column]:
         """Each number on the training scale. Nulls stay null."""
         scales = self.fitted("scales")
-        return {name: (F.col(name) - mean) / divisor for name, mean, divisor in scales}
+        return {name: F.expr(f"(`{name}` - {mean!r}D) / {by!r}D") for name, mean, by in scales}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         indicators = (
-            F.col(feature).eqNullSafe(category).cast("double")
+            F.equal_null(feature, F.lit(category)).cast("double")
             for feature, category in self.fitted("indicators")
         )
         return dataset.withColumn("features", F.array(*self.standardised().values(), *indicators))

@@ -13,8 +13,7 @@ _CRITICAL_NUMBERS = tuple(field for field in CRITICAL_FIELDS if field in NUMERIC
 
 def read_number(name: str, sql_type: str) -> Column:
     """A numeric field as a finite double, whether it is stored as text or as a number."""
-    cell = F.col(name)
-    return cells.number(cell) if sql_type == "string" else cells.finite(cell.cast("double"))
+    return cells.number(name) if sql_type == "string" else cells.stored_number(name)
 
 
 def read_fields(records: DataFrame, names: Iterable[str] = REQUIRED_FIELDS) -> dict[str, Column]:
@@ -26,7 +25,7 @@ def read_fields(records: DataFrame, names: Iterable[str] = REQUIRED_FIELDS) -> d
             return read_number(name, types[name])
         if types[name] != "string":
             return F.col(name)
-        return cells.day(F.col(name)) if name == "date" else cells.text(F.col(name))
+        return cells.day(name) if name == "date" else cells.text(name)
 
     return {name: read(name) for name in names if name in types}
 
@@ -51,4 +50,4 @@ def visits(records: DataFrame) -> DataFrame:
 def without_missing_tokens(records: DataFrame) -> DataFrame:
     """Every record with its missing cells as null and all other text, numbers too, untouched."""
     texts = (name for name, kind in records.dtypes if kind == "string" and name in REQUIRED_FIELDS)
-    return records.withColumns({name: cells.text(F.col(name)) for name in texts})
+    return records.withColumns({name: cells.text(name) for name in texts})

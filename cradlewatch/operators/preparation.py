@@ -33,7 +33,7 @@ def prepare(
 
 def with_dose_counts(typed_visits: DataFrame, schedule: Schedule) -> DataFrame:
     """Add how many doses are due by each visit's age, and how many of them are past due."""
-    due = typed_visits.withColumn("due_vaccines_count", schedule.due_count(F.col("agedays")))
+    due = typed_visits.withColumn("due_vaccines_count", schedule.due_count())
     past_due = past_due_doses(F.col("due_vaccines_count"), F.col("immunizationsdone"))
     return due.withColumn("past_due_vaccines_count", past_due)
 

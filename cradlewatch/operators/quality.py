@@ -13,12 +13,12 @@ from cradlewatch.schema import CATEGORY_SPELLINGS, CRITICAL_FIELDS, NUMERIC_FIEL
 def numeric_audit(records: DataFrame) -> DataFrame:
     """Per numeric field: missing cells, cells that are no number, and the range of the rest."""
     numbers = records.select(
-        *NUMERIC_FIELDS, *(cells.number(F.col(f)).alias(f"{f}_value") for f in NUMERIC_FIELDS)
+        *NUMERIC_FIELDS, *(cells.number(f).alias(f"{f}_value") for f in NUMERIC_FIELDS)
     )
 
     def summary(field: str) -> Column:
         value = F.col(f"{field}_value")
-        missing = F.count_if(value.isNull() & cells.is_missing(F.col(field)))
+        missing = F.count_if(value.isNull() & cells.is_missing(field))
         return F.struct(
             F.lit(field).alias("field"),
             missing.alias("n_missing"),
@@ -36,7 +36,7 @@ def numeric_audit(records: DataFrame) -> DataFrame:
 def spelling_audit(records: DataFrame) -> DataFrame:
     """Every spelling in the category fields, how common it is and whether the rules know it."""
     spellings = records.unpivot([], list(CATEGORY_SPELLINGS), "field", "spelling")
-    counts = spellings.groupBy("field", cells.text(F.col("spelling")).alias("spelling")).agg(
+    counts = spellings.groupBy("field", cells.text("spelling").alias("spelling")).agg(
         F.count("*").alias("n")
     )
     known = [f"{field}={text}" for field, texts in CATEGORY_SPELLINGS.items() for text in texts]
@@ -51,7 +51,7 @@ def spelling_audit(records: DataFrame) -> DataFrame:
 def incompleteness(records: DataFrame) -> dict[str, Column]:
     """Which critical fields of a raw record are missing, and which hold something unreadable."""
     values = read_fields(records, CRITICAL_FIELDS)
-    missing = {name: cells.is_missing(F.col(name).cast("string")) for name in CRITICAL_FIELDS}
+    missing = {name: cells.is_missing(name) for name in CRITICAL_FIELDS}
     unreadable = {
         name: ~missing[name] & values[name].isNull()
         for name in CRITICAL_FIELDS

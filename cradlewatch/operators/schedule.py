@@ -1,11 +1,11 @@
 """The vaccine schedule as a lookup by age."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cradlewatch.functions.common import constant
 from cradlewatch.operators.bounded import collect_bounded
 from cradlewatch.operators.cleaning import read_number
 
@@ -35,16 +35,16 @@ class Schedule:
         entries = collect_bounded(postnatal_entries(table), MAX_ENTRIES, "schedule entries")
         return cls(tuple(sorted(entries, key=lambda entry: entry.in_days)))
 
-    def due_count(self, agedays: Column) -> Column:
-        """How many entries are due by this age."""
+    def due_count(self, agedays: str = "agedays") -> Column:
+        """How many entries are due by the age in the named column."""
         due_from = {entry.in_days: count for count, entry in enumerate(self.entries, start=1)}
-        return _step_function(agedays, list(due_from), [0, *due_from.values()])
+        return F.expr(_step_function(agedays, list(due_from), [0, *due_from.values()]))
 
-    def due(self, agedays: Column) -> Column:
+    def due(self, agedays: str = "agedays") -> Column:
         """The array of the entries due by this age."""
         return F.slice(self._array(), 1, self.due_count(agedays))
 
-    def coming(self, agedays: Column) -> Column:
+    def coming(self, agedays: str = "agedays") -> Column:
         """The array of the entries still ahead at this age, soonest first."""
         return F.slice(self._array(), self.due_count(agedays) + 1, len(self.entries))
 
@@ -59,15 +59,14 @@ class Schedule:
         return numbered.select((F.col("pos") + 1).alias("entry_no"), "col.*")
 
     def _array(self) -> Column:
-        entries = json.dumps([entry.asDict() for entry in self.entries])
-        return F.from_json(F.lit(entries), _ENTRIES_TYPE)
+        return constant([entry.asDict() for entry in self.entries], _ENTRIES_TYPE)
 
 
-def _step_function(x: Column, steps: list[float], values: list[int]) -> Column:
-    """``values[i]``, where ``i`` of the rising ``steps`` are at or below ``x``, by bisection."""
+def _step_function(x: str, steps: list[float], values: list[int]) -> str:
+    """SQL that bisects the rising ``steps`` and gives ``values[i]`` when ``x`` reaches i of them."""
     if not steps:
-        return F.lit(values[0])
+        return str(values[0])
     middle = len(steps) // 2
     above = _step_function(x, steps[middle + 1 :], values[middle + 1 :])
     below = _step_function(x, steps[:middle], values[: middle + 1])
-    return F.when(x >= steps[middle], above).otherwise(below)
+    return f"if(`{x}` >= {steps[middle]!r}D, {above}, {below})"

@@ -4,11 +4,13 @@ Spark's CSV reader binds every file of a folder to one header and cannot number
 each body has a header of its own, so column order may differ from row to row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cradlewatch.functions.common import constant
+
 # A quote is special only at the start of a field. Possessive quantifiers keep the matching
 # linear and free of recursion however long a cell is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -39,30 +41,29 @@ def header(body: Column) -> Column:
 
 def with_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each body's ``header`` and the ``positions`` of ``names`` in it, from 1; 0 if absent."""
-    positions = F.array(*(F.array_position("header", name).cast("int") for name in names))
-    return files.withColumn("header", header(F.col("body"))).withColumn("positions", positions)
+    positions = F.transform(constant(names, "array<string>"), lambda n: F.array_position("header", n))
+    headed = files.withColumn("header", header(F.col("body")))
+    return headed.withColumn("positions", positions.cast("array<int>"))
 
 
-def records(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of the ``with_header`` rows: ``record_no`` from 1, and its ``fields``.
+def records(
+    files: DataFrame, columns: Mapping[str, str], *, keep_empty_files: bool = False
+) -> DataFrame:
+    """One row per record after the header, with its file's ``with_header`` columns.
 
-    With ``keep_empty_files``, a file without records gives one row with both null.
+    A record has its ``record_no`` from 1, all its ``fields``, and the raw cell under each heading
+    in ``columns`` as the column given there. A heading that the file lacks, and a field beyond the
+    end of a short record, give null. With ``keep_empty_files``, a file without records gives one
+    row of nulls.
     """
     lines = F.regexp_extract_all("body", F.lit(_RECORD), 1)
     after_header = F.slice(lines, 2, F.octet_length("body"))
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    cells = (f"get(fields, positions[{i}] - 1) AS `{n}`" for i, n in enumerate(columns.values()))
     return (
-        files.select("*", explode(after_header).alias("record_no", "record"))
+        with_header(files, list(columns))
+        .select("*", explode(after_header).alias("record_no", "record"))
         .withColumns({"record_no": F.col("record_no") + 1, "fields": fields(F.col("record"))})
         .drop("body", "record")
+        .selectExpr("*", *cells)
     )
-
-
-def named_cells(names: Sequence[str]) -> dict[str, Column]:
-    """The raw cells of a ``records`` row, for the same ``names`` that ``with_header`` was given.
-
-    A name that the header lacks, and a field beyond the end of a short record, are null.
-    """
-    return {
-        name: F.get("fields", F.col("positions")[index] - 1) for index, name in enumerate(names)
-    }

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cradlewatch.functions import cells
 from cradlewatch.sources import csv_bodies
 
-# The headings of a published schedule.
+# The headings of a published schedule. Their columns have the same names in lower case.
 SCHEDULE_HEADINGS = ("id", "Age", "In_days", "Vaccine", "Dose", "Notes")
 
-# A published chart is keyed by one of these headings ...
-CHART_AXES = ("Month", "Length")
+# A published chart is keyed by one of these headings, given with the columns they become.
+CHART_AXES = {"Month": "month", "Length": "length"}
 
-# ... and has each of these, given with the column it becomes.
+# The other headings of a published chart.
 CHART_HEADINGS = {
     "L": "l",
     "M": "m",
@@ -40,30 +40,27 @@ _MEASURE_PATTERNS = {
 
 def schedule_entries(files: DataFrame) -> DataFrame:
     """One typed row per record of each schedule file. ``postnatal`` entries count after birth."""
-    cell = csv_bodies.named_cells(SCHEDULE_HEADINGS)
-    entries = csv_bodies.records(csv_bodies.with_header(files, SCHEDULE_HEADINGS)).select(
+    entries = csv_bodies.records(files, {name: name.lower() for name in SCHEDULE_HEADINGS}).select(
         "file_name",
         "record_no",
-        cells.whole_number(cell["id"], "bigint").alias("id"),
-        cells.text(cell["Age"]).alias("age"),
-        cells.number(cell["In_days"]).alias("in_days"),
-        cells.text(cell["Vaccine"]).alias("vaccine"),
-        cells.whole_number(cell["Dose"], "int").alias("dose"),
-        cells.text(cell["Notes"]).alias("notes"),
+        cells.whole_number("id", "bigint").alias("id"),
+        cells.text("age").alias("age"),
+        cells.number("in_days").alias("in_days"),
+        cells.text("vaccine").alias("vaccine"),
+        cells.whole_number("dose", "int").alias("dose"),
+        cells.text("notes").alias("notes"),
     )
     return entries.withColumn("postnatal", F.coalesce(F.col("in_days") >= 0, F.lit(False)))
 
 
 def chart_rows(files: DataFrame) -> DataFrame:
     """All chart files as one long table keyed by ``gender``, ``measure`` and ``x``."""
-    headings = [*CHART_AXES, *CHART_HEADINGS]
-    cell = csv_bodies.named_cells(headings)
-    return csv_bodies.records(csv_bodies.with_header(files, headings)).select(
+    rows = csv_bodies.records(files, CHART_AXES | CHART_HEADINGS)
+    return rows.withColumn("x", F.coalesce(*CHART_AXES.values())).select(
         "file_name",
         "gender",
         "measure",
-        cells.number(F.coalesce(*(cell[axis] for axis in CHART_AXES))).alias("x"),
-        *(cells.number(cell[heading]).alias(name) for heading, name in CHART_HEADINGS.items()),
+        *(cells.number(name).alias(name) for name in ("x", *CHART_HEADINGS.values())),
     )
 
 

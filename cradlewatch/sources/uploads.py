@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import cells
+from cradlewatch.functions.common import constant
 from cradlewatch.schema import REQUIRED_FIELDS
 from cradlewatch.sources import csv_bodies
 
@@ -25,13 +26,12 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """For every file, which required fields its header lacks and how many others it has."""
+    required = constant(REQUIRED_FIELDS, "array<string>")
     return csv_bodies.with_header(files, REQUIRED_FIELDS).select(
         *_file_columns(files),
         F.size("header").alias("n_columns"),
-        F.size(F.filter("header", lambda name: ~name.isin(*REQUIRED_FIELDS))).alias("n_extra"),
-        F.array_join(F.array_except(F.lit(list(REQUIRED_FIELDS)), "header"), ",").alias(
-            "absent_fields"
-        ),
+        F.size(F.filter("header", lambda name: ~F.array_contains(required, name))).alias("n_extra"),
+        F.array_join(F.array_except(required, "header"), ",").alias("absent_fields"),
         _header_is_complete().alias("accepted"),
     )
 
@@ -42,21 +42,21 @@ def screened_records(files: DataFrame, *, keep_empty_files: bool = False) -> Dat
     ``accepted`` tells whether the file's header is complete, and ``refusal`` why the record
     cannot be used, or null if it can.
     """
-    headed = csv_bodies.with_header(files, REQUIRED_FIELDS).select(
-        *files.columns,
-        "positions",
-        F.size("header").alias("n_columns"),
-        _header_is_complete().alias("accepted"),
-    )
-    refusal = F.when(~F.col("accepted"), ABSENT_FIELDS).when(
-        F.size("fields") > F.col("n_columns"), TOO_MANY_FIELDS
-    )
+    headings = {name: name for name in REQUIRED_FIELDS}
     named = (
-        (cells.identifier(cell) if name == "babyid" else cells.text(cell)).alias(name)
-        for name, cell in csv_bodies.named_cells(REQUIRED_FIELDS).items()
+        (cells.identifier(name) if name == "babyid" else cells.text(name)).alias(name)
+        for name in REQUIRED_FIELDS
     )
-    return csv_bodies.records(headed, keep_empty_files=keep_empty_files).select(
-        *_file_columns(files), "record_no", *named, "accepted", refusal.alias("refusal"), "fields"
+    refusal = F.when(~_header_is_complete(), ABSENT_FIELDS).when(
+        F.size("fields") > F.size("header"), TOO_MANY_FIELDS
+    )
+    return csv_bodies.records(files, headings, keep_empty_files=keep_empty_files).select(
+        *_file_columns(files),
+        "record_no",
+        *named,
+        _header_is_complete().alias("accepted"),
+        refusal.alias("refusal"),
+        "fields",
     )
 
 
