@@ -19,7 +19,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     records = read_csv(spark, path)
     ids = (name for name in ("obs_id", "babyid") if name in records.columns)
-    return records.withColumns({name: cells.identifier(F.col(name)) for name in ids})
+    return records.withColumns({name: cells.identifier(name) for name in ids})
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:

@@ -1,0 +1,51 @@
+import datetime
+
+import pytest
+
+from cradlewatch.operators.preparation import prepare
+from cradlewatch.schema import REQUIRED_FIELDS
+from cradlewatch.sources.synthetic import COUNTS, READINGS, SHARES, Census, generate_cohort
+from cradlewatch.sources.synthetic import invent_records as invent
+from tests.building import tuples
+
+
+@pytest.fixture(scope="module")
+def cohort(spark):
+    return generate_cohort(spark, 20_000).toArrow().to_pandas()
+
+
+def test_every_child_has_one_whole_record(cohort):
+    assert list(cohort.columns) == list(REQUIRED_FIELDS) and cohort.notna().all(axis=None)
+    assert sorted(cohort["babyid"]) == list(range(1, 20_001))
+    assert cohort["name"].nunique() == 20 * 15
+
+
+def test_fields_follow_their_distributions(cohort):
+    for field, reading in READINGS.items():
+        assert cohort[field].between(reading.low, reading.high).all()
+        assert (cohort[field] == cohort[field].round(reading.decimals or 0)).all()
+    for field, (low, high) in COUNTS.items():
+        assert set(cohort[field]) == set(range(low, high + 1))
+    for field, shares in SHARES.items():
+        assert dict(cohort[field].value_counts(normalize=True)) == pytest.approx(shares, abs=0.01)
+    assert list(cohort["temperature"].agg(["mean", "std"])) == pytest.approx([36.7, 0.4], abs=0.01)
+    assert abs(cohort["temperature"].corr(cohort["heartratebpm"])) < 0.03
+
+
+def test_size_follows_age(cohort):
+    assert cohort["agedays"].between(672, 1825).all()
+    oldest_boys = cohort.query("agedays == 1825 and gender == 'Male'")
+    assert oldest_boys["weightkg"].mean() == pytest.approx(18.5, abs=0.06)
+    assert oldest_boys["lengthcm"].mean() == pytest.approx(110, abs=0.2)
+
+
+def test_records_depend_on_the_seed_but_not_on_partitioning(spark):
+    children = spark.range(50).toDF("babyid")
+    assert tuples(invent(children)) == tuples(invent(children.repartition(7)))
+    assert tuples(invent(children)) != tuples(invent(children, seed=1))
+
+
+def test_a_later_census_gives_infants_that_preparation_accepts(spark, schedule):
+    census = Census(first_birth=datetime.date(2024, 3, 1), birth_days=270)
+    groups = tuples(prepare(generate_cohort(spark, 500, census=census), schedule), "age_group")
+    assert len(groups) == 500 and set(groups) == {("Neonate",), ("Infant",)}
