@@ -13,6 +13,15 @@ def constant(value: Any, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, safe to filter on. A ``select`` may hold only one such column.
+
+    Spark pushes a filter below the expression that it tests, which evaluates that expression
+    again for every mention. Filters stop at a generator, so this passes the value through one.
+    """
+    return F.explode(F.array(costly))
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds; 0 where it does not or is unknown."""
     return F.when(condition, 1).otherwise(0)

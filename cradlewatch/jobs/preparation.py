@@ -9,7 +9,7 @@ from cradlewatch.schema import require_fields
 from cradlewatch.sources import uploads
 from cradlewatch.sources.locations import read_records, read_schedule
 from cradlewatch.sources.runs import publishing
-from cradlewatch.workspace import cached, write_table
+from cradlewatch.workspace import cached, spread, write_table
 
 
 def prepare_records(
@@ -27,7 +27,8 @@ def prepare_records(
     require_fields(records.columns)
     schedule = Schedule.of(read_schedule(spark, schedule_path))
     with publishing(spark, output_dir) as run:
-        return write_table(prepare(records, schedule, keep_name=keep_name), f"{run}/processed")
+        processed = prepare(spread(records), schedule, keep_name=keep_name)
+        return write_table(processed, f"{run}/processed")
 
 
 def prepare_uploads(
@@ -43,11 +44,9 @@ def prepare_uploads(
     goes to ``refused_files`` or ``refused_records`` with the reason.
     """
     schedule = Schedule.of(read_schedule(spark, schedule_path))
-    with (
-        publishing(spark, output_dir) as run,
-        cached(uploads.read_bodies(spark, uploads_dir)) as files,
-        cached(intake.triaged_records(files)) as records,
-    ):
+    files = uploads.read_bodies(spark, uploads_dir)
+    with publishing(spark, output_dir) as run, cached(files):
+        records = intake.triaged_records(files)
         uploads.check_headers(files).where("NOT accepted").write.parquet(f"{run}/refused_files")
         uploads.refused_records(records).write.parquet(f"{run}/refused_records")
         processed = prepare(uploads.accepted_records(records), schedule, keep_name=keep_name)
@@ -60,8 +59,8 @@ def unpack_uploads(spark: SparkSession, files_path: str, output_dir: str) -> Dat
     Publishes and returns ``records``. Those of a file that lacks required fields, and those with
     more fields than their header, go to ``refused_records``.
     """
-    screened = uploads.screened_records(read_records(spark, files_path))
-    with publishing(spark, output_dir) as run, cached(screened):
+    screened = uploads.screened_records(spread(read_records(spark, files_path)))
+    with publishing(spark, output_dir) as run:
         uploads.refused_records(screened).write.parquet(f"{run}/refused_records")
         return write_table(uploads.accepted_records(screened), f"{run}/records")
 

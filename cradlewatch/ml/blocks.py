@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cradlewatch.functions.common import constant
 from cradlewatch.operators.bounded import broadcast_counted
 from cradlewatch.workspace import checkpoint
 
 BLOCK_RECORDS = 256
 TASK_BYTES = 32 << 20
+FEW_CELLS = 256
 BLOCKS = pa.schema(
     {"cell": pa.string(), "first_id": pa.int64(), "size": pa.int64(), "records": pa.binary()}
 )
@@ -58,8 +60,29 @@ def map_to_blocks(rows: DataFrame, place: Callable[[pa.RecordBatch], Placed]) ->
     return rows.mapInArrow(packed, from_arrow_schema(BLOCKS))
 
 
-def cell_bytes(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("cell").agg(F.sum(F.length("records")).alias("bytes"))
+class CellSizes:
+    """The ``total`` bytes of the cells that hold more than ``above``, and the size of each.
+
+    A few sizes go into the plan as a constant. Many stay in a table and are joined.
+    """
+
+    def __init__(self, blocks: DataFrame, above: int = 0):
+        sizes = blocks.groupBy("cell").agg(F.sum(F.length("records")).alias("bytes"))
+        sizes = sizes.where(F.col("bytes") > above)
+        self._few = dict(sizes.limit(FEW_CELLS + 1).collect())
+        if len(self._few) <= FEW_CELLS:
+            self._table, self.total = None, sum(self._few.values())
+        else:
+            sizes = checkpoint(sizes)
+            cells, self.total = sizes.agg(F.count("*"), F.sum("bytes")).first()
+            self._table = broadcast_counted(sizes, cells)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that belong to these cells, each with its cell's ``bytes``."""
+        if self._table is not None:
+            return rows.join(self._table, "cell")
+        size = F.try_element_at(constant(self._few, "map<string, bigint>"), "cell")
+        return rows.withColumn("bytes", size).where("bytes IS NOT NULL")
 
 
 def meet(
@@ -75,17 +98,15 @@ def meet(
     hold any share of the blocks. ``blocks`` are read twice and must come out the same each time,
     also when a lost task is retried: they have to stem from a checkpoint.
     """
-    sizes = checkpoint(cell_bytes(blocks))
-    cells, total = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    lane_bytes = min(task_bytes, max(math.ceil(total / cores), _SMALLEST_LANE_BYTES))
-    lanes = sizes.select("cell", F.ceil(F.col("bytes") / lane_bytes).alias("lanes"))
-    own_lane = F.pmod(F.xxhash64("first_id"), "lanes")
-    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1))
+    sizes, cores = CellSizes(blocks), blocks.sparkSession.sparkContext.defaultParallelism
+    lane_bytes = min(task_bytes, max(math.ceil(sizes.total / cores), _SMALLEST_LANE_BYTES))
+    lanes = F.ceil(F.col("bytes") / lane_bytes)
+    own_lane = F.pmod(F.xxhash64("first_id"), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1))
     # A stated number of partitions stops Spark from merging those that are small but slow.
-    partitions = max(min(2 * cores, 2 * total // lane_bytes), total // task_bytes, 1)
+    partitions = max(min(2 * cores, 2 * sizes.total // lane_bytes), sizes.total // task_bytes, 1)
     left, right = (
-        rows.join(broadcast_counted(lanes, cells), "cell")
+        sizes.attach(rows)
         .select(*(F.col(name).alias(name) for name in rows.columns), lane.alias("lane"))
         .repartition(partitions, "cell", "lane")
         .groupBy("cell", "lane")

@@ -18,7 +18,7 @@ from cradlewatch.ml.smote import synthetic_rows
 from cradlewatch.ml.training import Learner, TrainingSet
 from cradlewatch.operators import metrics
 from cradlewatch.operators.bounded import collect_bounded, small_table
-from cradlewatch.workspace import materialise
+from cradlewatch.workspace import checkpoint, materialise
 
 _CELLS = "model string, label int, prediction int, n bigint"
 _VECTOR_COLUMNS = ("id", "label", "features")
@@ -47,7 +47,7 @@ class Study:
             usable = usable.withColumn("is_test", F.lit(False))
         encoding = FeatureEncoder(target.scaled, target.categories).fit(usable.where("NOT is_test"))
         vectors = encoding.transform(usable).select(*_VECTOR_COLUMNS, "is_test")
-        return cls(target, rows, encoding, vectors)
+        return cls(target, rows, encoding, checkpoint(vectors))
 
     @property
     def training(self) -> DataFrame:
@@ -68,7 +68,7 @@ class Study:
         """The training rows and the SMOTE rows that balance them, marked ``is_synthetic``."""
         added = synthetic_rows(self.training, reach=APPROXIMATE).select(*_VECTOR_COLUMNS)
         return self.training.withColumn("is_synthetic", F.lit(False)).unionByName(
-            materialise(added, "synthetic-rows").withColumn("is_synthetic", F.lit(True))
+            checkpoint(added).withColumn("is_synthetic", F.lit(True))
         )
 
 

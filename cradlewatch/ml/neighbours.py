@@ -21,8 +21,8 @@ from cradlewatch.functions.draws import Draws
 from cradlewatch.ml.blocks import (
     BLOCKS,
     TASK_BYTES,
+    CellSizes,
     Placed,
-    cell_bytes,
     map_to_blocks,
     meet,
     pack,
@@ -38,7 +38,7 @@ from cradlewatch.ml.neighbour_tasks import (
     route,
 )
 from cradlewatch.ml.sampling import MAX_CLASSES
-from cradlewatch.operators.bounded import broadcast_counted, collect_bounded
+from cradlewatch.operators.bounded import collect_bounded
 from cradlewatch.workspace import checkpoint
 
 EXACT = 1.0
@@ -171,9 +171,8 @@ class _CellTree:
     def _split_large_cells(self, blocks: DataFrame) -> DataFrame | None:
         """Centres for every cell too large for a task, each fitted on a bounded sample."""
         task_bytes, fanout = self._tiling.task_bytes, self._tiling.fanout
-        large = checkpoint(cell_bytes(blocks).where(F.col("bytes") > task_bytes))
-        count = large.count()
-        if not count:
+        large = CellSizes(blocks, above=task_bytes)
+        if not large.total:
             return None
 
         def sampled(batch: pa.RecordBatch) -> Placed:
@@ -188,7 +187,7 @@ class _CellTree:
             centres = fit_centres(points, max(len(points) // SAMPLES_PER_CENTRE, 2))
             return pa.table({"cell": [cell], "centres": [centres.tobytes()]})
 
-        samples = map_to_blocks(blocks.join(broadcast_counted(large, count), "cell"), sampled)
+        samples = map_to_blocks(large.attach(blocks), sampled)
         return samples.groupBy("cell").applyInArrow(fitted, "cell string, centres binary")
 
     def _step_from_root(self, blocks: DataFrame, reach: float | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import cells
+from cradlewatch.functions.common import evaluated_once
 from cradlewatch.schema import CRITICAL_FIELDS, NUMERIC_FIELDS, REQUIRED_FIELDS
 
 _CRITICAL_NUMBERS = tuple(field for field in CRITICAL_FIELDS if field in NUMERIC_FIELDS)
@@ -39,9 +40,7 @@ def visits(records: DataFrame) -> DataFrame:
     """The typed records that have all the critical fields."""
     fields = read_fields(records)
     numbers = F.struct(*(fields[name].alias(name) for name in _CRITICAL_NUMBERS))
-    # A filter on a parsed column is pushed below the parsing and repeats it. Filters stop at a
-    # generator, so going through one parses the critical numbers once instead of twice.
-    parsed = records.select("*", F.explode(F.array(numbers)).alias("_critical"))
+    parsed = records.select("*", evaluated_once(numbers).alias("_critical"))
     fields |= {name: F.col("_critical")[name] for name in _CRITICAL_NUMBERS}
     complete = " AND ".join(f"{name} IS NOT NULL" for name in CRITICAL_FIELDS)
     return parsed.withColumns(fields).drop("_critical").where(complete)

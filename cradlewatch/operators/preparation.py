@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cradlewatch.functions.clinical import STANDARD_LIMITS, ClinicalLimits, clinical_features
@@ -38,7 +38,13 @@ def with_dose_counts(typed_visits: DataFrame, schedule: Schedule) -> DataFrame:
     return due.withColumn("past_due_vaccines_count", past_due)
 
 
-def preview(table: DataFrame, order: str, rows: int = 5) -> DataFrame:
-    """The first rows of a table, each with the size of the whole as ``total_rows``."""
-    total = table.agg(F.count("*")).scalar()
-    return table.orderBy(order).limit(rows).withColumn("total_rows", total)
+def preview(table: DataFrame, key: str, rows: int = 5) -> DataFrame:
+    """The rows with the smallest unique ``key``, each with the table's size as ``total_rows``.
+
+    One narrow pass finds those keys and counts; all columns are computed only for the rows shown.
+    """
+    size = Observation()
+    keys = table.select(key).observe(size, F.count("*").alias("rows"))
+    first = [row[key] for row in keys.orderBy(key).limit(rows).collect()]
+    total = F.lit(size.get["rows"] if first else 0).cast("bigint")
+    return table.where(F.col(key).isin(first)).orderBy(key).limit(rows).withColumn("total_rows", total)

@@ -13,7 +13,7 @@ from cradlewatch.workspace import materialise
 def health_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated visits with the 36 features that health-risk models learn from."""
     data = Dataset(spark, data_dir)
-    return features.publish_examples(data.prepared(), HEALTH, data.output("health-examples"))
+    return features.publish_examples(data.prepared(), HEALTH, data.output("examples"))
 
 
 def future_overdue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit's health numbers and flags on the scale of the training rows."""
     data = Dataset(spark, data_dir)
-    return features.standardise(data.prepared(), HEALTH, data.output("health-scales"))
+    return features.standardise(data.prepared(), HEALTH, data.output("scales"))
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable visit as the vector that health-risk models take."""
     data = Dataset(spark, data_dir)
-    return features.vectorise(data.prepared(), HEALTH, data.output("health-vectors"))
+    return features.vectorise(data.prepared(), HEALTH, data.output("vectors"))
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cradlewatch.functions.common import constant
+from cradlewatch.functions.common import constant, evaluated_once
 
 # A quote is special only at the start of a field. Possessive quantifiers keep the matching
 # linear and free of recursion however long a cell is.
@@ -63,7 +63,8 @@ def records(
     return (
         with_header(files, list(columns))
         .select("*", explode(after_header).alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no") + 1, "fields": fields(F.col("record"))})
+        .withColumn("record_no", F.col("record_no") + 1)
+        .withColumn("fields", evaluated_once(fields(F.col("record"))))
         .drop("body", "record")
         .selectExpr("*", *cells)
     )

@@ -10,7 +10,7 @@ from cradlewatch.sources import editions
 from cradlewatch.sources.csv_files import read_csv
 from cradlewatch.sources.filesystem import Folder
 from cradlewatch.sources.uploads import read_bodies
-from cradlewatch.workspace import materialise
+from cradlewatch.workspace import materialise, spread
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +26,8 @@ def with_record_ids(records: DataFrame) -> DataFrame:
     """Number the records if they have no ``obs_id``. Writing them down fixes the numbers."""
     if "obs_id" in records.columns:
         return records
-    return materialise(records.select(F.monotonically_increasing_id().alias("obs_id"), "*"), "ids")
+    numbered = records.select(F.monotonically_increasing_id().alias("obs_id"), "*")
+    return materialise(spread(numbered), "numbered-records")
 
 
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ from cradlewatch.operators import intake
 from cradlewatch.sources import uploads
 from cradlewatch.sources.stored_table import StoredTable
 from cradlewatch.streaming import sinks
-from cradlewatch.workspace import cached
 
 _DIVISION = "received_year"
 
@@ -23,14 +22,14 @@ def start_ingestion(files: DataFrame, folder: str, every: str | None = None) ->
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn(_DIVISION, F.year(calendar.utc_day(F.col("received_at"))))
-        with cached(intake.triaged_records(dated)) as triaged:
-            outputs = {
-                "records": uploads.accepted_records(triaged),
-                "quarantine": uploads.refused_records(triaged),
-                "ledger": intake.ledger(triaged, ["file_id", _DIVISION]),
-            }
-            for name, rows in outputs.items():
-                _table(batch.sparkSession, folder, name).append(rows, str(batch_id))
+        triaged = intake.triaged_records(dated)
+        outputs = {
+            "records": uploads.accepted_records(triaged),
+            "quarantine": uploads.refused_records(triaged),
+            "ledger": intake.ledger(triaged, ["file_id", _DIVISION]),
+        }
+        for name, rows in outputs.items():
+            _table(batch.sparkSession, folder, name).append(rows, str(batch_id))
 
     return sinks.start(files.writeStream.foreachBatch(ingest), folder, every)
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cradlewatch.ml import blocks
 from cradlewatch.ml.knn import vote
 from cradlewatch.ml.neighbours import APPROXIMATE, Tiling, nearest_neighbours
 from cradlewatch.operators.bounded import small_table
@@ -47,7 +48,8 @@ def test_no_neighbour_is_missed_and_ties_go_to_the_smaller_id(spark, tiling):
     assert found(result) == brute_force(queries, candidates, 7)
 
 
-def test_a_search_among_classmates_leaves_out_only_the_point_itself(spark):
+def test_a_search_among_classmates_leaves_out_only_the_point_itself(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FEW_CELLS", 3)
     points = awkward_points(900, seed=3)
     labels = np.random.default_rng(4).choice([0, 5, -1], len(points), p=[0.9, 0.097, 0.003])
     rows = vectors(spark, points, labels)
