@@ -17,7 +17,7 @@ from cradlewatch.operators.schedule import Schedule
 from cradlewatch.schema import REQUIRED_FIELDS, VISIT_ORDER
 from cradlewatch.sources import uploads
 from cradlewatch.sources.locations import read_records, read_schedule
-from cradlewatch.sources.stored_table import StoredTable, hash_bucket
+from cradlewatch.sources.stored_table import KeyedTable, StoredTable, hash_bucket
 
 UNDATED = "undated"
 
@@ -45,6 +45,8 @@ def pending_batches(
         records = records.where(received > F.timestamp_micros(F.lit(max(finished))))
     first, last = records.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
     if first is None:
+        if not table.batches():
+            yield "no records yet", F.lit(False)
         return
     start = first
     for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
@@ -60,29 +62,24 @@ def update_child_status(
 
     Latest means oldest in age, so a record that comes late never turns a child's status back.
     """
-    table = StoredTable(spark, table_dir, "bucket")
-    schedule = Schedule.of(read_schedule(spark, schedule_path))
-    records = read_records(spark, records_path)
-    prepared = prepare(records, schedule)
+    table, records = child_status_table(spark, table_dir), read_records(spark, records_path)
+    prepared = prepare(records, Schedule.of(read_schedule(spark, schedule_path)))
+    statuses = prepared.withColumnRenamed("past_due_vaccines_count", "past_due_doses")
     for name, in_batch in pending_batches(records, table, batches):
-        apply_status_batch(table, prepared.where(in_batch), name)
+        table.upsert(statuses.where(in_batch).withColumn("visits", F.lit(1)), name)
+    table.compact()
     return table.read().drop("bucket")
 
 
-def apply_status_batch(table: StoredTable, prepared: DataFrame, batch: str) -> bool:
-    """Insert the new children among some prepared visits and update the known ones."""
-    changes = prepared.withColumnRenamed("past_due_vaccines_count", "past_due_doses").select(
-        "babyid", F.lit(1).cast("bigint").alias("visits"), *_STATUS, hash_bucket("babyid")
-    )
-    return table.merge(changes, batch, _newest_status)
+def child_status_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, "bucket", _newest_status)
 
 
-def _newest_status(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _newest_status(statuses: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(changes)
-        .groupBy("bucket", "babyid")
+        statuses.groupBy("babyid")
         .agg(F.sum("visits").alias("visits"), F.max(F.struct(*_STATUS)).alias("latest"))
-        .select("babyid", "visits", "latest.*", "bucket")
+        .select("babyid", "visits", "latest.*", hash_bucket("babyid"))
     )
 
 
@@ -120,10 +117,10 @@ def merge_visits(
     ``versions`` counts a day's records, and ``outcome`` says whether an observation was ``kept`` or
     ``updated``, or an upload ``inserted``. A file is merged once, however often it is offered.
     """
-    table = StoredTable(spark, f"{table_dir}/visits", "visit_month")
+    table = merged_visits_table(spark, table_dir)
     observations = read_records(spark, records_path)
     for name, in_batch in pending_batches(observations, table, count=1):
-        table.merge(_as_versions(observations.where(in_batch), "kept"), name, _newest_version)
+        table.upsert(_as_versions(observations.where(in_batch), "kept"), name)
 
     # Files are listed before they are merged, and count as merged only if that batch finished.
     listed = StoredTable(spark, f"{table_dir}/merged_files", "batch")
@@ -135,10 +132,15 @@ def merge_visits(
         batch = f"uploads-{uuid.uuid4().hex}"
         listed.append(files.select("file_id", F.lit(batch).alias("batch")), batch)
         records = uploads.accepted_records(uploads.screened_records(files))
-        table.merge(_as_versions(records, "inserted"), batch, _newest_version)
+        table.upsert(_as_versions(records, "inserted"), batch)
+    table.compact()
     return table.read().drop("visit_month")
 
 
+def merged_visits_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/visits", "visit_month", _newest_version)
+
+
 def _as_versions(records: DataFrame, outcome: str) -> DataFrame:
     origins = {"obs_id": "bigint", "file_id": "bigint", "record_no": "int"}
     blanks = {n: F.lit(None).cast(kind) for n, kind in origins.items() if n not in records.columns}
@@ -151,15 +153,11 @@ def _as_versions(records: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def _newest_version(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    days = (
-        stored.unionByName(changes)
-        .groupBy(*_DAY_KEY)
-        .agg(
-            F.sum("versions").alias("versions"),
-            F.bool_or(F.col("outcome") != "inserted").alias("observed"),
-            F.max(F.struct(*_VERSION_ORDER, *_DAY_FIELDS)).alias("winner"),
-        )
+def _newest_version(versions: DataFrame) -> DataFrame:
+    days = versions.groupBy(*_DAY_KEY).agg(
+        F.sum("versions").alias("versions"),
+        F.bool_or(F.col("outcome") != "inserted").alias("observed"),
+        F.max(F.struct(*_VERSION_ORDER, *_DAY_FIELDS)).alias("winner"),
     )
     outcome = (
         F.when(F.col("winner.file_id").isNull(), "kept")

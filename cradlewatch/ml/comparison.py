@@ -106,7 +106,7 @@ def compare(training: DataFrame, test: DataFrame, learners: Mapping[str, Learner
 
         names = [n for n, learner in learners.items() if len(shared.classes) >= learner.fewest_classes]
         trials = dict(zip(names, concurrently(spark, trial, names), strict=True))
-    all_cells = [cell for _, cells in trials.values() for cell in cells]
+    all_cells = [cell for _, cells in trials.values() for cell in sorted(cells)]
     models = {name: model for name, (model, _) in trials.items()}
     return Comparison(models, small_table(spark, all_cells, _CELLS), shared.count)
 

@@ -138,40 +138,46 @@ class Search:
     def _closest(self, queries: np.ndarray, rows: np.ndarray, pocket: np.ndarray) -> tuple:
         """Query row, member id, label and distance of the pairs that may be among the nearest.
 
-        A single-precision matrix product, allowed its worst rounding error, rules out nearly all
-        pairs. The distances of the rest are computed directly, so equal vectors tie exactly.
+        Their distances are computed directly, so that equal vectors tie exactly.
         """
-        origin = np.median(pocket["vector"][:15], axis=0)
-        error = (len(origin) + 8) * np.finfo("f4").eps
-        members = (pocket["vector"] - origin).astype("f4")
-        weights = np.vstack([-2 * members.T, (1 - error) * np.square(members).sum(axis=1)])
-        wanted = self.k + self.exclude_self
-        found = []
-        for part in _slices(len(rows), len(pocket)):
-            vectors = queries["vector"][rows[part]]
-            inputs = np.ones((len(vectors), len(weights)), "f4")
-            inputs[:, :-1] = shifted = vectors - origin
-            norms = np.einsum("ij,ij->i", shifted, shifted)
-            scores = inputs @ weights
-            squares = np.square(queries["radius"][rows[part]])
-            near = _not_ruled_out(scores, squares, norms, error)
-            if np.count_nonzero(near) > 4 * wanted * len(vectors):
-                kth = np.partition(scores, wanted - 1, axis=1)[:, wanted - 1] + norms
-                near = _not_ruled_out(scores, np.fmin(squares, np.abs(kth)), norms, error)
-            left, right = np.divmod(np.flatnonzero(near), len(pocket))
-            distances = np.sqrt(np.square(vectors[left] - pocket["vector"][right]).sum(axis=1))
-            found.append((rows[part][left], pocket["id"][right], pocket["label"][right], distances))
-        columns = tuple(map(np.concatenate, zip(*found)))
-        if self.exclude_self:
-            others = queries["id"][columns[0]] != columns[1]
-            return tuple(column[others] for column in columns)
-        return columns
-
-
-def _not_ruled_out(scores: np.ndarray, squares: np.ndarray, norms: np.ndarray, error: float):
-    """Where a pair's squared distance, about ``score + norm``, may be within its row's square."""
-    limits = squares - norms + 8 * error * (squares + norms) + np.finfo("f4").tiny
-    return ~(scores > limits.astype("f4")[:, None])
+        asking, found = queries.take(rows), []
+        for left, right in _shortlists(asking, pocket["vector"], self.k + self.exclude_self):
+            own, other = asking.take(left), pocket.take(right)
+            distances = np.sqrt(np.square(own["vector"] - other["vector"]).sum(axis=1))
+            kept = (own["id"] != other["id"]) | (not self.exclude_self)
+            found.append((rows[left[kept]], other["id"][kept], other["label"][kept], distances[kept]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _shortlists(queries: np.ndarray, members: np.ndarray, wanted: int) -> Iterator[tuple]:
+    """Positions of queries and members, for all pairs within a query's radius and ``wanted`` best.
+
+    A single-precision matrix product gives each pair a score: its squared distance less the
+    query's norm. A pair is ruled out only if it would be even with the worst rounding error.
+    """
+    origin = np.median(members[:15], axis=0)
+    error = (len(origin) + 8) * np.finfo("f4").eps
+    members = (members - origin).astype("f4")
+    weights = np.vstack([-2 * members.T, (1 - error) * np.square(members).sum(axis=1)])
+    inputs = np.ones((len(queries), len(weights)), "f4")
+    inputs[:, :-1] = shifted = queries["vector"] - origin
+    norms = np.einsum("ij,ij->i", shifted, shifted)
+
+    def limit(squares: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        slack = 8 * error * (squares + norms[rows]) + np.finfo("f4").tiny
+        return (squares - norms[rows] + slack).astype("f4")
+
+    limits = limit(np.square(queries["radius"]), slice(None))
+    for part in _slices(len(queries), len(members)):
+        scores = inputs[part] @ weights
+        hopeful = np.flatnonzero(~(scores.min(axis=1) > limits[part]))
+        scores, rows = scores[hopeful], part.start + hopeful
+        near = ~(scores > limits[rows, None])
+        if np.count_nonzero(near) > 4 * wanted * len(rows):
+            last_wanted = np.partition(scores, wanted - 1, axis=1)[:, wanted - 1] + norms[rows]
+            near &= ~(scores > limit(np.abs(last_wanted), rows)[:, None])
+        left, right = np.divmod(np.flatnonzero(near), len(members))
+        yield rows[left], right
 
 
 def _ranked(rows: np.ndarray, distances: np.ndarray, ids: np.ndarray):

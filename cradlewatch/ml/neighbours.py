@@ -57,7 +57,7 @@ class Tiling:
 
     task_bytes: int = TASK_BYTES
     fanout: int = 512
-    pocket_points: int = 512
+    pocket_points: int = 1024
 
 
 def nearest_neighbours(

@@ -38,7 +38,7 @@ def stream_daily_warning_counts(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     folder = data.output("live-warning-counts")
     visits.start_daily_warning_counts(data.stream("observations"), folder).awaitTermination()
-    return sinks.read_merged(spark, folder)
+    return visits.read_daily_warning_counts(spark, folder)
 
 
 def stream_overdue_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_overdue_register(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = data.output("live-overdue-register")
     visits.start_overdue_register(data.stream("observations"), folder).awaitTermination()
-    return sinks.read_merged(spark, folder)
+    return visits.read_overdue_register(spark, folder)
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = data.output("live-model-metrics")
     screening.start_weekly_metrics(data.stream("screening_log"), folder).awaitTermination()
-    return sinks.read_merged(spark, folder)["model", "week_start", "n", "accuracy", "macro_f1"]
+    weeks = screening.read_weekly_metrics(spark, folder)
+    return weeks.select("model", "week_start", "n", "accuracy", "macro_f1")
 
 
 def stream_high_risk_referrals(spark: SparkSession, data_dir: str) -> DataFrame:

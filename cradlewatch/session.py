@@ -8,10 +8,13 @@ _PREFERRED_SETTINGS = {
     # HotSpot never compiles a method above 8,000 bytes. Reading and encoding a visit record in
     # one generated method passes that size, and Spark's split code is then much faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams drop nothing for lateness, so their state may outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session's owner has chosen."""
@@ -31,7 +34,6 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )

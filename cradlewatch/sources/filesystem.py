@@ -33,6 +33,10 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return self.exists() and bool(self._system.globStatus(self._entry(pattern)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._entry(name))
         try:

@@ -1,10 +1,10 @@
 """Streams over the screening log, which delivers rows late, out of order and twice.
 
 Recognising a repeat however late it comes takes state that grows with the log. It is spread over
-the cluster by ``obs_id``; ``session.build_session`` keeps it on disk in RocksDB.
+the cluster by ``obs_id``; ``session.tune`` has Spark keep it on disk in RocksDB.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from cradlewatch.functions import calendar
 from cradlewatch.functions.labels import HIGH
 from cradlewatch.operators import metrics, screening
 from cradlewatch.operators.cleaning import visits
+from cradlewatch.sources.stored_table import KeyedTable
 from cradlewatch.streaming import sinks
 
 REFERRAL_SECONDS = 24 * 60 * 60
@@ -23,7 +24,11 @@ def start_weekly_metrics(log: DataFrame, folder: str, every: str | None = None)
     """Keep each model's accuracy and macro-F1 per UTC week, with the confusion ``cells`` behind."""
     week_start = calendar.week_start(calendar.utc_day(F.col("scored_at")))
     cells = metrics.confusion_cells(screening.verdicts(log, week_start=week_start), _WEEK)
-    return sinks.merge_into_table(cells, _cells_by_week, _rescored_weeks, folder, every)
+    return sinks.upsert_into_table(cells, _cells_by_week, _weeks, folder, every)
+
+
+def read_weekly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return _weeks(spark, folder).read().drop("year")
 
 
 def referrals(records: DataFrame, log: DataFrame) -> DataFrame:
@@ -45,13 +50,20 @@ def start_referrals(
     return sinks.append_to_table(referrals(records, log), folder, every)
 
 
+def _weeks(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/table", "year", _rescored)
+
+
 def _cells_by_week(cells: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("label", "prediction", "n")).alias("cells")
-    return cells.groupBy(*_WEEK).agg(listed).withColumn("division", F.year("week_start"))
+    return cells.groupBy(*_WEEK).agg(listed).withColumn("year", F.year("week_start"))
 
 
-def _rescored_weeks(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    old, new = (weeks.select(*_WEEK, F.inline("cells")) for weeks in (stored, changes))
-    # A cell's count only grows, so the larger of the stored and the updated count is current.
-    cells = old.unionByName(new).groupBy(*_WEEK, "label", "prediction").agg(F.max("n").alias("n"))
+def _rescored(weeks: DataFrame) -> DataFrame:
+    # A cell's count only grows, so the largest that any batch reported is the current one.
+    cells = (
+        weeks.select(*_WEEK, F.inline("cells"))
+        .groupBy(*_WEEK, "label", "prediction")
+        .agg(F.max("n").alias("n"))
+    )
     return metrics.summary(cells, _WEEK).join(_cells_by_week(cells), _WEEK)

@@ -29,7 +29,7 @@ def start_ingestion(files: DataFrame, folder: str, every: str | None = None) ->
             "ledger": intake.ledger(triaged, ["file_id", _DIVISION]),
         }
         for name, rows in outputs.items():
-            _table(batch.sparkSession, folder, name).append(rows, str(batch_id))
+            _table(batch.sparkSession, folder, name).append(rows, batch_id)
 
     return sinks.start(files.writeStream.foreachBatch(ingest), folder, every)
 

@@ -16,7 +16,7 @@ SCHEDULE_DAYS = [-1, 0, 0, *[48] * 4, *[70] * 4, *[98] * 4, 270, 450, 720, 900]
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",

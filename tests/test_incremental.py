@@ -1,20 +1,20 @@
 import pytest
 
 from cradlewatch.jobs import incremental
-from cradlewatch.sources.stored_table import StoredTable
+from cradlewatch.sources.stored_table import KeyedTable
 from tests.building import csv_body, deliver, moment, record, tuples, upload
 
 
-def stop_after(monkeypatch, method: str, calls: int) -> None:
-    """Let a stored table take that many batches, and then stop the job."""
-    original, allowed = getattr(StoredTable, method), iter(range(calls))
+def stop_after(monkeypatch, batches: int) -> None:
+    """Let a keyed table take that many batches, and then stop the job."""
+    original, allowed = KeyedTable.upsert, iter(range(batches))
 
     def limited(*arguments):
         if next(allowed, None) is None:
             raise InterruptedError
         return original(*arguments)
 
-    monkeypatch.setattr(StoredTable, method, limited)
+    monkeypatch.setattr(KeyedTable, "upsert", limited)
 
 
 def test_child_status_restarts_and_ignores_late_younger_visits(
@@ -23,9 +23,9 @@ def test_child_status_restarts_and_ignores_late_younger_visits(
     rows = [record(i, agedays=str(100 + i), received_at=moment(i)) for i in range(3)]
     arguments = (spark, deliver(tmp_path, "observations", rows), schedule_path, f"{tmp_path}/status")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, "merge", calls=1)
+        stop_after(patch, batches=1)
         incremental.update_child_status(*arguments)
-    assert tuples(StoredTable(spark, arguments[-1], "bucket").read(), "visits") == [(1,)]
+    assert tuples(incremental.child_status_table(spark, arguments[-1]).read(), "visits") == [(1,)]
 
     late = [record(9, agedays="5", received_at=moment(9)), record(10, babyid=2, received_at=moment(9))]
     deliver(tmp_path, "observations", late)
@@ -49,7 +49,7 @@ def test_a_file_is_merged_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     files = deliver(tmp_path, "upload_files", [upload(1, csv_body({"weightkg": "7"}, {"babyid": 3}))])
     arguments = (spark, observations, files, f"{tmp_path}/merged")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, "merge", calls=1)
+        stop_after(patch, batches=1)
         incremental.merge_visits(*arguments)
     incremental.merge_visits(*arguments)
 

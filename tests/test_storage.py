@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from cradlewatch.operators.bounded import broadcast_if_small, small_table
 from cradlewatch.sources.filesystem import Folder
 from cradlewatch.sources.runs import current_run, publishing
-from cradlewatch.sources.stored_table import StoredTable
-from cradlewatch.streaming.sinks import replacing
+from cradlewatch.sources.stored_table import KeyedTable, StoredTable
 from cradlewatch.workspace import scratch_path, shared_folder
 from tests.building import tuples
 
@@ -28,19 +27,31 @@ def test_only_a_finished_run_replaces_the_one_before(spark, tmp_path):
     assert current_run(spark, str(tmp_path)) == third and current_run(spark, first) == first
 
 
-def test_a_batch_counts_once_and_touches_only_its_divisions(spark, tmp_path):
+@pytest.mark.parametrize(("first", "second"), [("first", "second"), (0, 1)])
+def test_a_batch_counts_once_and_touches_only_its_divisions(spark, tmp_path, first, second):
     table = StoredTable(spark, str(tmp_path), "month")
-    first = small_table(spark, [(1, "a", "01"), (2, "b", "02")], LAYOUT)
-    assert table.append(first, "first") and not table.append(first, "first")
-    changes = small_table(spark, [(2, "c", "02"), (3, "d", "03")], LAYOUT)
-    assert table.merge(changes, "second", replacing(["key"]))
-    assert not table.merge(first, "second", replacing(["key"]))
-    assert tuples(table.read()) == [(1, "a", "01"), (2, "c", "02"), (3, "d", "03")]
+    rows = small_table(spark, [(1, "a", "01"), (2, "b", "02")], LAYOUT)
+    assert table.append(rows, first) and table.append(rows.where("key = 2"), second)
+    assert not table.append(rows, first) and not table.append(rows, second)
+    assert tuples(table.read()) == [(1, "a", "01"), (2, "b", "02"), (2, "b", "02")]
     assert len(list(tmp_path.glob("month=01/load=*"))) == 1
-    assert [path.split("/")[-2] for path in table.superseded()] == ["month=02"]
 
-    table.merge(first, "third", lambda stored, _: stored.where(F.lit(False)))
-    assert tuples(table.read()) == [(3, "d", "03")]
+
+def test_only_divisions_that_changed_much_are_rewritten(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key", "month").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), "month", summed, live="value > 0")
+    months = spark.range(50_000).selectExpr("id key", "1 value", "string(least(id, 2)) month")
+    table.upsert(months, "first")
+    changes = [(0, -1, "0"), (1, 4, "1"), (2, -1, "2"), (3, 6, "2")]
+    table.upsert(small_table(spark, changes, "key bigint, value int, month string"), "second")
+
+    before = tuples(table.read().where("key < 5"), "key", "value")
+    assert {path.split("/")[-2] for path in table.compact()} == {"month=0", "month=1"}
+    after = tuples(table.read().where("key < 5"), "key", "value")
+    assert before == after == [(1, 5), (3, 7), (4, 1)]
+    assert table.compact() == [] and table.read().count() == 50_000 - 2
 
 
 def test_a_stopped_batch_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):

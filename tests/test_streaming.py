@@ -11,9 +11,10 @@ from cradlewatch.jobs.training import train_model
 from cradlewatch.plans.dataset import Dataset
 from cradlewatch.plans.statements import statement
 from cradlewatch.sources.runs import publishing
-from cradlewatch.streaming.screening import referrals
-from cradlewatch.streaming.sinks import read_appended, read_merged
+from cradlewatch.streaming.screening import read_weekly_metrics, referrals
+from cradlewatch.streaming.sinks import read_appended
 from cradlewatch.streaming.uploads import read_ingested
+from cradlewatch.streaming.visits import read_daily_warning_counts, read_overdue_register
 from tests.building import deliver, frame, moment, record, records, tuples
 from tests.comparing import assert_same_rows, run_sql
 
@@ -21,10 +22,10 @@ from tests.comparing import assert_same_rows, run_sql
 EXPECTED = {
     "prepare": ("stream_prepare_observations", read_appended),
     "growth-alerts": ("stream_growth_alerts", read_appended),
-    "warning-counts": ("stream_daily_warning_counts", read_merged),
-    "overdue-register": ("stream_overdue_register", read_merged),
+    "warning-counts": ("stream_daily_warning_counts", read_daily_warning_counts),
+    "overdue-register": ("stream_overdue_register", read_overdue_register),
     "ingest-uploads": ("stream_ingest_uploads", lambda *place: read_ingested(*place, "ledger")),
-    "model-metrics": ("stream_model_metrics", read_merged),
+    "model-metrics": ("stream_model_metrics", read_weekly_metrics),
     "referrals": ("stream_high_risk_referrals", read_appended),
 }
 
@@ -64,7 +65,8 @@ def test_a_child_who_caught_up_stays_off_the_register(spark, tmp_path):
     for obs_id, (age, status, entries) in enumerate(steps):
         deliver(tmp_path, "observations", [record(obs_id, agedays=age, immunizationsdone=status)])
         run_stream(spark, STREAMS["overdue-register"], str(tmp_path), f"{tmp_path}/stream")
-        assert tuples(read_merged(spark, f"{tmp_path}/stream"), "milestone", "days_overdue") == entries
+        register = read_overdue_register(spark, f"{tmp_path}/stream")
+        assert tuples(register, "milestone", "days_overdue") == entries
 
 
 def test_the_referral_window_includes_both_ends(spark):
