@@ -14,7 +14,7 @@ DAYS_PER_YEAR = 365.25
 LAST_CHARTED_DAY = 730
 LAST_CHARTED_MONTH = 24
 
-# The field that each by-age chart judges.
+# The field that each by-age chart applies to.
 MEASURE_FIELDS = {
     "weight_for_age": "weightkg",
     "length_for_age": "lengthcm",

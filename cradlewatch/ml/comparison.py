@@ -104,7 +104,7 @@ def compare(training: DataFrame, test: DataFrame, learners: Mapping[str, Learner
             cells = metrics.confusion_cells(model.transform(test).withColumn("model", F.lit(name)))
             return model, collect_bounded(cells, MAX_CLASSES**2, "confusion cells")
 
-        names = [n for n, learner in learners.items() if len(shared.classes) >= learner.fewest_classes]
+        names = [name for name in learners if len(shared.classes) >= learners[name].fewest_classes]
         trials = dict(zip(names, concurrently(spark, trial, names), strict=True))
     all_cells = [cell for _, cells in trials.values() for cell in sorted(cells)]
     models = {name: model for name, (model, _) in trials.items()}

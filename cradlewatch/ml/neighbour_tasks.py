@@ -92,7 +92,7 @@ def route(cell: str, points: np.ndarray, centres: bytes | None, reach: float | N
 
 @dataclass(frozen=True)
 class Search:
-    """The search of one leaf, whose members are split once more into pockets that can be skipped."""
+    """The search of one leaf. Its members are split into pockets, most of which are skipped."""
 
     k: int
     reach: float
@@ -145,7 +145,7 @@ class Search:
             own, other = asking.take(left), pocket.take(right)
             distances = np.sqrt(np.square(own["vector"] - other["vector"]).sum(axis=1))
             kept = (own["id"] != other["id"]) | (not self.exclude_self)
-            found.append((rows[left[kept]], other["id"][kept], other["label"][kept], distances[kept]))
+            found.append([a[kept] for a in (rows[left], other["id"], other["label"], distances)])
         return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -79,8 +79,8 @@ def stratified_split(
     wanted = looked_up(F.col("label"), {label: end.rank for label, end in ends.items()}, "bigint")
     last_rows = _inside(drawn, ends, shift).withColumn("rank", rank).where(F.col("rank") == wanted)
     within_quota = {
-        last.label: (draw < last.draw) | ((draw == last.draw) & (F.col(id_column) <= last[id_column]))
-        for last in last_rows.collect()
+        label: (draw < last_draw) | ((draw == last_draw) & (F.col(id_column) <= last_id))
+        for label, last_draw, last_id, _ in collect_bounded(last_rows, MAX_CLASSES, "classes")
     }
     is_test = looked_up(F.col("label"), within_quota, "boolean")
     return rows.withColumn("is_test", F.coalesce(is_test, F.lit(False)))

@@ -60,6 +60,11 @@ class _TableReader(DefaultParamsReader):
         return stage
 
 
+def has_no_gaps() -> Column:
+    """True for the ``features`` that a model can score."""
+    return F.forall("features", lambda value: value.isNotNull())
+
+
 def best_class(scores: Column, classes: Sequence[int]) -> Column:
     """The class with the highest of an array of scores, the smaller one on ties."""
     index = F.array_position(scores, F.array_max(scores)).cast("int") - 1

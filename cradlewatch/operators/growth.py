@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import growth
+from cradlewatch.functions.calendar import month_start
 from cradlewatch.functions.growth import MEASURE_FIELDS
 from cradlewatch.operators import histories
 from cradlewatch.operators.bounded import broadcast_if_small
@@ -27,6 +28,9 @@ ALL_CHECKS: tuple[Check, ...] = tuple((g, measure) for g in GENDERS for measure
 # The quantiles that the outer lines and the median of a chart stand for.
 CHART_QUANTILES = {"p2": 0.023, "p50": 0.5, "p98": 0.977}
 
+# A child is underweight or stunted below this z-score of its weight or length.
+UNDERNUTRITION_Z = -2
+
 
 def charted_cohort(records: DataFrame) -> DataFrame:
     """The records that the charts apply to, with their ``month_no``."""
@@ -40,9 +44,9 @@ def readings(records: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFr
     measured = F.when(F.col("gender").isNull(), None)
     for gender in dict.fromkeys(gender for gender, _ in checks):
         pairs = (
-            F.struct(F.lit(measure).alias("measure"), F.col(MEASURE_FIELDS[measure]).alias("reading"))
-            for checked, measure in checks
-            if checked == gender
+            F.struct(F.lit(measure).alias("measure"), F.col(field).alias("reading"))
+            for measure, field in MEASURE_FIELDS.items()
+            if (gender, measure) in checks
         )
         measured = measured.when(F.col("gender") == gender, F.array(*pairs))
     return charted_cohort(records).select("*", F.inline(measured))
@@ -142,6 +146,42 @@ def z_scores(records: DataFrame, charts: DataFrame) -> DataFrame:
     )
 
 
+def undernutrition_by_month(visits: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per month of visit, the children under two who were measured, underweight or stunted."""
+    signs = {"underweight": F.col("weight_z"), "stunted": F.col("length_z")}
+    children = (
+        z_scores(visits, charts)
+        .where(F.col("date").isNotNull())
+        .groupBy(month_start(F.col("date")).alias("month_start"), "babyid")
+        .agg(*(F.bool_or(z < UNDERNUTRITION_Z).alias(sign) for sign, z in signs.items()))
+    )
+    return children.groupBy("month_start").agg(
+        F.count("*").alias("children"),
+        *(F.count_if(sign).alias(sign) for sign in signs),
+        *(F.avg(F.col(sign).cast("int")).alias(f"{sign}_share") for sign in signs),
+    )
+
+
+def chart_change_impact(records: DataFrame, charts: DataFrame, draft: DataFrame) -> DataFrame:
+    """Per gender and measure, the readings that a draft edition of the charts flags otherwise."""
+    draft_bands = draft.groupBy("gender", "measure", "x").agg(
+        F.min("p2").alias("draft_p2"), F.max("p98").alias("draft_p98")
+    )
+    measured = banded_readings(records, charts).where(F.col("reading").isNotNull())
+    now = F.col("out_of_range")
+    then = growth.out_of_range(F.col("reading"), F.col("draft_p2"), F.col("draft_p98"))
+    return (
+        with_chart_row(measured, draft_bands)
+        .groupBy("gender", "measure")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(now).alias("flagged_now"),
+            F.count_if(then & ~now).alias("newly_flagged"),
+            F.count_if(now & ~then).alias("no_longer_flagged"),
+        )
+    )
+
+
 def target_ratios(visits: DataFrame) -> DataFrame:
     """Each visit's targets for its age, and its readings as a share of them."""
     subjects = {_subject(measure): field for measure, field in MEASURE_FIELDS.items()}

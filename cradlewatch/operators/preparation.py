@@ -47,4 +47,5 @@ def preview(table: DataFrame, key: str, rows: int = 5) -> DataFrame:
     keys = table.select(key).observe(size, F.count("*").alias("rows"))
     first = [row[key] for row in keys.orderBy(key).limit(rows).collect()]
     total = F.lit(size.get["rows"] if first else 0).cast("bigint")
-    return table.where(F.col(key).isin(first)).orderBy(key).limit(rows).withColumn("total_rows", total)
+    shown = table.where(F.col(key).isin(first)).withColumn("total_rows", total)
+    return shown.orderBy(key).limit(rows)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import cells
-from cradlewatch.functions.calendar import shifted
+from cradlewatch.functions.calendar import month_start, shifted, utc_day
 from cradlewatch.functions.common import names_where
 from cradlewatch.operators.cleaning import read_fields
+from cradlewatch.operators.quantiles import exact_quantiles
 from cradlewatch.schema import CATEGORY_SPELLINGS, CRITICAL_FIELDS, NUMERIC_FIELDS
 
 
@@ -89,3 +90,13 @@ def child_conflicts(visits: DataFrame) -> DataFrame:
         F.max("birth_date").alias("last_birth_date"),
     )
     return children.where(F.greatest("n_genders", "n_birth_weights", "n_birth_dates") > 1)
+
+
+def reporting_delays(visits: DataFrame) -> DataFrame:
+    """Per month of visit, the days within which half, 90% and 99% of its records had arrived."""
+    delays = visits.select(
+        month_start(F.col("date")).alias("month_start"),
+        F.datediff(utc_day(F.col("received_at")), "date").cast("double").alias("days"),
+    )
+    quantiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+    return exact_quantiles(delays, ["month_start"], "days", quantiles)

@@ -63,7 +63,7 @@ class Schedule:
 
 
 def _step_function(x: str, steps: list[float], values: list[int]) -> str:
-    """SQL that bisects the rising ``steps`` and gives ``values[i]`` when ``x`` reaches i of them."""
+    """SQL that bisects the rising ``steps``: ``values[i]`` when ``x`` reaches i of them."""
     if not steps:
         return str(values[0])
     middle = len(steps) // 2

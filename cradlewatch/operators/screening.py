@@ -1,4 +1,4 @@
-"""Judging screening tools from the log of their predictions.
+"""Evaluating screening tools from the log of their predictions.
 
 A log has ``obs_id``, ``model``, ``label``, ``prediction`` and ``scored_at``. Rows that agree in
 ``obs_id`` and ``model`` are repeated deliveries of one row and count once.
@@ -15,9 +15,9 @@ from cradlewatch.operators.bounded import broadcast_if_small
 
 def verdicts(log: DataFrame, **extra: Column) -> DataFrame:
     """Each log row that has a label and a prediction, once, with any ``extra`` columns."""
-    judged = log.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    complete = log.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
     extras = (column.alias(name) for name, column in extra.items())
-    return judged.select("obs_id", "model", "label", "prediction", *extras).distinct()
+    return complete.select("obs_id", "model", "label", "prediction", *extras).distinct()
 
 
 def log_cells(log: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def pair_comparison(log: DataFrame) -> DataFrame:
     Visits are first counted by their pattern of verdicts, at most one per model. Models are
     paired within each distinct pattern, not within each visit.
     """
-    verdict = F.struct("model", "prediction", (F.col("prediction") == F.col("label")).alias("right"))
+    right = F.col("prediction") == F.col("label")
+    verdict = F.struct("model", "prediction", right.alias("right"))
     patterns = (
         log.dropna(subset=["label", "prediction"])
         .groupBy("obs_id")

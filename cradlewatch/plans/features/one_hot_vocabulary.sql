@@ -1,8 +1,8 @@
 SELECT
     feature || '_' || coalesce(category, 'nan') AS feature_name,
     *,
-    CASE WHEN n_training > 0 THEN count(*) FILTER (n_training > 0) OVER vector_order - 1 END::INTEGER
-        AS slot
+    CASE WHEN n_training > 0
+        THEN count(*) FILTER (n_training > 0) OVER vector_order - 1 END::INTEGER AS slot
 FROM (
     SELECT
         feature,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cradlewatch.jobs import growth as growth_jobs
 from cradlewatch.operators import growth
 from cradlewatch.plans.dataset import Dataset
+from cradlewatch.sources.editions import chart_rows
 
 
 def validate_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,16 @@ def cohort_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and length targets at birth, one and five years, learned from the visits."""
     return growth.fitted_targets(Dataset(spark, data_dir).visits())
+
+
+def undernutrition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the share of the children under two who are underweight or stunted."""
+    data = Dataset(spark, data_dir)
+    return growth.undernutrition_by_month(data.visits(), data.charts())
+
+
+def chart_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many growth flags the draft charts would raise or clear."""
+    data = Dataset(spark, data_dir)
+    draft = chart_rows(data.table("edition_files").where("kind = 'growth'"))
+    return growth.chart_change_impact(data.records(), data.charts(), draft)

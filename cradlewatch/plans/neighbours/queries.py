@@ -46,6 +46,12 @@ def approx_smote_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return smote.synthetic_rows(study.training, reach=neighbours.APPROXIMATE).drop("id")
 
 
+def resampling_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health-risk classes of the training split, before and after SMOTE."""
+    study = Study.of(Dataset(spark, data_dir).prepared(), HEALTH)
+    return smote.class_balance(study.oversampled())
+
+
 def _labelled_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     unlabelled = data.cases().where("label IS NULL")

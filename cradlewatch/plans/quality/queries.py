@@ -27,3 +27,8 @@ def quarantine_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def child_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child ids whose visits disagree on gender, birth weight or birth date."""
     return quality.child_conflicts(Dataset(spark, data_dir).visits())
+
+
+def reporting_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's records arrived, to tell when its figures can be called final."""
+    return quality.reporting_delays(Dataset(spark, data_dir).visits())

@@ -10,16 +10,16 @@ from cradlewatch.streaming import screening, sinks, uploads, visits
 def stream_prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table, built continuously as records arrive."""
     data = Dataset(spark, data_dir)
-    folder = data.output("live-processed")
-    visits.start_preparation(data.stream("observations"), data.schedule(), folder).awaitTermination()
+    records, folder = data.stream("observations"), data.output("live-processed")
+    visits.start_preparation(records, data.schedule(), folder).awaitTermination()
     return sinks.read_appended(spark, folder).drop("received_at")
 
 
 def stream_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every boy's weight or girl's length that arrives outside its band."""
     data = Dataset(spark, data_dir)
-    folder = data.output("live-growth-alerts")
-    visits.start_growth_alerts(data.stream("observations"), data.charts(), folder).awaitTermination()
+    records, folder = data.stream("observations"), data.output("live-growth-alerts")
+    visits.start_growth_alerts(records, data.charts(), folder).awaitTermination()
     return sinks.read_appended(spark, folder)
 
 

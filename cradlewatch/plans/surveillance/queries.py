@@ -32,5 +32,5 @@ def risk_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vital_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the vital signs per age band, to judge the warning limits by."""
+    """Estimated percentiles of the vital signs per age band, to assess the warning limits by."""
     return surveillance.vital_percentiles(Dataset(spark, data_dir).visits())

@@ -1,5 +1,6 @@
 SELECT
-    ['both', 'age_group', 'feedingtype', 'total'][grouping(age_group, feedingtype) + 1] AS breakdown,
+    ['both', 'age_group', 'feedingtype', 'total'][grouping(age_group, feedingtype) + 1]
+        AS breakdown,
     age_group,
     feedingtype,
     count(*) AS visits,

@@ -12,5 +12,6 @@ FROM (FROM visits UNION ALL BY NAME FROM upload_visits)
 WHERE date IS NOT NULL
 WINDOW same_day AS (PARTITION BY babyid, date)
 QUALIFY row_number() OVER (
-    same_day ORDER BY received_at DESC, obs_id IS NULL DESC, obs_id DESC, file_id DESC, record_no DESC
+    same_day
+    ORDER BY received_at DESC, obs_id IS NULL DESC, obs_id DESC, file_id DESC, record_no DESC
 ) = 1

@@ -41,7 +41,8 @@ def header(body: Column) -> Column:
 
 def with_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each body's ``header`` and the ``positions`` of ``names`` in it, from 1; 0 if absent."""
-    positions = F.transform(constant(names, "array<string>"), lambda n: F.array_position("header", n))
+    wanted = constant(names, "array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position("header", name))
     headed = files.withColumn("header", header(F.col("body")))
     return headed.withColumn("positions", positions.cast("array<int>"))
 

@@ -34,10 +34,10 @@ def read_weekly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def referrals(records: DataFrame, log: DataFrame) -> DataFrame:
     """The High predictions made within a day of their visit's arrival, for tables or streams."""
     arrivals = visits(records).select("obs_id", "babyid", "agedays", "received_at")
-    alarms = log.where(F.col("prediction") == HIGH).select("obs_id", "model", "scored_at").distinct()
+    alarms = log.where(F.col("prediction") == HIGH).select("obs_id", "model", "scored_at")
     wait = (F.unix_micros("scored_at") - F.unix_micros("received_at")) / _MICROS_PER_SECOND
     return (
-        arrivals.join(alarms, "obs_id")
+        arrivals.join(alarms.distinct(), "obs_id")
         .where(wait.between(0, REFERRAL_SECONDS))
         .select("obs_id", "model", "babyid", "agedays", F.floor(wait).alias("wait_seconds"))
     )

@@ -56,7 +56,7 @@ def csv_body(*changes: dict, fields: tuple[str, ...] = REQUIRED_FIELDS) -> str:
 
 
 def upload(file_id: int, body: str | None, days: float = 0) -> dict:
-    return {"file_id": file_id, "file_name": "visits.csv", "received_at": moment(days), "body": body}
+    return {"file_id": file_id, "file_name": "post.csv", "received_at": moment(days), "body": body}
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -107,7 +107,7 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
 def macro_f1(labels, predictions) -> float:
     labels, predictions = np.asarray(labels), np.asarray(predictions)
     scores = [
-        2 * np.sum((labels == c) & (predictions == c)) / (np.sum(labels == c) + np.sum(predictions == c))
+        2 * np.sum((labels == c) & (predictions == c)) / np.sum([labels == c, predictions == c])
         for c in np.union1d(labels, predictions)
     ]
     return float(np.mean(scores))

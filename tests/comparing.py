@@ -30,7 +30,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     names = sorted(actual.column_names, key=lambda name: (_types(actual)[name] == "double", name))
     actual, expected = (t.sort_by([(n, "ascending") for n in names]) for t in (actual, expected))
     for name in names:
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for row, (got, wanted) in enumerate(pairs):
             assert _same(got, wanted), (name, wanted, actual.slice(row, 1).to_pylist())
 
 

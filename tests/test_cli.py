@@ -13,7 +13,8 @@ def shared_session(spark, monkeypatch):
 def test_a_generated_cohort_can_be_prepared_trained_on_and_scored(
     spark, small_dir, schedule_path, tmp_path
 ):
-    cli.main(["generate", f"{small_dir}/growth_standards.parquet", f"{tmp_path}/cohort", "--size=400"])
+    charts = f"{small_dir}/growth_standards.parquet"
+    cli.main(["generate", charts, f"{tmp_path}/cohort", "--size=400"])
     records = f"{current_run(spark, f'{tmp_path}/cohort')}/observations"
     cli.main(["prepare", records, schedule_path, f"{tmp_path}/prepared", "--keep-name"])
     cli.main(["train", records, schedule_path, f"{tmp_path}/model", "--learner=decision_tree"])

@@ -47,7 +47,8 @@ def test_health_vectors_equal_a_direct_computation(spark, small_dir, tmp_path):
         for category in sorted(seen - {None}) + [None] * (None in seen):
             expected.append([row[name] == category for row in rows])
 
-    found = column(vectorise(Dataset(spark, small_dir).prepared(), HEALTH, str(tmp_path)), "features")
+    prepared = Dataset(spark, small_dir).prepared()
+    found = column(vectorise(prepared, HEALTH, str(tmp_path)), "features")
     np.testing.assert_allclose(found, np.column_stack(expected), atol=1e-9)
     [names_file] = tmp_path.glob("*/feature_names.json")
     assert len(json.loads(names_file.read_text())) == len(found[0])

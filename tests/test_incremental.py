@@ -21,14 +21,15 @@ def test_child_status_restarts_and_ignores_late_younger_visits(
     spark, schedule_path, tmp_path, monkeypatch
 ):
     rows = [record(i, agedays=str(100 + i), received_at=moment(i)) for i in range(3)]
-    arguments = (spark, deliver(tmp_path, "observations", rows), schedule_path, f"{tmp_path}/status")
+    observations = deliver(tmp_path, "observations", rows)
+    arguments = (spark, observations, schedule_path, f"{tmp_path}/status")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, batches=1)
         incremental.update_child_status(*arguments)
     assert tuples(incremental.child_status_table(spark, arguments[-1]).read(), "visits") == [(1,)]
 
-    late = [record(9, agedays="5", received_at=moment(9)), record(10, babyid=2, received_at=moment(9))]
-    deliver(tmp_path, "observations", late)
+    late = [record(9, agedays="5"), record(10, babyid=2)]
+    deliver(tmp_path, "observations", [row | {"received_at": moment(9)} for row in late])
     for _ in range(2):
         status = incremental.update_child_status(*arguments)
         assert tuples(status, "babyid", "visits", "obs_id") == [(1, 4, 2), (2, 1, 10)]
@@ -36,7 +37,8 @@ def test_child_status_restarts_and_ignores_late_younger_visits(
 
 def test_late_records_are_filed_under_their_own_month(spark, schedule_path, tmp_path):
     rows = [record(1), record(2, date="2024-02-10"), record(3, date="soon")]
-    arguments = (spark, deliver(tmp_path, "observations", rows), schedule_path, f"{tmp_path}/months")
+    observations = deliver(tmp_path, "observations", rows)
+    arguments = (spark, observations, schedule_path, f"{tmp_path}/months")
     incremental.load_visit_months(*arguments)
     deliver(tmp_path, "observations", [record(4, babyid=2, received_at=moment(31))])
     summary = incremental.load_visit_months(*arguments).drop("past_due_doses")
@@ -46,14 +48,16 @@ def test_late_records_are_filed_under_their_own_month(spark, schedule_path, tmp_
 
 def test_a_file_is_merged_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     observations = deliver(tmp_path, "observations", [record(1), record(2, babyid=2)])
-    files = deliver(tmp_path, "upload_files", [upload(1, csv_body({"weightkg": "7"}, {"babyid": 3}))])
+    first_file = upload(1, csv_body({"weightkg": "7"}, {"babyid": 3}))
+    files = deliver(tmp_path, "upload_files", [first_file])
     arguments = (spark, observations, files, f"{tmp_path}/merged")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, batches=1)
         incremental.merge_visits(*arguments)
     incremental.merge_visits(*arguments)
 
-    deliver(tmp_path, "upload_files", [upload(2, csv_body({"babyid": 2, "weightkg": "8"}), days=-1)])
+    outdated_file = upload(2, csv_body({"babyid": 2, "weightkg": "8"}), days=-1)
+    deliver(tmp_path, "upload_files", [outdated_file])
     for _ in range(2):
         merged = incremental.merge_visits(*arguments)
         assert "name" not in merged.columns and "temperature" in merged.columns

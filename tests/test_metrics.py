@@ -14,7 +14,8 @@ PREDICTIONS = [0, 0, 1, 1, 0, 0]
 
 def cells_of(spark, labels, predictions):
     rows = [("m", int(a), int(b)) for a, b in zip(labels, predictions, strict=True)]
-    return metrics.confusion_cells(small_table(spark, rows, "model string, label int, prediction int"))
+    table = small_table(spark, rows, "model string, label int, prediction int")
+    return metrics.confusion_cells(table)
 
 
 def test_a_worked_example(spark):

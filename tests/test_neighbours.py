@@ -44,7 +44,8 @@ def awkward_points(count: int, seed: int) -> np.ndarray:
 @pytest.mark.parametrize("tiling", [Tiling(), DEEP])
 def test_no_neighbour_is_missed_and_ties_go_to_the_smaller_id(spark, tiling):
     queries, candidates = awkward_points(300, seed=1), awkward_points(2400, seed=2)
-    result = nearest_neighbours(vectors(spark, queries), vectors(spark, candidates), 7, tiling=tiling)
+    asking, known = vectors(spark, queries), vectors(spark, candidates)
+    result = nearest_neighbours(asking, known, 7, tiling=tiling)
     assert found(result) == brute_force(queries, candidates, 7)
 
 
@@ -92,5 +93,6 @@ def test_similar_visits_are_mostly_the_true_nearest(spark, medium_dir):
 
 
 def test_a_tied_vote_goes_to_the_smaller_label(spark):
-    voters = small_table(spark, [(1, c) for c in (2, 2, 2, 1, 1, 1, 0)], "id int, neighbour_label int")
+    rows = [(1, label) for label in (2, 2, 2, 1, 1, 1, 0)]
+    voters = small_table(spark, rows, "id int, neighbour_label int")
     assert tuples(vote(voters)) == [(1, 1, 3)]

@@ -80,7 +80,8 @@ def test_body_mass_index_is_null_at_zero_length(spark, schedule):
 
 
 def test_every_record_is_either_prepared_or_quarantined(spark, schedule):
-    raw = records(spark, {}, {"weightkg": "1d", "gender": ""}, {"temperature": "x"}, {"babyid": None})
+    flaws = [{}, {"weightkg": "1d", "gender": ""}, {"temperature": "x"}, {"babyid": None}]
+    raw = records(spark, *flaws)
     assert column(prepare(raw, schedule), "obs_id") == [0, 2]
     reasons = tuples(incomplete_records(raw), "obs_id", "missing_fields", "unreadable_fields")
     assert reasons == [(1, "gender", "weightkg"), (3, "babyid", "")]
@@ -109,7 +110,8 @@ def test_an_empty_schedule_has_nothing_due_and_a_huge_one_is_refused(spark):
 
 def test_preparation_neither_shuffles_nor_reads_unused_columns(spark, schedule, small_dir):
     raw = spark.read.parquet(f"{small_dir}/observations.parquet")
-    plan = prepare(raw, schedule).select("fever_flag")._jdf.queryExecution().executedPlan().toString()
+    fevers = prepare(raw, schedule).select("fever_flag")
+    plan = fevers._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Exchange", "Python", "stoolcount"))
 
 
@@ -123,7 +125,7 @@ def test_absent_fields_are_named_in_order_before_any_work(spark, schedule_path,
 
 def test_a_csv_file_binds_by_name_and_keeps_extra_columns(spark, schedule_path, tmp_path):
     header, line = csv_body({"agedays": "48"}, fields=REQUIRED_FIELDS[::-1]).split("\n")
-    (tmp_path / "in.csv").write_text(f'﻿{header},post\r\n{line},"North, 2"\r\n', "utf-8")
+    (tmp_path / "in.csv").write_text(f'\ufeff{header},post\r\n{line},"North, 2"\r\n', "utf-8")
     arguments = (spark, f"{tmp_path}/in.csv", schedule_path, f"{tmp_path}/out")
     assert "name" not in prepare_records(*arguments).columns
     named = prepare_records(*arguments, keep_name=True)

@@ -12,7 +12,9 @@ SELECT
     count(*) AS visits,
     count(DISTINCT babyid) AS children,
     count(DISTINCT babyid) FILTER (immunizationsdone IS DISTINCT FROM 'Yes') AS children_behind
-FROM (SELECT *, unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS period FROM visits)
+FROM (
+    SELECT *, unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS period FROM visits
+)
 WHERE date IS NOT NULL
 GROUP BY period
 """
@@ -40,7 +42,8 @@ def test_children_seen_are_within_five_percent(spark, medium_dir):
 
 
 def test_vital_percentiles_are_readings_near_their_rank(spark, medium_dir):
-    exact = {(r["age_band"], r["vital"]): r["readings"] for r in query_views(medium_dir, SORTED_VITALS)}
+    groups = query_views(medium_dir, SORTED_VITALS)
+    exact = {(group["age_band"], group["vital"]): group["readings"] for group in groups}
     estimates = approx_vital_percentiles(spark, medium_dir).collect()
     assert len(estimates) == 7 * len(exact)
     for row in estimates:

@@ -70,8 +70,10 @@ def test_a_child_who_caught_up_stays_off_the_register(spark, tmp_path):
 
 
 def test_the_referral_window_includes_both_ends(spark):
-    times = [moment(microseconds=-1), moment(), moment(seconds=1.9), moment(1), moment(1, microseconds=1)]
-    log = [{"obs_id": 0, "model": str(i), "prediction": 2, "scored_at": t} for i, t in enumerate(times)]
+    log = [
+        {"obs_id": 0, "model": str(i), "prediction": 2, "scored_at": moment(seconds=wait)}
+        for i, wait in enumerate([-1e-6, 0, 1.9, 86_400, 86_400.000001])
+    ]
     found = referrals(records(spark, {}), frame(spark, "screening_log", log))
     assert tuples(found, "model", "wait_seconds") == [("1", 0), ("2", 1), ("3", 86_400)]
 

@@ -4,8 +4,14 @@ import pytest
 
 from cradlewatch.operators.preparation import prepare
 from cradlewatch.schema import REQUIRED_FIELDS
-from cradlewatch.sources.synthetic import COUNTS, READINGS, SHARES, Census, generate_cohort
-from cradlewatch.sources.synthetic import invent_records as invent
+from cradlewatch.sources.synthetic import (
+    COUNTS,
+    READINGS,
+    SHARES,
+    Census,
+    generate_cohort,
+    invent_records,
+)
 from tests.building import tuples
 
 
@@ -41,8 +47,8 @@ def test_size_follows_age(cohort):
 
 def test_records_depend_on_the_seed_but_not_on_partitioning(spark):
     children = spark.range(50).toDF("babyid")
-    assert tuples(invent(children)) == tuples(invent(children.repartition(7)))
-    assert tuples(invent(children)) != tuples(invent(children, seed=1))
+    assert tuples(invent_records(children)) == tuples(invent_records(children.repartition(7)))
+    assert tuples(invent_records(children)) != tuples(invent_records(children, seed=1))
 
 
 def test_a_later_census_gives_infants_that_preparation_accepts(spark, schedule):

@@ -76,7 +76,8 @@ def test_held_out_rows_do_not_influence_the_encoding(spark, small_dir):
 def test_the_report_tables_agree_with_its_scoreboard(spark, inputs, tmp_path):
     recipe = training.RECIPES["health_smote"]
     brief = replace(recipe, learners={**recipe.learners, "gbm": GradientBoosting(iterations=5)})
-    board = training.report_on_models(spark, *inputs, str(tmp_path), brief).orderBy("place").collect()
+    report = training.report_on_models(spark, *inputs, str(tmp_path), brief)
+    board = report.orderBy("place").collect()
     run = Path(current_run(spark, str(tmp_path)))
 
     [metrics_file] = run.glob("metrics/*.csv")

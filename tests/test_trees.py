@@ -68,7 +68,8 @@ def test_the_first_boosted_stumps_take_a_damped_newton_step(spark):
 
 
 def test_the_training_loss_starts_at_the_entropy_and_always_falls(spark, medium_dir):
-    numbers, training, held_out = np.array(sorted(boosting_loss_curve(spark, medium_dir).collect())).T
+    curve = sorted(boosting_loss_curve(spark, medium_dir).collect())
+    numbers, training, held_out = np.array(curve).T
     assert list(numbers) == list(range(101))
     assert training[0] == pytest.approx(held_out[0], abs=0.01) and 0.5 < training[0] < np.log(3)
     assert (np.diff(training) < 0).all() and held_out[-1] < 0.8 * held_out[0]
