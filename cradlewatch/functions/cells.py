@@ -50,7 +50,11 @@ def text(column: str) -> Column:
 
 def number(column: str) -> Column:
     """The finite decimal number in the cell, spaces aside, or null."""
-    return _if_matches(column, _NUMBER, _finite(column))
+    # Most cells start with 1 to 9 and end with a digit. The cast is strict enough for those, which
+    # spares them the much slower pattern.
+    cell = f"`{column}`"
+    plain = f"{cell} >= '1' AND {cell} < ':' AND contains('0123456789', substr({cell}, -1))"
+    return F.expr(f"if(({plain}) OR {_matches(column, _NUMBER)}, {_finite(column)}, NULL)")
 
 
 def stored_number(column: str) -> Column:
@@ -67,16 +71,16 @@ def whole_number(column: str, sql_type: str) -> Column:
 
 def identifier(column: str) -> Column:
     """A child's number: 1 to 18 digits and nothing else."""
-    return _if_matches(column, _IDENTIFIER, f"try_cast(`{column}` AS bigint)")
+    return F.expr(f"if({_matches(column, _IDENTIFIER)}, try_cast(`{column}` AS bigint), NULL)")
 
 
 def day(column: str) -> Column:
     """A real calendar day written as YYYY-MM-DD, or null."""
-    return _if_matches(column, _DAY, f"try_cast(`{column}` AS date)")
+    return F.expr(f"if({_matches(column, _DAY)}, try_cast(`{column}` AS date), NULL)")
 
 
-def _if_matches(column: str, pattern: str, value: str) -> Column:
-    return F.expr(f"if(`{column}` RLIKE r'{pattern}', {value}, NULL)")
+def _matches(column: str, pattern: str) -> str:
+    return f"`{column}` RLIKE r'{pattern}'"
 
 
 def _finite(column: str) -> str:

@@ -4,13 +4,13 @@ Those that start from prepared visits publish ``candidates``, every visit with i
 features, and work on from that table, so the raw cells are parsed once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cradlewatch.ml.encoding import Encoding, FeatureEncoder
 from cradlewatch.ml.examples import Target, all_present, candidates, is_example, set_aside
 from cradlewatch.ml.smote import class_balance, oversample
 from cradlewatch.sources.filesystem import Folder
-from cradlewatch.sources.runs import publishing
+from cradlewatch.sources.runs import current_run, publishing
 from cradlewatch.workspace import write_table
 
 
@@ -37,6 +37,11 @@ def vectorise(prepared: DataFrame, target: Target, output_dir: str) -> DataFrame
     return encoding.transform(scorable).select("obs_id", "label", "features")
 
 
+def load_encoding(spark: SparkSession, output_dir: str) -> Encoding:
+    """What ``standardise`` or ``vectorise`` last learned, to apply to later rows."""
+    return Encoding(**Folder(spark, current_run(spark, output_dir)).read_json("encoding.json"))
+
+
 def publish_oversampled(rows: DataFrame, output_dir: str) -> DataFrame:
     """Balance labelled vectors by SMOTE, as the table ``balanced``, with its ``class_balance``."""
     with publishing(rows.sparkSession, output_dir) as run:
@@ -48,11 +53,11 @@ def publish_oversampled(rows: DataFrame, output_dir: str) -> DataFrame:
 def _publish_encoding(
     prepared: DataFrame, target: Target, encoder: FeatureEncoder, output_dir: str
 ) -> tuple[DataFrame, Encoding]:
-    """Fit on the examples only, and keep the ``encoding`` and its feature names for later rows."""
+    """Fit on the examples only, and keep the encoding and its feature names for later rows."""
     spark = prepared.sparkSession
     with publishing(spark, output_dir) as run:
         rows = write_table(candidates(prepared, target), f"{run}/candidates")
         encoding = encoder.fit(rows.where(is_example(target)))
-        encoding.save(f"{run}/encoding")
+        Folder(spark, run).write_json("encoding.json", encoding.as_dict())
         Folder(spark, run).write_json("feature_names.json", encoding.feature_names)
     return rows, encoding

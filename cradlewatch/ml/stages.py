@@ -28,8 +28,12 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(state=state)
 
+    def as_dict(self) -> dict[str, Any]:
+        """The arguments that make this stage again."""
+        return self.getOrDefault(self.state)
+
     def fitted(self, name: str) -> Any:
-        return self.getOrDefault(self.state)[name]
+        return self.as_dict()[name]
 
 
 class TableStage(FittedStage):
@@ -65,12 +69,6 @@ def has_no_gaps() -> Column:
     return F.forall("features", lambda value: value.isNotNull())
 
 
-def best_class(scores: Column, classes: Sequence[int]) -> Column:
-    """The class with the highest of an array of scores, the smaller one on ties."""
-    index = F.array_position(scores, F.array_max(scores)).cast("int") - 1
-    return F.get(F.lit(list(classes)), index)
-
-
 def predicted_by(score: Callable[[np.ndarray], np.ndarray], classes: Sequence[int]) -> Column:
     """The best class for ``features`` under a function from a matrix to one score per class.
 

@@ -39,11 +39,14 @@ def typed(records: DataFrame) -> DataFrame:
 def visits(records: DataFrame) -> DataFrame:
     """The typed records that have all the critical fields."""
     fields = read_fields(records)
-    numbers = F.struct(*(fields[name].alias(name) for name in _CRITICAL_NUMBERS))
-    parsed = records.select("*", evaluated_once(numbers).alias("_critical"))
-    fields |= {name: F.col("_critical")[name] for name in _CRITICAL_NUMBERS}
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in CRITICAL_FIELDS)
-    return parsed.withColumns(fields).drop("_critical").where(complete)
+    numbers = F.struct(*(fields.pop(name).alias(name) for name in _CRITICAL_NUMBERS))
+    return (
+        records.withColumns(fields)
+        .withColumn("_critical", evaluated_once(numbers))
+        .withColumns({name: F.col(f"_critical.{name}") for name in _CRITICAL_NUMBERS})
+        .drop("_critical")
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in CRITICAL_FIELDS))
+    )
 
 
 def without_missing_tokens(records: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cradlewatch.functions import cells
 from cradlewatch.functions.calendar import month_start, shifted, utc_day
-from cradlewatch.functions.common import names_where
+from cradlewatch.functions.common import flag, names_where
+from cradlewatch.operators.bounded import small_table
 from cradlewatch.operators.cleaning import read_fields
 from cradlewatch.operators.quantiles import exact_quantiles
 from cradlewatch.schema import CATEGORY_SPELLINGS, CRITICAL_FIELDS, NUMERIC_FIELDS
@@ -13,25 +14,28 @@ from cradlewatch.schema import CATEGORY_SPELLINGS, CRITICAL_FIELDS, NUMERIC_FIEL
 
 def numeric_audit(records: DataFrame) -> DataFrame:
     """Per numeric field: missing cells, cells that are no number, and the range of the rest."""
-    numbers = records.select(
-        *NUMERIC_FIELDS, *(cells.number(f).alias(f"{f}_value") for f in NUMERIC_FIELDS)
-    )
-
-    def summary(field: str) -> Column:
-        value = F.col(f"{field}_value")
-        missing = F.count_if(value.isNull() & cells.is_missing(field))
-        return F.struct(
-            F.lit(field).alias("field"),
-            missing.alias("n_missing"),
-            (F.count("*") - missing - F.count(value)).alias("n_unreadable"),
-            F.count(value).alias("n_numeric"),
+    # Readings repeat a great deal, so cells are counted first and each distinct one is read once.
+    tallies = records.unpivot([], list(NUMERIC_FIELDS), "field", "cell").groupBy("field", "cell")
+    blanks = [(field, None, 0) for field in NUMERIC_FIELDS]
+    all_fields = small_table(records.sparkSession, blanks, "field string, cell string, n bigint")
+    value, missing = F.col("value"), cells.is_missing("cell")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.col("n") * flag(condition))
+
+    return (
+        all_fields.union(tallies.count())
+        .withColumn("value", cells.number("cell"))
+        .groupBy("field")
+        .agg(
+            total(missing).alias("n_missing"),
+            total(~missing & value.isNull()).alias("n_unreadable"),
+            total(value.isNotNull()).alias("n_numeric"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
+            F.try_divide(F.sum(value * F.col("n")), total(value.isNotNull())).alias("mean_value"),
         )
-
-    summaries = F.array(*map(summary, NUMERIC_FIELDS)).alias("summaries")
-    return numbers.agg(summaries).select(F.inline("summaries"))
+    )
 
 
 def spelling_audit(records: DataFrame) -> DataFrame:

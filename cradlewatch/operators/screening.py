@@ -48,8 +48,7 @@ def metrics_by_subgroup(
 ) -> DataFrame:
     """How well each model does among the visits that share the values of ``columns``."""
     by = ["model", *columns]
-    # Partitioning by visit first lets one shuffle serve both the deduplication and the join.
-    matched = verdicts(log.repartition("obs_id")).join(visits.select("obs_id", *columns), "obs_id")
+    matched = verdicts(log).join(visits.select("obs_id", *columns), "obs_id")
     high_recall = metrics.recall_of(HIGH).alias("high_recall")
     return metrics.summary(metrics.confusion_cells(matched, by), by, high_recall).select(
         *by, "n", "accuracy", "macro_f1", "high_recall"
@@ -97,8 +96,9 @@ def missed_high_risk(log: DataFrame, visits: DataFrame) -> DataFrame:
     missed_by = F.when((F.col("label") == HIGH) & (F.col("prediction") == LOW), F.col("model"))
     scored = log.where(F.col("prediction").isNotNull())
     # Misses are rare, so only their visits' rows are gathered into sets of models.
+    missed_ids = scored.where(missed_by.isNotNull()).select("obs_id").distinct()
     misses = (
-        scored.join(scored.where(missed_by.isNotNull()).select("obs_id"), "obs_id", "left_semi")
+        scored.join(missed_ids, "obs_id", "left_semi")
         .groupBy("obs_id")
         .agg(
             F.size(F.collect_set("model")).alias("n_scored"),

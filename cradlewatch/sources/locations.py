@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cradlewatch.functions import cells
 from cradlewatch.schema import TABLE_SCHEMAS
 from cradlewatch.session import tune
 from cradlewatch.sources import editions
@@ -14,12 +13,16 @@ from cradlewatch.workspace import materialise, spread
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw visit records with whatever columns they have. CSV cells stay text, ids aside."""
+    """Raw visit records with whatever columns they have.
+
+    CSV cells other than ``obs_id`` stay text, so child ids need not be numbers.
+    """
     if not _is_csv(tune(spark), path):
         return spark.read.parquet(path)
     records = read_csv(spark, path)
-    ids = (name for name in ("obs_id", "babyid") if name in records.columns)
-    return records.withColumns({name: cells.identifier(name) for name in ids})
+    if "obs_id" in records.columns:
+        return records.withColumn("obs_id", F.col("obs_id").cast("bigint"))
+    return records
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:

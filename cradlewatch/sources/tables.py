@@ -13,12 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5_000
 ) -> DataFrame:
-    """One input table as a stream that takes in its files as they appear."""
+    """One input table as a stream that takes in its files as they appear.
+
+    A backlog is worked off ``files_per_batch`` at a time, so a stop loses little work.
+    """
     reader = tune(spark).readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     table = Folder(spark, f"{data_dir}/{name}.parquet")
     if table.exists():
         return reader.parquet(table.path)

@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from cradlewatch.jobs.features import publish_examples, vectorise
+from cradlewatch.jobs.features import load_encoding, publish_examples, vectorise
 from cradlewatch.ml.encoding import Encoding, FeatureEncoder
 from cradlewatch.ml.examples import HEALTH
 from cradlewatch.operators.bounded import small_table
@@ -51,7 +51,8 @@ def test_health_vectors_equal_a_direct_computation(spark, small_dir, tmp_path):
     found = column(vectorise(prepared, HEALTH, str(tmp_path)), "features")
     np.testing.assert_allclose(found, np.column_stack(expected), atol=1e-9)
     [names_file] = tmp_path.glob("*/feature_names.json")
-    assert len(json.loads(names_file.read_text())) == len(found[0])
+    names = load_encoding(spark, str(tmp_path)).feature_names
+    assert json.loads(names_file.read_text()) == names and len(names) == len(found[0])
 
 
 def test_rows_that_are_no_examples_are_reported(spark, schedule, tmp_path):

@@ -124,13 +124,14 @@ def test_absent_fields_are_named_in_order_before_any_work(spark, schedule_path,
 
 
 def test_a_csv_file_binds_by_name_and_keeps_extra_columns(spark, schedule_path, tmp_path):
-    header, line = csv_body({"agedays": "48"}, fields=REQUIRED_FIELDS[::-1]).split("\n")
+    body = csv_body({"babyid": "B-01", "agedays": "48"}, fields=REQUIRED_FIELDS[::-1])
+    header, line = body.split("\n")
     (tmp_path / "in.csv").write_text(f'\ufeff{header},post\r\n{line},"North, 2"\r\n', "utf-8")
     arguments = (spark, f"{tmp_path}/in.csv", schedule_path, f"{tmp_path}/out")
     assert "name" not in prepare_records(*arguments).columns
     named = prepare_records(*arguments, keep_name=True)
     assert tuples(named, "babyid", "name", "post", "due_vaccines_count") == [
-        (1, "Test Child", "North, 2", 6)
+        ("B-01", "Test Child", "North, 2", 6)
     ]
 
 
