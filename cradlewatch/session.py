@@ -15,6 +15,18 @@ _PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove its checkpoints once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A model comparison runs several hundred small stages, many of which share their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression makes building a plan twice as slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session's owner has chosen."""
@@ -28,15 +40,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A tuned session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = (
-        SparkSession.builder.appName("cradlewatch")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    chosen = {**_START_UP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("cradlewatch").config(map=chosen)
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())
