@@ -1,7 +1,8 @@
 """Jobs that keep stored tables up to date as records arrive.
 
 Each takes in what was received after its last finished batch, so it can be stopped, restarted or
-run again at any time. That relies on ``received_at`` being stamped on arrival.
+run again at any time. That relies on every new record having a later ``received_at`` than those
+already taken in.
 """
 
 import uuid

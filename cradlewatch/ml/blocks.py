@@ -79,10 +79,17 @@ class CellSizes:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that belong to these cells, each with its cell's ``bytes``."""
+        return self._with_bytes(rows).where("bytes IS NOT NULL")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that belong to none of these cells."""
+        return self._with_bytes(rows).where("bytes IS NULL").drop("bytes")
+
+    def _with_bytes(self, rows: DataFrame) -> DataFrame:
         if self._table is not None:
-            return rows.join(self._table, "cell")
-        size = F.try_element_at(constant(self._few, "map<string, bigint>"), "cell")
-        return rows.withColumn("bytes", size).where("bytes IS NOT NULL")
+            return rows.join(self._table, "cell", "left")
+        sizes = constant(self._few, "map<string, bigint>")
+        return rows.withColumn("bytes", F.try_element_at(sizes, "cell"))
 
 
 def meet(

@@ -46,6 +46,9 @@ APPROXIMATE = 0.4
 
 _MAX_LEVELS = 12
 
+# A query may be copied to every child of its cell, so the tasks that copy take fewer queries.
+_FANNING_LANE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -143,14 +146,15 @@ class _CellTree:
     def __init__(self, blocks: DataFrame, tiling: Tiling):
         self._tiling = tiling
         self._root_centres = None
-        self._deeper_centres: list[DataFrame] = []
+        self._deeper_levels: list[tuple[CellSizes, DataFrame]] = []
         for _ in range(_MAX_LEVELS):
-            splits = self._split_large_cells(blocks)
-            if splits is None:
+            large = CellSizes(blocks, above=tiling.task_bytes)
+            if not large.total:
                 break
+            splits = self._fit_splits(large.attach(blocks))
             if self.is_split:
-                self._deeper_centres.append(checkpoint(splits))
-                blocks = self._step_by_join(blocks, self._deeper_centres[-1], None)
+                self._deeper_levels.append((large, checkpoint(splits)))
+                blocks = self._step_by_join(blocks, *self._deeper_levels[-1], None)
             else:
                 roots = dict(collect_bounded(splits, MAX_CLASSES, "labels"))
                 self._root_centres = blocks.sparkSession.sparkContext.broadcast(roots)
@@ -164,16 +168,13 @@ class _CellTree:
     def descend(self, blocks: DataFrame, reach: float | None = None) -> DataFrame:
         """Take root blocks to each point's own leaf or, given a ``reach``, to all within it."""
         blocks = self._step_from_root(blocks, reach)
-        for centres in self._deeper_centres:
-            blocks = self._step_by_join(blocks, centres, reach)
+        for level in self._deeper_levels:
+            blocks = self._step_by_join(blocks, *level, reach)
         return blocks
 
-    def _split_large_cells(self, blocks: DataFrame) -> DataFrame | None:
-        """Centres for every cell too large for a task, each fitted on a bounded sample."""
+    def _fit_splits(self, blocks: DataFrame) -> DataFrame:
+        """Centres for the cells of these blocks, given their ``bytes``, from bounded samples."""
         task_bytes, fanout = self._tiling.task_bytes, self._tiling.fanout
-        large = CellSizes(blocks, above=task_bytes)
-        if not large.total:
-            return None
 
         def sampled(batch: pa.RecordBatch) -> Placed:
             sizes = dict(zip(batch["cell"].to_pylist(), batch["bytes"].to_pylist()))
@@ -187,7 +188,7 @@ class _CellTree:
             centres = fit_centres(points, max(len(points) // SAMPLES_PER_CENTRE, 2))
             return pa.table({"cell": [cell], "centres": [centres.tobytes()]})
 
-        samples = map_to_blocks(large.attach(blocks), sampled)
+        samples = map_to_blocks(blocks, sampled)
         return samples.groupBy("cell").applyInArrow(fitted, "cell string, centres binary")
 
     def _step_from_root(self, blocks: DataFrame, reach: float | None) -> DataFrame:
@@ -199,7 +200,11 @@ class _CellTree:
 
         return map_to_blocks(blocks, routed)
 
-    def _step_by_join(self, blocks: DataFrame, splits: DataFrame, reach: float | None) -> DataFrame:
+    def _step_by_join(
+        self, blocks: DataFrame, cells: CellSizes, splits: DataFrame, reach: float | None
+    ) -> DataFrame:
+        """Take the blocks of the split ``cells`` a level down. The others are not shuffled."""
+
         def routed(lane: pa.Table, split: pa.Table) -> pa.Table:
             centres = split["centres"][0].as_py() if len(split) else None
             children = (
@@ -209,4 +214,8 @@ class _CellTree:
             )
             return pa.Table.from_batches(pack(children), BLOCKS)
 
-        return checkpoint(meet(blocks, splits, routed, BLOCKS, self._tiling.task_bytes))
+        lane_bytes = self._tiling.task_bytes
+        if reach is not None:
+            lane_bytes = min(lane_bytes, _FANNING_LANE_BYTES)
+        moved = meet(cells.attach(blocks).drop("bytes"), splits, routed, BLOCKS, lane_bytes)
+        return cells.others(blocks).unionByName(checkpoint(moved))
