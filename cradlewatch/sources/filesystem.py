@@ -46,13 +46,17 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Make the file appear whole or not at all. It is an error if the name is taken."""
-        draft = self._entry(f".{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._entry(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a newly written file its final name. It is an error if the name is taken."""
+        if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Another writer has made {self.path}/{name}")
 
     def _entry(self, name: str):
