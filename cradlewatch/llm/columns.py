@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is exactly the space and the codes 9 to 13.
+WORD = r"\S+"
 
 # The commonest function words of each language.
 _STOP_WORDS_BY_LANGUAGE = {

@@ -15,7 +15,7 @@ from cradlewatch.llm.joins import KEY, Sieve, document_id, document_key
 from cradlewatch.operators.bounded import broadcast_counted
 from cradlewatch.workspace import materialise, scratch_path, write_table
 
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_TERM = r"[\p{Alnum}\P{ASCII}]+"
 # Every document ends with a posting of this term, whose position is then its number of words.
 _END = ""
 # Lists meet within stretches of so many positions, which bounds the work per posting.

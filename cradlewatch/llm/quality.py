@@ -118,8 +118,8 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: list[str]) -
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
-        "n_letterless_words": occurrences(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-        "n_capital_runs": occurrences(r"\p{Lu}{2,}+"),
+        "n_letterless_words": F.size(words) - occurrences(r"\p{L}\S*"),
+        "n_capital_runs": occurrences(r"\p{Lu}\p{Lu}+"),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦]\s"))),
         "n_ellipsis_lines": F.size(F.filter(lines, is_cut_off)),
@@ -134,23 +134,28 @@ def _breaks(rule: Rule, counts: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that the text holds twice or more."""
+    """How many words lie in a window that the text holds twice or more, going by 64-bit hashes."""
+
+    def windows_of(codes: Column) -> Column:
+        def hashed(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *(F.get(codes, at + i) for i in range(1, REPEAT_WINDOW)))
+
+        return F.transform(F.slice(codes, 1, F.size(codes) - (REPEAT_WINDOW - 1)), hashed)
 
     def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = let(F.sort_array(numbered), _starts_of_twins)
+        placed = F.transform(windows, lambda code, at: F.struct(code.alias("code"), at.alias("at")))
+        starts = let(F.sort_array(placed), _starts_of_twins)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(starts, _words_covered))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), windows_of)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
 
 
 def _starts_of_twins(ordered: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
         before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
+        return (window["code"] == before["code"]) | (window["code"] == after["code"])
 
     return F.sort_array(F.filter(ordered, has_twin)["at"])
 
