@@ -20,7 +20,8 @@ STOP_WORDS = tuple(sorted(set(" ".join(_STOP_WORDS_BY_LANGUAGE.values()).split()
 
 
 def or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column of text, with null as the empty text and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cradlewatch.llm.batches import portions
 from cradlewatch.llm.columns import or_empty
@@ -43,7 +42,7 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge_chars: int = 80)
             texts = [main_text(page, window, surge_chars) for page in batch["text"].to_pylist()]
             yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
-    raw = pages.select("page_id", "url", F.make_valid_utf8(or_empty("html")).alias("text"))
+    raw = pages.select("page_id", "url", or_empty("html").alias("text"))
     return raw.mapInArrow(extract, raw.schema)
 
 

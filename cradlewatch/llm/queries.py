@@ -1,11 +1,20 @@
 """The corpus operators as named queries over a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cradlewatch.llm.byte_pairs import TokenizerFile
 from cradlewatch.llm.decontamination import find_contamination
+from cradlewatch.llm.identifiers import KINDS
+from cradlewatch.llm.language_model import score_documents
 from cradlewatch.llm.main_text import extract_main_text
+from cradlewatch.llm.near_duplicates import group_near_duplicates
+from cradlewatch.llm.packing import cut_into_pieces, pack
+from cradlewatch.llm.personal_data import find_personal_data
 from cradlewatch.llm.quality import BASE_RULES, assess_quality
+from cradlewatch.llm.repeated_lines import deduplicate_lines
+from cradlewatch.llm.token_counts import count_tokens
+from cradlewatch.llm.vocabulary import Vocabulary
 from cradlewatch.llm.warc import read_archives, write_archives
 from cradlewatch.workspace import materialise, scratch_path
 
@@ -30,6 +39,47 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed identifiers by kind, and the places of all that were found."""
+
+    def spelt(spans: Column) -> Column:
+        places = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(places, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("bigint")
+
+    seeds = F.filter("spans", lambda span: span["is_seed"])
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spelt(seeds), 256).alias("base_sha256"),
+        spelt(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(seeds)).cast("bigint").alias("n_discovered"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-tokens and subword tokens of each document."""
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), Vocabulary.load())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The packed pieces of these documents, with a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, TokenizerFile.load())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, the rules that it breaks, and whether it is kept."""
     assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -47,6 +97,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, with a seventh of the documents held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, Vocabulary.load(), held_out)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each page, and its length."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -76,3 +133,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that stand earlier, and which lines it lost."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.size("removed_lines").cast("bigint").alias("n_removed_lines"),
+        F.array_join("removed_lines", ",").alias("removed_lines"),
+    )
