@@ -69,7 +69,6 @@ COMMANDS = {
     "load-schedule": exchange.load_schedule,
     "load-charts": exchange.load_charts,
     "validate-growth": growth.validate_growth,
-    "generate": growth.generate_records,
     "compare": training.compare_models,
     "report": training.report_on_models,
     "train": training.train_model,

@@ -1,15 +1,13 @@
-"""Jobs that check a set of records, real or invented, against the growth charts."""
+"""The job that checks a set of records against the growth charts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cradlewatch.functions.draws import DEFAULT_SEED
 from cradlewatch.jobs.exchange import exportable
 from cradlewatch.operators import growth
 from cradlewatch.operators.cleaning import typed
 from cradlewatch.sources.csv_files import write_csv
 from cradlewatch.sources.locations import read_charts, read_records
 from cradlewatch.sources.runs import publishing
-from cradlewatch.sources.synthetic import generate_cohort
 from cradlewatch.workspace import write_table
 
 
@@ -26,31 +24,9 @@ def validate_growth(
     beside it as the CSV folder ``observations``.
     """
     records, charts = read_records(spark, records_path), read_charts(spark, charts_path)
-    return publish_validated(records, charts, output_dir, all_measures)
-
-
-def generate_records(
-    spark: SparkSession,
-    charts_path: str,
-    output_dir: str,
-    size: int = 100_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Invent a cohort of visit records and check that its growth is plausible.
-
-    Publishes the same outputs as ``validate_growth``.
-    """
-    cohort = generate_cohort(spark, size, seed)
-    return publish_validated(cohort, read_charts(spark, charts_path), output_dir)
-
-
-def publish_validated(
-    records: DataFrame, charts: DataFrame, output_dir: str, all_measures: bool = False
-) -> DataFrame:
-    """Publish ``records`` as CSV together with their growth summary, and return the summary."""
     exported = exportable(records)
     checks = growth.ALL_CHECKS if all_measures else growth.ROUTINE_CHECKS
     summary = growth.validation_summary(typed(records.select(exported.columns)), charts, checks)
-    with publishing(records.sparkSession, output_dir) as run:
+    with publishing(spark, output_dir) as run:
         write_csv(exported, f"{run}/observations")
         return write_table(summary, f"{run}/growth_summary")

@@ -3,6 +3,7 @@ import pytest
 from cradlewatch import cli
 from cradlewatch.plans.catalogue import QUERIES
 from cradlewatch.sources.runs import current_run
+from tests.comparing import query_views
 
 
 @pytest.fixture(autouse=True)
@@ -10,20 +11,22 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def test_a_generated_cohort_can_be_prepared_trained_on_and_scored(
+def test_exported_records_can_be_prepared_trained_on_and_scored(
     spark, small_dir, schedule_path, tmp_path
 ):
-    charts = f"{small_dir}/growth_standards.parquet"
-    cli.main(["generate", charts, f"{tmp_path}/cohort", "--size=400"])
-    records = f"{current_run(spark, f'{tmp_path}/cohort')}/observations"
+    tables = (f"{small_dir}/{name}.parquet" for name in ("observations", "growth_standards"))
+    cli.main(["validate-growth", *tables, f"{tmp_path}/checked"])
+    records = f"{current_run(spark, f'{tmp_path}/checked')}/observations"
     cli.main(["prepare", records, schedule_path, f"{tmp_path}/prepared", "--keep-name"])
     cli.main(["train", records, schedule_path, f"{tmp_path}/model", "--learner=decision_tree"])
     cli.main(["score", f"{tmp_path}/model", records, schedule_path, f"{tmp_path}/scored"])
 
     processed = spark.read.parquet(f"{current_run(spark, f'{tmp_path}/prepared')}/processed")
-    assert (processed.count(), len(processed.columns)) == (400, 25 + 15)
+    assert processed.count() == len(query_views(small_dir, "SELECT obs_id FROM visits"))
+    assert len(processed.drop("obs_id", "received_at").columns) == 25 + 15
     scores = spark.read.parquet(f"{current_run(spark, f'{tmp_path}/scored')}/scores")
-    assert scores.where("prediction = label").count() > 390
+    rated = scores.where("scorable AND label IS NOT NULL")
+    assert rated.where("prediction = label").count() > 0.975 * rated.count()
 
 
 def test_a_named_query_is_shown(small_dir, capsys):
