@@ -1,13 +1,9 @@
 """Jobs that keep stored tables up to date as records arrive.
 
-Each takes in what was received after its last finished batch, so it can be stopped, restarted or
-run again at any time. That relies on every new record having a later ``received_at`` than those
-already taken in.
+Each takes in the rows that its ledger does not list yet, whenever they say they were received. So
+it can be stopped, restarted or run again at any time, and always ends up as one full load would.
 """
 
-import uuid
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +13,12 @@ from cradlewatch.operators.preparation import prepare
 from cradlewatch.operators.schedule import Schedule
 from cradlewatch.schema import REQUIRED_FIELDS, VISIT_ORDER
 from cradlewatch.sources import uploads
+from cradlewatch.sources.ledger import Ledger
 from cradlewatch.sources.locations import read_records, read_schedule
 from cradlewatch.sources.stored_table import KeyedTable, StoredTable, hash_bucket
 
 UNDATED = "undated"
 
-_RECEIVED_UNTIL = "received-until:"
 _STATUS = (*VISIT_ORDER, "weightkg", "lengthcm", "immunizationsdone", "risklevel", "past_due_doses")
 _DAY_KEY = ("babyid", "date", "visit_month")
 _DAY_FIELDS = tuple(name for name in REQUIRED_FIELDS if name not in ("name", *_DAY_KEY))
@@ -32,30 +28,6 @@ _DAY_FIELDS = tuple(name for name in REQUIRED_FIELDS if name not in ("name", *_D
 _VERSION_ORDER = ("received_at", "file_id", "record_no", "obs_id")
 
 
-def pending_batches(
-    records: DataFrame, table: StoredTable, count: int
-) -> Iterator[tuple[str, Column]]:
-    """Names and filters for ``count`` equal spans of arrival time that ``table`` has yet to get."""
-    finished = [
-        int(name.removeprefix(_RECEIVED_UNTIL))
-        for name in table.batches()
-        if name.startswith(_RECEIVED_UNTIL)
-    ]
-    received = F.col("received_at")
-    if finished:
-        records = records.where(received > F.timestamp_micros(F.lit(max(finished))))
-    first, last = records.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
-    if first is None:
-        if not table.batches():
-            yield "no records yet", F.lit(False)
-        return
-    start = first
-    for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
-        span = (F.timestamp_micros(F.lit(micros)) for micros in (start, end))
-        yield f"{_RECEIVED_UNTIL}{end}", received.between(*span)
-        start = end + 1
-
-
 def update_child_status(
     spark: SparkSession, records_path: str, schedule_path: str, table_dir: str, batches: int = 3
 ) -> DataFrame:
@@ -64,10 +36,10 @@ def update_child_status(
     Latest means oldest in age, so a record that comes late never turns a child's status back.
     """
     table, records = child_status_table(spark, table_dir), read_records(spark, records_path)
-    prepared = prepare(records, Schedule.of(read_schedule(spark, schedule_path)))
-    statuses = prepared.withColumnRenamed("past_due_vaccines_count", "past_due_doses")
-    for name, in_batch in pending_batches(records, table, batches):
-        table.upsert(statuses.where(in_batch).withColumn("visits", F.lit(1)), name)
+    schedule = Schedule.of(read_schedule(spark, schedule_path))
+    for name, batch in Ledger(table, "obs_id").new_batches(records, batches):
+        tally = {"past_due_doses": F.col("past_due_vaccines_count"), "visits": F.lit(1)}
+        table.upsert(prepare(batch, schedule).withColumns(tally), name)
     table.compact()
     return table.read().drop("bucket")
 
@@ -94,9 +66,9 @@ def load_visit_months(
     table = StoredTable(spark, table_dir, "visit_month")
     schedule = Schedule.of(read_schedule(spark, schedule_path))
     records = read_records(spark, records_path)
-    prepared = prepare(records, schedule).select("*", _visit_month())
-    for name, in_batch in pending_batches(records, table, batches):
-        table.append(prepared.where(in_batch), name)
+    for name, batch in Ledger(table, "obs_id").new_batches(records, batches):
+        table.append(prepare(batch, schedule).select("*", _visit_month()), name)
+    table.compact()
     late = calendar.month_start(calendar.utc_day(F.col("received_at"))) > F.col("date")
     return (
         table.read()
@@ -119,21 +91,11 @@ def merge_visits(
     ``updated``, or an upload ``inserted``. A file is merged once, however often it is offered.
     """
     table = merged_visits_table(spark, table_dir)
-    observations = read_records(spark, records_path)
-    for name, in_batch in pending_batches(observations, table, count=1):
-        table.upsert(_as_versions(observations.where(in_batch), "kept"), name)
-
-    # Files are listed before they are merged, and count as merged only if that batch finished.
-    listed = StoredTable(spark, f"{table_dir}/merged_files", "batch")
-    files = read_records(spark, files_path)
-    if listed.batches():
-        merged = listed.read().where(F.col("batch").isin(table.batches()))
-        files = files.join(merged, "file_id", "left_anti")
-    if not files.isEmpty():
-        batch = f"uploads-{uuid.uuid4().hex}"
-        listed.append(files.select("file_id", F.lit(batch).alias("batch")), batch)
+    for name, batch in Ledger(table, "obs_id").new_batches(read_records(spark, records_path), 1):
+        table.upsert(_as_versions(batch, "kept"), name)
+    for name, files in Ledger(table, "file_id").new_batches(read_records(spark, files_path), 1):
         records = uploads.accepted_records(uploads.screened_records(files))
-        table.upsert(_as_versions(records, "inserted"), batch)
+        table.upsert(_as_versions(records, "inserted"), name)
     table.compact()
     return table.read().drop("visit_month")
 

@@ -1,20 +1,54 @@
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
 from cradlewatch.jobs import incremental
-from cradlewatch.sources.stored_table import KeyedTable
+from cradlewatch.plans.statements import statement
+from cradlewatch.sources.stored_table import StoredTable
 from tests.building import csv_body, deliver, moment, record, tuples, upload
+from tests.comparing import assert_same_rows, run_sql
 
 
 def stop_after(monkeypatch, batches: int) -> None:
-    """Let a keyed table take that many batches, and then stop the job."""
-    original, allowed = KeyedTable.upsert, iter(range(batches))
+    """Let a table take that many batches, and stop the job once the next is in its ledger."""
+    original, allowed = StoredTable.append, iter(range(2 * batches + 1))
 
     def limited(*arguments):
         if next(allowed, None) is None:
             raise InterruptedError
         return original(*arguments)
 
-    monkeypatch.setattr(KeyedTable, "upsert", limited)
+    monkeypatch.setattr(StoredTable, "append", limited)
+
+
+@pytest.mark.parametrize(
+    ("job", "second_input", "query"),
+    [
+        (incremental.update_child_status, "vaccine_schedule", "child_status_upsert"),
+        (incremental.load_visit_months, "vaccine_schedule", "refresh_visit_months"),
+        (incremental.merge_visits, "upload_files", "merge_uploaded_visits"),
+    ],
+)
+def test_deliveries_in_any_order_equal_one_full_load(
+    spark, small_dir, tmp_path, monkeypatch, job, second_input, query
+):
+    rows = pq.read_table(f"{small_dir}/observations.parquet").to_pylist()
+    random.Random(4).shuffle(rows)
+    observations = deliver(tmp_path, "observations", rows[::2])
+    arguments = (spark, observations, f"{small_dir}/{second_input}.parquet", f"{tmp_path}/table")
+    job(*arguments)
+    deliver(tmp_path, "observations", rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(patch, batches=0 if job is incremental.merge_visits else 1)
+        job(*arguments)
+    expected = run_sql(small_dir, statement(query))
+    for _ in range(2):
+        assert_same_rows(job(*arguments).select(expected.column_names).toArrow(), expected)
+
+    newest = max(row["received_at"] for row in rows)
+    deliver(tmp_path, "observations", [record(-1, babyid=-1, date="1999-01-01", received_at=newest)])
+    assert job(*arguments).count() == len(expected) + 1
 
 
 def test_child_status_restarts_and_ignores_late_younger_visits(

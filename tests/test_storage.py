@@ -54,6 +54,19 @@ def test_only_divisions_that_changed_much_are_rewritten(spark, tmp_path):
     assert table.compact() == [] and table.read().count() == 50_000 - 2
 
 
+def test_many_small_appends_are_merged_and_a_large_load_is_left_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "month")
+    table.merged_loads, merged = 4, []
+    for batch in range(7):
+        keys = spark.range(10, 50_000) if batch == 0 else spark.range(batch, batch + 1)
+        table.append(keys.withColumn("month", F.lit("01")), batch)
+        merged += table.compact()
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) < 4
+    assert merged and not any("load=v000000001" in folder for folder in merged)
+    assert tuples(table.read().where("id < 10"), "id") == [(n,) for n in range(1, 7)]
+    assert not table.append(keys, 6) and table.read().count() == 49_996
+
+
 def test_a_stopped_batch_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), "month")
     table.append(small_table(spark, [(1, "a", "01")], LAYOUT), "first")
