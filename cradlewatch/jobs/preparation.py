@@ -41,13 +41,15 @@ def prepare_uploads(
     """Derive the same features from a folder of CSV files, each with a header of its own.
 
     Publishes and returns the ``processed`` table. A bad file or record does not stop the job: it
-    goes to ``refused_files`` or ``refused_records`` with the reason.
+    goes to ``refused_files`` or ``refused_records`` with the reason. So do empty and hidden files.
     """
     schedule = Schedule.of(read_schedule(spark, schedule_path))
     files = uploads.read_bodies(spark, uploads_dir)
+    skipped = uploads.skipped_files(spark, uploads_dir)
     with publishing(spark, output_dir) as run, cached(files):
-        records = intake.triaged_records(files)
-        uploads.check_headers(files).where("NOT accepted").write.parquet(f"{run}/refused_files")
+        records = uploads.parsed_once(intake.triaged_records(files))
+        refused = uploads.refused_files(files).drop("accepted")
+        refused.unionByName(skipped, allowMissingColumns=True).write.parquet(f"{run}/refused_files")
         uploads.refused_records(records).write.parquet(f"{run}/refused_records")
         processed = prepare(uploads.accepted_records(records), schedule, keep_name=keep_name)
         return write_table(processed, f"{run}/processed")
@@ -59,7 +61,8 @@ def unpack_uploads(spark: SparkSession, files_path: str, output_dir: str) -> Dat
     Publishes and returns ``records``. Those of a file that lacks required fields, and those with
     more fields than their header, go to ``refused_records``.
     """
-    screened = uploads.screened_records(spread(read_records(spark, files_path)))
+    files = spread(read_records(spark, files_path))
+    screened = uploads.parsed_once(uploads.screened_records(files))
     with publishing(spark, output_dir) as run:
         uploads.refused_records(screened).write.parquet(f"{run}/refused_records")
         return write_table(uploads.accepted_records(screened), f"{run}/records")

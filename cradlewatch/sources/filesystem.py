@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith("."))
 
+    def qualified(self) -> str:
+        """The path with its file system named, so that every machine takes it to mean the same."""
+        return self._system.makeQualified(self._as_path(self.path)).toString()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The qualified path and size of every file at or under the path, hidden ones included."""
+        waiting = [self._as_path(self.path)]
+        while waiting:
+            for entry in self._system.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 

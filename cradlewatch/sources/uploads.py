@@ -1,15 +1,25 @@
 """Visit files sent in by health posts, each a CSV ``body`` with a header of its own."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import cells
 from cradlewatch.functions.common import constant
+from cradlewatch.operators.bounded import small_table
 from cradlewatch.schema import REQUIRED_FIELDS
 from cradlewatch.sources import csv_bodies
+from cradlewatch.sources.filesystem import Folder
+from cradlewatch.workspace import materialise
 
 ABSENT_FIELDS = "header lacks required fields"
 TOO_MANY_FIELDS = "more fields than the header"
+EMPTY_FILE = "file is empty"
+HIDDEN_FILE = "name marks the file as hidden or unfinished"
+
+# The paths that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +34,21 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``reason`` of each file under ``path`` that ``read_bodies`` leaves out."""
+    folder = Folder(spark, path)
+    root, skipped = folder.qualified(), []
+    for name, size in folder.files():
+        if not size or _HIDDEN.search(name.removeprefix(root)):
+            skipped.append((name, HIDDEN_FILE if size else EMPTY_FILE))
+    return small_table(spark, skipped, "file_name string, reason string")
+
+
+def refused_files(files: DataFrame) -> DataFrame:
+    """The ``check_headers`` rows of the files that cannot be used, with the ``reason``."""
+    return check_headers(files).where("NOT accepted").withColumn("reason", F.lit(ABSENT_FIELDS))
+
+
 def check_headers(files: DataFrame) -> DataFrame:
     """For every file, which required fields its header lacks and how many others it has."""
     required = constant(REQUIRED_FIELDS, "array<string>")
@@ -60,6 +85,12 @@ def screened_records(files: DataFrame, *, keep_empty_files: bool = False) -> Dat
     )
 
 
+def parsed_once(screened: DataFrame) -> DataFrame:
+    """Write screened records down for several outputs. Only refused ones keep their ``fields``."""
+    needed = F.when(F.col("refusal").isNotNull(), F.col("fields"))
+    return materialise(screened.withColumn("fields", needed), "parsed-uploads")
+
+
 def accepted_records(screened: DataFrame) -> DataFrame:
     """The usable rows of ``screened_records``, in the layout of raw observations."""
     return screened.where(F.col("refusal").isNull()).drop("accepted", "refusal", "fields")

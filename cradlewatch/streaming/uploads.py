@@ -22,14 +22,16 @@ def start_ingestion(files: DataFrame, folder: str, every: str | None = None) ->
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn(_DIVISION, F.year(calendar.utc_day(F.col("received_at"))))
-        triaged = intake.triaged_records(dated)
+        triaged = uploads.parsed_once(intake.triaged_records(dated))
         outputs = {
             "records": uploads.accepted_records(triaged),
             "quarantine": uploads.refused_records(triaged),
             "ledger": intake.ledger(triaged, ["file_id", _DIVISION]),
         }
         for name, rows in outputs.items():
-            _table(batch.sparkSession, folder, name).append(rows, batch_id)
+            table = _table(batch.sparkSession, folder, name)
+            table.append(rows, batch_id)
+            table.compact()
 
     return sinks.start(files.writeStream.foreachBatch(ingest), folder, every)
 
