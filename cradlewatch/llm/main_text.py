@@ -17,6 +17,9 @@ from cradlewatch.llm.batches import portions
 from cradlewatch.llm.columns import or_empty
 from cradlewatch.llm.markup import Line, text_lines
 
+# Text under the title of the page counts so many times in the choice of the article.
+_TITLE_BONUS = 3
+
 
 class _Hill(NamedTuple):
     """The lines from a surge to the next dive, and their text length."""
@@ -57,13 +60,22 @@ def main_text(page: str, window: int = 2, surge_chars: int = 80) -> str:
     if not hills:
         return ""
 
-    def boxes(hill: _Hill) -> set[int]:
-        return {line.article or line.box for line in spaced[hill.first : hill.last + 1] if line}
+    def lines_of(hill: _Hill) -> list[Line]:
+        return [line for line in spaced[hill.first : hill.last + 1] if _weight(line)]
+
+    def prominence(hill: _Hill) -> int:
+        has_title = any(line.heading == 1 for line in lines_of(hill))
+        return hill.weight * (_TITLE_BONUS if has_title and hill.first < hill.last else 1)
+
+    # Figures and adverts interrupt an article. It resumes in the same box, or at length in one
+    # like it.
+    def resumes(hill: _Hill) -> bool:
+        is_long = 2 * hill.weight > top.weight
+        return any(_box(x) in home or (is_long and x.kin in kins) for x in lines_of(hill))
 
-    # Figures and adverts interrupt an article; it resumes in the same box, or as another big hill.
-    top = max(hills, key=lambda hill: hill.weight)
-    home = boxes(top)
-    own = [hill for hill in hills if boxes(hill) & home or 2 * hill.weight > top.weight]
+    top = max(hills, key=prominence)
+    home, kins = {_box(line) for line in lines_of(top)}, {line.kin for line in lines_of(top)}
+    own = list(filter(resumes, hills))
     first, last = own[0].first, own[-1].last
     while first > 0 and _belongs(spaced[first - 1], home, leads=True):
         first -= 1
@@ -86,7 +98,7 @@ def _weight(line: Line | None) -> int:
     """The text length outside links. A line that is mostly links is navigation, and weighs 0."""
     if line is None:
         return 0
-    if line.is_heading and line.article:
+    if line.heading and line.article:
         return len(line.text)
     unlinked = len(line.text) - line.link_chars
     return unlinked if 3 * unlinked >= len(line.text) else 0
@@ -111,4 +123,8 @@ def _hills(weights: list[int], window: int, surge_chars: int) -> list[_Hill]:
 
 def _belongs(line: Line | None, home: set[int], leads: bool) -> bool:
     """Whether a line beside the article is its title, or a short block of the same box."""
-    return line is None or (line.article or line.box) in home or (leads and line.is_heading)
+    return line is None or _box(line) in home or (leads and line.heading > 0)
+
+
+def _box(line: Line) -> int:
+    return line.article or line.box

@@ -31,7 +31,9 @@ _BLOCKS = _LAYOUT | set(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary th tr ul".split()
 )
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+# A table after so much text in the same box is part of that text, not a means of layout.
+_RUNNING_TEXT_CHARS = 80
 _ENDED_BY_THEIR_LIKE = {"a", "dd", "dt", "li", "option", "p", "td", "th", "tr"}
 
 # Furniture is what surrounds an article. Its tags and roles, and words in its classes and ids:
@@ -58,11 +60,14 @@ class Line(NamedTuple):
     text: str
     link_chars: int
     gap: int
-    is_heading: bool
+    # The level of the heading that it is, or 0.
+    heading: int
     # The numbers of the article and main elements around it, and of its layout box; 0 if none.
     article: int
     main: int
     box: int
+    # A number that the box shares with those of its siblings that have the same tag and class.
+    kin: int
 
 
 @dataclass(slots=True)
@@ -80,11 +85,12 @@ class _Element(NamedTuple):
     tag: str = ""
     furniture: _Furniture | None = None
     in_link: bool = False
-    in_heading: bool = False
+    heading: int = 0
     muted: bool = False
     article: int = 0
     main: int = 0
     box: int = 0
+    kin: int = 0
 
 
 def text_lines(page: str) -> list[Line]:
@@ -108,6 +114,8 @@ class _Reader:
     def __init__(self) -> None:
         self.elements = [_Element()]
         self.open_tags: Counter[str] = Counter()
+        self.box_chars: Counter[int] = Counter()
+        self.kins: dict[tuple, int] = {}
         self.furniture: list[_Furniture] = []
         self.lines: list[tuple[Line, _Furniture | None]] = []
         self.parts: list[str] = []
@@ -150,11 +158,11 @@ class _Reader:
                 tag,
                 furniture,
                 outer.in_link or (tag == "a" and "href" in named),
-                outer.in_heading or tag in _HEADINGS,
+                _HEADINGS.get(tag, outer.heading),
                 outer.muted or (furniture is not outer.furniture and tag not in _BLOCKS),
                 outer.article or number * (tag == "article"),
                 outer.main or number * is_main,
-                number if tag in _LAYOUT else outer.box,
+                *self._box(tag, named.get("class", ""), number),
             )
         )
 
@@ -184,16 +192,30 @@ class _Reader:
                 gap = 0
         return kept
 
+    def _box(self, tag: str, classes: str, number: int) -> tuple[int, int]:
+        """A new element's box and kin.
+
+        Kin make up a single box if they have a class, are sections, or follow their parent's text.
+        """
+        outer = self.elements[-1]
+        holds_data = tag in ("table", "td") and self.box_chars[outer.box] >= _RUNNING_TEXT_CHARS
+        if tag not in _LAYOUT or holds_data:
+            return outer.box, outer.kin
+        kin = self.kins.setdefault((outer.box, tag, classes), number)
+        are_one = classes or tag == "section" or (self.box_chars[outer.box] and outer.tag != "body")
+        return kin if are_one else number, kin
+
     def _pass(self, tag: str) -> None:
         """A block tag ends the line, and a layout tag widens the gap before the next one."""
         if tag not in _BLOCKS:
             return
         if owner := self.owner:
             text = " ".join("".join(self.parts).split())
-            place = (owner.in_heading, owner.article, owner.main, owner.box)
+            place = (owner.heading, owner.article, owner.main, owner.box, owner.kin)
             self.lines.append((Line(text, self.link_chars, self.gap, *place), owner.furniture))
             if owner.furniture:
                 owner.furniture.chars += len(text)
+            self.box_chars[owner.box] += len(text) - self.link_chars
             self.owner, self.link_chars, self.gap = None, 0, 0
         self.parts.clear()
         self.gap += tag in _LAYOUT

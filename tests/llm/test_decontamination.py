@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -6,6 +7,7 @@ import pyarrow as pa
 from cradlewatch.llm.decontamination import drop_contaminated, find_contamination
 from cradlewatch.llm.joins import SIEVE_SETTING
 from cradlewatch.llm.postings import PositionalIndex
+from cradlewatch.llm.queries import benchmark_contamination, read_corpus_table
 from cradlewatch.operators import bounded
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table, with_clashes
 
@@ -92,3 +94,21 @@ def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, "two words")]), benchmark(spark, [(1, "two words")])
     assert find_contamination(docs, benchmark(spark, [])).collect() == [(1, 2, [], [], [])]
     assert find_contamination(documents(spark, []), items).isEmpty()
+
+
+def test_the_query_summarises_the_scan_of_the_corpus(spark, small_dir):
+    items = read_corpus_table(spark, small_dir, "benchmark").collect()
+    windows = {}
+    for item_id, words in ((item.item_id, terms(item.text)) for item in items):
+        for at in range(len(words) - 9):
+            windows.setdefault(tuple(words[at : at + 10]), set()).add(str(item_id))
+    wanted = []
+    for doc in read_corpus_table(spark, small_dir, "documents").collect():
+        words = terms(doc.text)
+        found = {at: windows.get(tuple(words[at : at + 10]), ()) for at in range(len(words))}
+        hit = {at + offset for at in found if found[at] for offset in range(10)}
+        ids = sorted(set().union(*found.values()))
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        wanted.append((doc.doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
+    assert bag(row[:6] for row in benchmark_contamination(spark, small_dir).collect()) == bag(wanted)
+    assert any(row[-1] for row in wanted)

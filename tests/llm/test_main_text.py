@@ -33,7 +33,11 @@ LAYOUTS = {
     "a form in the article": f"<article>{BODY}<form><p>{ASIDE}<input></form></article>",
     "comments as articles": f'<article>{BODY}</article><section class="comments">'
     f"<article>{ASIDE * 30}</article></section>",
-    "unnamed comments": f"<div>{BODY}</div><div><div><p>{ASIDE * 6}</div><div>{ASIDE}</div></div>",
+    "unnamed comments": f"<div>{BODY}</div><div><div><p>{ASIDE * 20}</div><div>{ASIDE}</div></div>",
+    "meaningless classes": f'<div class="x1">{ASIDE * 8}</div><div class="x2"><h1>Title</h1>'
+    f'<p>{FIRST}<p>Yes.<p>{SECOND}</div><div class="x2">End.</div><div class="x3">{ASIDE * 8}</div>',
+    "a table at the end": f"<div>{BODY.replace('<p>End.', '<table><tr><td>End.</table>')}</div>"
+    f"<div>{ASIDE}</div>",
     "hidden things": f'<title>x</title><script>"</p><p>"</script><!-- <p>x --><style>p{{}}</style>'
     f'{BODY}<p hidden>{ASIDE}<p style="display: none">{ASIDE}<svg><text>x</text></svg>',
 }

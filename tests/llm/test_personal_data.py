@@ -1,8 +1,10 @@
 # Every address, card and phone number in this file is made up for the tests.
+import hashlib
 import random
 import re
 
 from cradlewatch.llm.personal_data import Bootstrap, find_personal_data
+from cradlewatch.llm.queries import personal_data_spans, read_corpus_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, with_clashes
 
 
@@ -84,3 +86,14 @@ def test_very_long_runs_and_very_many_spans(spark):
     sizes = found.orderBy("doc_id").selectExpr("size(spans)").collect()
     assert [size for (size,) in sizes] == [0, 0, 0, 1, 20_000, 0]
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_the_query_counts_and_digests_the_seeds_of_the_corpus(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    for row in personal_data_spans(spark, medium_dir).join(docs, "doc_id", "full").collect():
+        seeds = plain_seeds(row.text)
+        places = [":".join(map(str, seed)) for seed in seeds]
+        assert row[1:5] == tuple(sum(seed[0] == kind for seed in seeds) for kind in PLAIN_RULES)
+        assert row.base_sha256 == hashlib.sha256(",".join(places).encode()).hexdigest()
+        assert [place for place in row.spans.split(",") if place in places] == places
+        assert re.search("[0-9@]", row.text) or not row.spans
