@@ -1,25 +1,51 @@
-"""Features reduced to a byte each, so that trees find their splits from histograms."""
+"""Features reduced to a byte each, so that trees find their splits from histograms.
+
+The thresholds between bins come from exact counts over all training rows. So they do not depend
+on partitioning, and a value that only a few rows have still gets one.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
+from cradlewatch.ml.batches import Batch, Batches
+
 MAX_BINS = 256
 
+_SPANS_PER_CUT = 32
+
 Edges = Sequence[Sequence[float]]
 
 
-def bin_edges(sample: np.ndarray, bins: int) -> list[list[float]]:
-    """Per feature, the thresholds between its bins: all gaps between values, or quantiles'."""
+def value_spans(batches: Batches, dimension: int) -> list[np.ndarray]:
+    """Per feature, the ``count``, ``lowest`` and ``highest`` of disjoint spans of its values.
+
+    Each pass cuts up the spans that are too full for the finest bins. A span shrinks to the values
+    that it holds, so outliers cost a pass rather than precision.
+    """
+    cuts = [np.empty(0)] * dimension
+    while True:
+        tallies = batches.total(partial(_tally, cuts), _merged)
+        tallies = np.split(tallies, np.cumsum([len(own) + 1 for own in cuts])[:-1], axis=1)
+        spans = [tally[:, tally[0] > 0] for tally in tallies]
+        inner = [_inner_cuts(*own) for own in spans]
+        if not any(map(len, inner)):
+            return spans
+        cuts = [np.union1d(lowest[1:], new) for (_, lowest, _), new in zip(spans, inner)]
+
+
+def bin_edges(spans: Sequence[np.ndarray], bins: int) -> list[list[float]]:
+    """Per feature, the thresholds between its bins: all gaps, or those nearest to quantiles."""
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"The number of bins must be from 2 to {MAX_BINS}")
     edges = []
-    for column in sample.T:
-        values, counts = np.unique(column, return_counts=True)
-        gaps = values[:-1] / 2 + values[1:] / 2
+    for counts, lowest, highest in spans:
+        gaps = highest[:-1] / 2 + lowest[1:] / 2
         if len(gaps) >= bins:
-            ends = np.searchsorted(counts.cumsum(), np.arange(1, bins) * len(column) / bins)
-            gaps = gaps[np.unique(np.minimum(ends, len(gaps) - 1))]
+            below = counts.cumsum()[:-1] / counts.sum()
+            nearest = np.searchsorted((below[:-1] + below[1:]) / 2, np.arange(1, bins) / bins)
+            gaps = gaps[np.unique(nearest)]
         edges.append(gaps.tolist())
     return edges
 
@@ -28,3 +54,25 @@ def binned(vectors: np.ndarray, edges: Edges) -> np.ndarray:
     """The bins, with one row per feature. A value is above edge ``i`` if its bin is above ``i``."""
     columns = zip(edges, np.ascontiguousarray(vectors.T), strict=True)
     return np.array([np.searchsorted(thresholds, column) for thresholds, column in columns], "u1")
+
+
+def _tally(cuts: Sequence[np.ndarray], batch: Batch) -> np.ndarray:
+    """The spans between the cuts, feature after feature. Empty ones have NaN for their values."""
+    if not np.isfinite(batch.features).all():
+        raise ValueError("Trees need finite features, without nulls")
+    tallies = []
+    for own_cuts, values in zip(cuts, np.sort(batch.features.T), strict=True):
+        bounds = np.concatenate([[0], np.searchsorted(values, own_cuts), [len(values)]])
+        counts, ends = np.diff(bounds), values.take([bounds[:-1], bounds[1:] - 1], mode="clip")
+        tallies.append([counts, *np.where(counts > 0, ends, np.nan)])
+    return np.concatenate(tallies, axis=1)
+
+
+def _merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.array([one[0] + other[0], np.fmin(one[1], other[1]), np.fmax(one[2], other[2])])
+
+
+def _inner_cuts(counts: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    too_full = (counts > counts.sum() / MAX_BINS) | (len(counts) <= MAX_BINS)
+    chosen = too_full & (lowest < highest)
+    return np.linspace(lowest[chosen], highest[chosen], _SPANS_PER_CUT)[1:].ravel()

@@ -1,6 +1,6 @@
 """Numeric records packed into blocks, so that Spark shuffles few large rows instead of many small.
 
-A block is a row with the ``cell`` that it is bound for and up to ``BLOCK_RECORDS`` NumPy records,
+A block is a row with the ``cell`` that it is bound for and a bounded number of NumPy records,
 each with an ``id``, as one binary value.
 """
 
@@ -33,9 +33,9 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def pack(placed: Placed) -> Iterator[pa.RecordBatch]:
+def pack(placed: Placed, size: int = BLOCK_RECORDS) -> Iterator[pa.RecordBatch]:
     for cell, records in placed:
-        parts = (records[at : at + BLOCK_RECORDS] for at in range(0, len(records), BLOCK_RECORDS))
+        parts = (records[at : at + size] for at in range(0, len(records), size))
         if rows := [(cell, part["id"][0], len(part), part.tobytes()) for part in parts]:
             yield pa.record_batch(list(zip(*rows)), schema=BLOCKS)
 
@@ -50,12 +50,14 @@ def unpack(blocks: pa.Table | pa.RecordBatch, layout: Callable[[int], list]) ->
         yield cell, np.frombuffer(bytearray().join(buffers), layout(record_bytes))
 
 
-def map_to_blocks(rows: DataFrame, place: Callable[[pa.RecordBatch], Placed]) -> DataFrame:
+def map_to_blocks(
+    rows: DataFrame, place: Callable[[pa.RecordBatch], Placed], size: int = BLOCK_RECORDS
+) -> DataFrame:
     """The blocks of whatever ``place`` makes of each batch of rows."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pack(place(batch))
+            yield from pack(place(batch), size)
 
     return rows.mapInArrow(packed, from_arrow_schema(BLOCKS))
 

@@ -1,89 +1,55 @@
-"""Training rows as cached matrices, for fits that sum statistics over them many times."""
+"""Labelled rows readied for learning, and what all learners have in common."""
 
 import math
-import operator
+import threading
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cradlewatch.functions.common import looked_up
 from cradlewatch.functions.draws import DEFAULT_SEED, Draws
+from cradlewatch.ml.batches import Batch, Batches
+from cradlewatch.ml.binning import value_spans
 from cradlewatch.ml.blocks import as_matrix
 from cradlewatch.ml.sampling import class_sizes
-
-SAMPLE_ROWS = 12_000
+from cradlewatch.workspace import checkpoint
 
 # Every pass pays for each task, so small inputs get few partitions; large ones must fit memory.
 _FEWEST_PARTITION_ROWS = 20_000
 _MOST_PARTITION_ROWS = 500_000
-_DIRECTLY_SUMMED_PARTITIONS = 32
-
-
-class Batch(NamedTuple):
-    """Some training rows. ``classes`` holds positions in ``TrainingSet.classes``."""
-
-    ids: np.ndarray
-    classes: np.ndarray
-    features: np.ndarray
-
-
-class Batches:
-    """Batches cached on the executors. Lost ones are rebuilt from the table they came from.
-
-    This is the one use of the RDD API: it keeps NumPy arrays as they are between passes, and a
-    pass is not planned anew each time.
-    """
-
-    def __init__(self, batches: RDD):
-        self._batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
-        self._few = batches.getNumPartitions() <= _DIRECTLY_SUMMED_PARTITIONS
-
-    def total(self, statistic: Callable[[Batch], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of a fixed-size array over all batches, added up on the executors."""
-        parts = self._batches.map(statistic)
-        return parts.reduce(operator.add) if self._few else parts.treeReduce(operator.add, depth=3)
-
-    @contextmanager
-    def converted(self, convert: Callable[[np.ndarray], np.ndarray]) -> Iterator["Batches"]:
-        """The same rows with other features, cached for as long as the block runs."""
-        other = Batches(self._batches.map(lambda b: Batch(b.ids, b.classes, convert(b.features))))
-        try:
-            yield other
-        finally:
-            other.release()
-
-    def release(self) -> None:
-        self._batches.unpersist()
 
 
 class TrainingSet:
     """Rows with ``id``, ``label`` and ``features``, readied once for any number of learners.
 
-    ``rows`` are read several times and should come from a table. ``sample`` is a matrix of about
-    ``SAMPLE_ROWS`` of them in random order, with all classes equally likely. It only places bin
-    edges and kernel landmarks; every fit uses all rows.
+    The given rows are read twice and should come from a table.
     """
 
-    def __init__(self, rows: DataFrame, seed: int = DEFAULT_SEED):
-        self.rows = rows.select("id", "label", "features")
+    def __init__(self, rows: DataFrame, seed: int = DEFAULT_SEED, partitions: int | None = None):
         self.seed = seed
-        self.sizes = class_sizes(self.rows)
+        self.sizes = class_sizes(rows)
         if not self.sizes:
             raise ValueError("There are no labelled rows to train on")
         self.classes = list(self.sizes)
         self.count = sum(self.sizes.values())
         self.cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.sample = self._sample()
-        self.dimension = self.sample.shape[1]
+        partitions = partitions or max(
+            min(self.cores, math.ceil(self.count / _FEWEST_PARTITION_ROWS)),
+            math.ceil(self.count / _MOST_PARTITION_ROWS),
+        )
+        # A fixed order makes floating-point sums, and so the fitted models, repeatable.
+        dealt = rows.select("id", "label", "features").repartition(partitions, "id")
+        self.rows = checkpoint(dealt.sortWithinPartitions("id"))
+        self.dimension = self.rows.select(F.size("features")).first()[0]
         self.batches = Batches(self._batches())
+        self._spans: list[np.ndarray] = []
+        self._measuring = threading.Lock()
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -96,36 +62,35 @@ class TrainingSet:
         sizes = np.array(list(self.sizes.values()))
         return self.count / (len(sizes) * sizes) if balanced else np.ones(len(sizes))
 
-    def _sample(self) -> np.ndarray:
-        place = Draws(["id"], self.seed).uniform("sample") * looked_up(
-            F.col("label"), self.sizes, "bigint"
-        )
-        drawn = self.rows.select(place.alias("place"), "features")
-        table = drawn.where(F.col("place") < SAMPLE_ROWS / len(self.sizes)).toArrow()
-        return as_matrix(table.sort_by("place")["features"].combine_chunks())
+    def value_spans(self) -> list[np.ndarray]:
+        """How each feature's values are spread over all rows, measured once for all learners."""
+        with self._measuring:
+            self._spans = self._spans or value_spans(self.batches, self.dimension)
+        return self._spans
+
+    def sample(self, count: int) -> np.ndarray:
+        """A matrix of ``count`` random rows, or of all, with every class equally likely."""
+        class_size = looked_up(F.col("label"), self.sizes, "bigint")
+        place = Draws(["id"], self.seed).uniform("sample") * class_size
+        drawn = self.rows.orderBy(place, "id").limit(count)
+        return as_matrix(drawn.toArrow()["features"].combine_chunks())
 
     def _batches(self) -> RDD:
-        classes = np.array(self.classes)
-        partitions = max(
-            min(self.cores, math.ceil(self.count / _FEWEST_PARTITION_ROWS)),
-            math.ceil(self.count / _MOST_PARTITION_ROWS),
-        )
+        classes, names = np.array(self.classes), ["ids", "classes", "features"]
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 positions = np.searchsorted(classes, rows["label"].to_numpy())
                 arrays = (rows["id"].to_numpy(), positions, as_matrix(rows["features"]))
-                yield pa.record_batch([[array.tobytes()] for array in arrays], names=Batch._fields)
+                yield pa.record_batch([[array.tobytes()] for array in arrays], names=names)
 
         def unpacked(row: Row) -> Batch:
             ids = np.frombuffer(row.ids, "i8")
             features = np.frombuffer(row.features).reshape(len(ids), -1)
             return Batch(ids, np.frombuffer(row.classes, "i8"), features)
 
-        # A fixed order makes floating-point sums, and so the fitted models, repeatable.
-        ordered = self.rows.repartition(partitions, "id").sortWithinPartitions("id")
-        schema = ", ".join(f"{name} binary" for name in Batch._fields)
-        return ordered.mapInArrow(packed, schema).rdd.map(unpacked)
+        schema = ", ".join(f"{name} binary" for name in names)
+        return self.rows.mapInArrow(packed, schema).rdd.map(unpacked)
 
 
 class Learner(Estimator):

@@ -3,9 +3,13 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
+from cradlewatch.ml import boosting, forest
+from cradlewatch.ml.binning import bin_edges
 from cradlewatch.ml.boosting import GradientBoosting
 from cradlewatch.ml.forest import DecisionTree, RandomForest
+from cradlewatch.ml.gini import node_layout
 from cradlewatch.ml.sampling import balanced_weight, class_sizes
+from cradlewatch.ml.training import TrainingSet
 from cradlewatch.plans.models.queries import boosting_loss_curve
 from tests.building import column, macro_f1, rings, tuples, vectors
 
@@ -48,6 +52,8 @@ def test_a_forest_scores_the_same_by_broadcast_and_by_join(spark, branch_rows):
     by_broadcast = predictions(model, unseen)
     model.broadcast_bytes = 0
     assert predictions(model, unseen) == by_broadcast
+    model.trunk_bytes = 4_000
+    assert predictions(model, unseen) == by_broadcast
     assert macro_f1(labels, by_broadcast[:-1]) > 0.85
 
     importances = dict(tuples(model.importances(NAMES)))
@@ -55,6 +61,92 @@ def test_a_forest_scores_the_same_by_broadcast_and_by_join(spark, branch_rows):
     assert importances["x"] + importances["y"] > 0.8
 
 
+@pytest.mark.parametrize(("learner", "trees"), [(DecisionTree, 1), (RandomForest, 6)])
+def test_full_trees_do_not_depend_on_how_the_work_is_cut(spark, monkeypatch, learner, trees):
+    features, labels = rings(3_000)
+    labels[::7] = 1
+    rows, unseen = vectors(spark, features, labels), vectors(spark, rings(2_000, seed=1)[0])
+    with TrainingSet(rows, partitions=1) as training:
+        coarse = learner(trees=trees).train(training)
+    monkeypatch.setattr(forest, "_PASS_BYTES", 40_000)
+    with TrainingSet(rows, partitions=3) as training:
+        fine = learner(trees=trees, branch_rows=400, wave_rows=9_000).train(training)
+    assert fine.table.count() > coarse.table.count()
+    assert predictions(fine, unseen) == predictions(coarse, unseen)
+
+
+def test_no_branch_gets_more_than_a_third_of_a_bounded_draw(spark):
+    rows = vectors(spark, *rings(6_000))
+    parts = RandomForest(trees=4, balanced=False, drawn_rows=1_500).fit(rows).table.collect()
+    sizes = {cell: np.frombuffer(nodes, node_layout(3))[0]["weights"].sum() for cell, nodes in parts}
+    assert [sizes.pop(str(tree)) for tree in range(4)] == pytest.approx([1_500] * 4, rel=0.1)
+    assert 0 < max(sizes.values()) <= 500
+
+
+def test_trunks_too_large_to_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(forest, "TRUNK_BYTES", 100)
+    with pytest.raises(ValueError, match="branch_rows"):
+        DecisionTree(branch_rows=10).fit(vectors(spark, *rings(500)))
+
+
+def test_a_flag_that_ten_of_400_000_rows_have_is_used(spark):
+    flagged = "id % 40000 = 1"
+    rows = spark.range(400_000).selectExpr(
+        "id", f"int(id % 2 = 0 OR {flagged}) label", f"array(id % 2, double({flagged})) features"
+    )
+    scored = DecisionTree().fit(rows).transform(rows.where("id % 40000 < 4"))
+    assert scored.where("prediction = label").count() == 40
+
+
+def test_thresholds_follow_the_quantiles_of_all_rows_despite_outliers(spark):
+    values = np.append(1e6 + np.random.default_rng(0).normal(size=5_000) / 1e3, [-1e30, 1e200])
+    mostly_one = np.append(np.ones(5_000), [0, 2])
+    with TrainingSet(vectors(spark, np.c_[values, mostly_one], [0] * 5_002), partitions=3) as rows:
+        spread, rare = bin_edges(rows.value_spans(), 10)
+    shares = [(values < edge).mean() for edge in spread]
+    assert shares == pytest.approx(np.arange(1, 10) / 10, abs=0.003) and rare == [0.5, 1.5]
+
+
+def plainly_boosted(features, labels, iterations):
+    """The mean loss after each iteration of boosting one tree and one node at a time."""
+
+    def steps(rows, gradient, curvature, depth):
+        def gain(side):
+            return gradient[side].sum() ** 2 / (curvature[side].sum() + 1)
+
+        if not depth:
+            return rows * gradient[rows].sum() / (curvature[rows].sum() + 1)
+        cuts = [values <= limit for values in features.T for limit in np.unique(values)]
+        left = max(cuts, key=lambda cut: gain(rows & cut) + gain(rows & ~cut))
+        return sum(steps(rows & side, gradient, curvature, depth - 1) for side in (left, ~left))
+
+    truth = np.arange(3)[:, None] == labels
+    p = np.ones(truth.shape) * truth.mean(axis=1, keepdims=True)
+    for _ in range(iterations):
+        trees = [steps(labels >= 0, t - q, q * (1 - q), 3) for t, q in zip(truth, p, strict=True)]
+        p = p * np.exp(0.1 * 2 / 3 * np.array(trees))
+        p /= p.sum(axis=0)
+        yield -np.log(p[truth]).mean()
+
+
+def test_boosting_equals_the_sequential_method_and_replays_few_trees(spark, monkeypatch):
+    replay = boosting._current_scores
+
+    def short_replay(prior, recent, batch):
+        if len(recent) > 2:
+            raise AssertionError("Scores were not kept")
+        return replay(prior, recent, batch)
+
+    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_current_scores", short_replay)
+    features, labels = rings(1_500)
+    features = (4 * features).round()
+    rows = vectors(spark, features, labels).selectExpr("*", "false AS is_test")
+    curve = GradientBoosting(iterations=5).fit(rows).loss_curve(rows)
+    losses = column(curve, "train_loss", order="round_no")[1:]
+    assert losses == pytest.approx(list(plainly_boosted(features, labels, 5)), rel=1e-9)
+
+
 def test_a_tree_without_splits_has_no_important_features(spark):
     model = DecisionTree().fit(vectors(spark, np.eye(4), [1] * 4))
     assert dict(tuples(model.importances(NAMES))) == dict.fromkeys(NAMES, 0)
