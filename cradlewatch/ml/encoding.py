@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -9,10 +11,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cradlewatch.functions.common import constant
 from cradlewatch.ml.stages import FittedStage
 from cradlewatch.operators.bounded import collect_bounded
 
-MAX_INDICATORS = 1_000
+MAX_INDICATORS = 30_000
 NULL_CATEGORY_NAME = "nan"
 
 
@@ -41,11 +44,24 @@ class Encoding(FittedStage):
         return {name: F.expr(f"(`{name}` - {mean!r}D) / {by!r}D") for name, mean, by in scales}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indicators = (
-            F.equal_null(feature, F.lit(category)).cast("double")
-            for feature, category in self.fitted("indicators")
-        )
-        return dataset.withColumn("features", F.array(*self.standardised().values(), *indicators))
+        parts = [F.array(*self.standardised().values())]
+        for feature, pairs in groupby(self.fitted("indicators"), itemgetter(0)):
+            parts.append(_indicators(feature, [category for _, category in pairs]))
+        return dataset.withColumn("features", F.concat(*parts).cast("array<double>"))
+
+
+def _indicators(feature: str, categories: list[str | None]) -> Column:
+    """The value's slot is looked up, and picks a window on a strip of zeros with one 1 in it.
+
+    So the expression stays the same size however many categories there are.
+    """
+    count, value = len(categories), F.col(feature)
+    slot = F.coalesce(
+        F.array_position(constant(categories, "array<string>"), value),
+        F.lit(count if categories[-1] is None else 0),
+    )
+    strip = constant([*[0] * (count - 1), 1, *[0] * count], "array<double>")
+    return F.slice(strip, (count + 1 - slot).cast("int"), count)
 
 
 class FeatureEncoder(Estimator[Encoding]):
@@ -54,10 +70,18 @@ class FeatureEncoder(Estimator[Encoding]):
     MLlib's scaler divides by the sample deviation and maps a constant feature to 0 for ever, and
     its indexer cannot treat null as a category. This one divides by the population deviation, or
     by 1 for a constant, and orders categories by code point with null last.
+
+    Every category widens every vector, so more than ``max_indicators`` are refused as a mistake.
     """
 
-    def __init__(self, numbers: Sequence[str], categories: Sequence[str] = ()):
+    def __init__(
+        self,
+        numbers: Sequence[str],
+        categories: Sequence[str] = (),
+        max_indicators: int = MAX_INDICATORS,
+    ):
         super().__init__()
+        self._max_indicators = max_indicators
         self._numbers = list(numbers)
         self._categories = list(categories)
 
@@ -90,7 +114,7 @@ class FeatureEncoder(Estimator[Encoding]):
         if not self._categories:
             return []
         pairs = training.unpivot([], self._categories, "feature", "category").distinct()
-        seen = map(tuple, collect_bounded(pairs, MAX_INDICATORS, "different categories"))
+        seen = map(tuple, collect_bounded(pairs, self._max_indicators, "different categories"))
         return sorted(seen, key=lambda p: (self._categories.index(p[0]), p[1] is None, p[1]))
 
 
@@ -106,7 +130,8 @@ def vocabulary(rows: DataFrame, categories: Sequence[str], is_training: Column)
         )
     )
     known = F.col("n_training") > 0
-    vector_order = Window.partitionBy(known).orderBy(
+    # Only the categories that become elements of the vector have to meet in one sort.
+    vector_order = Window.partitionBy(known, F.when(~known, F.col("category"))).orderBy(
         F.array_position(F.lit(list(categories)), F.col("feature")), F.asc_nulls_last("category")
     )
     name = F.concat_ws("_", "feature", F.coalesce("category", F.lit(NULL_CATEGORY_NAME)))

@@ -30,6 +30,14 @@ def test_later_rows_are_encoded_with_what_training_showed(spark, tmp_path):
     ]
 
 
+def test_1500_spellings_each_get_their_indicator_unless_a_limit_is_set(spark):
+    rows = spark.range(1_500).selectExpr("id", "format_string('spelling %04d', id) AS kind")
+    encoded = FeatureEncoder([], ["kind"]).fit(rows).transform(rows)
+    np.testing.assert_array_equal(column(encoded, "features", order="id"), np.eye(1_500))
+    with pytest.raises(ValueError, match="at most 1,000"):
+        FeatureEncoder([], ["kind"], max_indicators=1_000).fit(rows)
+
+
 def test_gaps_in_training_numbers_are_named(spark):
     training = small_table(spark, [(1, None, "a"), (2, 5, "a")], LAYOUT)
     with pytest.raises(ValueError, match="for: constant$"):
