@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cradlewatch.ml.blocks import Placed, as_matrix
+from cradlewatch.ml.blocks import Placed, as_matrix, unpack
 
 SAMPLES_PER_CENTRE = 32
 PAIRS = pa.schema(
@@ -20,6 +20,9 @@ PAIRS = pa.schema(
         "distance": pa.float64(),
     }
 )
+POCKETS = pa.schema(
+    {"cell": pa.string(), "size": pa.int64(), "records": pa.binary(), "centre": pa.binary()}
+)
 
 _POINT_HEAD = [("id", "i8"), ("label", "i8"), ("draw", "f8"), ("radius", "f8")]
 _MATRIX_ENTRIES = 1 << 18
@@ -90,27 +93,44 @@ def route(cell: str, points: np.ndarray, centres: bytes | None, reach: float | N
     return ((f"{cell}/{index}", points.take(rows)) for index, rows in children)
 
 
+def into_pockets(leaf: pa.Table, pocket_points: int) -> pa.Table:
+    """A leaf's blocks as one block per pocket, a small Voronoi cell, each with its ``centre``."""
+    [(cell, members)] = unpack(leaf, point_layout)
+    centres = fit_centres(members, -(-len(members) // pocket_points))
+    pockets = [
+        (cell, len(rows), members.take(rows).tobytes(), centres[index].tobytes())
+        for index, rows in nearby(members["vector"], centres)
+    ]
+    return pa.table(list(zip(*pockets)), schema=POCKETS)
+
+
+def _opened(pockets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The centres and the members of a leaf's pockets."""
+    rows = pockets.sort_by("centre").to_pylist()
+    layout = point_layout(len(rows[0]["records"]) // rows[0]["size"])
+    centres = np.array([np.frombuffer(row["centre"]) for row in rows])
+    return centres, [np.frombuffer(row["records"], layout) for row in rows]
+
+
 @dataclass(frozen=True)
 class Search:
-    """The search of one leaf. Its members are split into pockets, most of which are skipped."""
+    """The search of one leaf, given as its pockets. Most of them are skipped."""
 
     k: int
     reach: float
     exclude_self: bool
-    pocket_points: int
 
-    def bounded(self, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    def bounded(self, queries: np.ndarray, leaf: pa.Table) -> np.ndarray:
         """The queries, each with a radius that is sure to hold its k nearest neighbours."""
-        return self._with_radii(queries, *self._pockets(members))
+        return self._with_radii(queries, *_opened(leaf))
 
-    def pairs(self, queries: np.ndarray, members: np.ndarray) -> pa.Table:
+    def pairs(self, queries: np.ndarray, leaf: pa.Table) -> pa.Table:
         """Each query's k nearest members, leaving out those beyond its radius."""
-        centres, pockets = self._pockets(members)
+        centres, pockets = _opened(leaf)
         queries = self._with_radii(queries, centres, pockets)
         found = [
             self._closest(queries, rows, pockets[index])
             for index, rows in nearby(queries["vector"], centres, self.reach * queries["radius"])
-            if index in pockets
         ]
         if not found:
             return PAIRS.empty_table()
@@ -120,19 +140,14 @@ class Search:
         columns = [queries["id"][rows[best]], ids[best], labels[best], distances[best]]
         return pa.table(columns, schema=PAIRS)
 
-    def _pockets(self, members: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        centres = fit_centres(members, -(-len(members) // self.pocket_points))
-        return centres, {i: members.take(rows) for i, rows in nearby(members["vector"], centres)}
-
-    def _with_radii(self, queries: np.ndarray, centres: np.ndarray, pockets: dict) -> np.ndarray:
+    def _with_radii(self, queries: np.ndarray, centres: np.ndarray, pockets: list) -> np.ndarray:
         """Give queries without a radius the distance to the k-th member of their own pocket."""
         open_rows = np.flatnonzero(np.isinf(queries["radius"]))
         for index, chosen in nearby(queries["vector"][open_rows], centres):
-            if index in pockets:
-                rows, ids, _, distances = self._closest(queries, open_rows[chosen], pockets[index])
-                order, places = _ranked(rows, distances, ids)
-                last = order[places == self.k]
-                queries["radius"][rows[last]] = distances[last]
+            rows, ids, _, distances = self._closest(queries, open_rows[chosen], pockets[index])
+            order, places = _ranked(rows, distances, ids)
+            last = order[places == self.k]
+            queries["radius"][rows[last]] = distances[last]
         return queries
 
     def _closest(self, queries: np.ndarray, rows: np.ndarray, pocket: np.ndarray) -> tuple:

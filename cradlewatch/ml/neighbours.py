@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cradlewatch.functions.draws import Draws
 from cradlewatch.ml.blocks import (
@@ -30,9 +31,11 @@ from cradlewatch.ml.blocks import (
 )
 from cradlewatch.ml.neighbour_tasks import (
     PAIRS,
+    POCKETS,
     SAMPLES_PER_CENTRE,
     Search,
     fit_centres,
+    into_pockets,
     point_layout,
     points_of_rows,
     route,
@@ -85,15 +88,14 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be positive, and reach above 0 and at most 1")
-    search = Search(k, reach, exclude_self, tiling.pocket_points)
+    search = Search(k, reach, exclude_self)
     thinned = _without_surplus_copies(candidates, k + exclude_self, same_label)
     tree = _CellTree(_root_blocks(thinned, same_label), tiling)
     asking = _root_blocks(queries, same_label)
 
     def with_radii(lane: pa.Table, leaf: pa.Table) -> pa.Table:
-        members = dict(unpack(leaf, point_layout))
         back_at_root = (
-            (cell.partition("/")[0], search.bounded(points, members[cell]) if members else points)
+            (cell.partition("/")[0], search.bounded(points, leaf) if len(leaf) else points)
             for cell, points in unpack(lane, point_layout)
         )
         return pa.Table.from_batches(pack(back_at_root), BLOCKS)
@@ -101,8 +103,8 @@ def nearest_neighbours(
     def pairs(lane: pa.Table, leaf: pa.Table) -> pa.Table:
         if not (len(lane) and len(leaf)):
             return PAIRS.empty_table()
-        [(_, points)], [(_, members)] = unpack(lane, point_layout), unpack(leaf, point_layout)
-        return search.pairs(points, members)
+        [(_, points)] = unpack(lane, point_layout)
+        return search.pairs(points, leaf)
 
     if tree.is_split:
         bounded = meet(tree.descend(asking), tree.leaves, with_radii, BLOCKS, tiling.task_bytes)
@@ -141,7 +143,7 @@ def _root_blocks(rows: DataFrame, same_label: bool) -> DataFrame:
 
 
 class _CellTree:
-    """The candidates in their ``leaves``, and the centres that lead to them."""
+    """The candidates in the pockets of their ``leaves``, and the centres that lead to them."""
 
     def __init__(self, blocks: DataFrame, tiling: Tiling):
         self._tiling = tiling
@@ -159,7 +161,10 @@ class _CellTree:
                 roots = dict(collect_bounded(splits, MAX_CLASSES, "labels"))
                 self._root_centres = blocks.sparkSession.sparkContext.broadcast(roots)
                 blocks = checkpoint(self._step_from_root(blocks, None))
-        self.leaves = blocks
+        pocketed = blocks.groupBy("cell").applyInArrow(
+            lambda leaf: into_pockets(leaf, tiling.pocket_points), from_arrow_schema(POCKETS)
+        )
+        self.leaves = checkpoint(pocketed)
 
     @property
     def is_split(self) -> bool:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cradlewatch.ml import blocks
+from cradlewatch.ml import blocks, neighbours
 from cradlewatch.ml.knn import vote
 from cradlewatch.ml.neighbours import APPROXIMATE, Tiling, nearest_neighbours
 from cradlewatch.operators.bounded import small_table
@@ -96,3 +96,16 @@ def test_a_tied_vote_goes_to_the_smaller_label(spark):
     rows = [(1, label) for label in (2, 2, 2, 1, 1, 1, 0)]
     voters = small_table(spark, rows, "id int, neighbour_label int")
     assert tuples(vote(voters)) == [(1, 1, 3)]
+
+
+def test_a_leaf_is_divided_into_pockets_once_for_all_the_tasks_that_search_it(spark, monkeypatch):
+    divided, divide = spark.sparkContext.accumulator(0), neighbours.into_pockets
+
+    def counted(leaf, pocket_points):
+        divided.add(sum(leaf["size"].to_pylist()))
+        return divide(leaf, pocket_points)
+
+    monkeypatch.setattr(neighbours, "into_pockets", counted)
+    points = np.random.default_rng(0).normal(size=(3_000, 4))
+    search = nearest_neighbours(vectors(spark, points), vectors(spark, points[:300]), 1, tiling=DEEP)
+    assert (search.count(), divided.value) == (3_000, 300)
