@@ -30,7 +30,7 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     train_model(spark, *data.paths("observations", "vaccine_schedule"), model_dir)
     records = data.stream("observations")
     visits.start_risk_scoring(records, data.schedule(), model_dir, folder).awaitTermination()
-    return sinks.read_appended(spark, folder)
+    return visits.read_risk_scores(spark, folder)
 
 
 def stream_daily_warning_counts(spark: SparkSession, data_dir: str) -> DataFrame:

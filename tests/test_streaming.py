@@ -8,14 +8,21 @@ import pytest
 
 from cradlewatch.cli import STREAMS, run_scoring_stream, run_stream
 from cradlewatch.jobs.training import train_model
+from cradlewatch.ml.forest import ForestModel, RandomForest
+from cradlewatch.ml.knn import NearestNeighbours
+from cradlewatch.ml.logistic import LogisticRegression
 from cradlewatch.plans.dataset import Dataset
 from cradlewatch.plans.statements import statement
 from cradlewatch.sources.runs import publishing
 from cradlewatch.streaming.screening import read_weekly_metrics, referrals
 from cradlewatch.streaming.sinks import read_appended
 from cradlewatch.streaming.uploads import read_ingested
-from cradlewatch.streaming.visits import read_daily_warning_counts, read_overdue_register
-from tests.building import deliver, frame, moment, record, records, tuples
+from cradlewatch.streaming.visits import (
+    read_daily_warning_counts,
+    read_overdue_register,
+    read_risk_scores,
+)
+from tests.building import csv_body, deliver, frame, moment, record, records, tuples, upload
 from tests.comparing import assert_same_rows, run_sql
 
 # Each stream with the statement for its final table, and how that table is read.
@@ -78,10 +85,32 @@ def test_the_referral_window_includes_both_ends(spark):
     assert tuples(found, "model", "wait_seconds") == [("1", 0), ("2", 1), ("3", 86_400)]
 
 
-def test_a_scoring_stream_keeps_its_model_and_agrees_with_the_batch(spark, small_dir, tmp_path):
+def test_ingestion_loads_good_records_and_quarantines_the_rest(spark, tmp_path):
+    body = csv_body({"babyid": 5}, {"weightkg": "NA"}, {"risklevel": "Low,surplus"})
+    deliver(tmp_path, "upload_files", [upload(1, body), upload(2, "babyid\n7"), upload(3, None)])
+    run_stream(spark, STREAMS["ingest-uploads"], str(tmp_path), f"{tmp_path}/stream")
+    loaded, refused = (read_ingested(spark, f"{tmp_path}/stream", n) for n in ("records", "quarantine"))
+    assert tuples(loaded, "file_id", "record_no", "babyid") == [(1, 1, 5)]
+    assert tuples(refused, "file_id", "record_no", "reason") == [
+        (1, 2, "lacks critical fields: weightkg"),
+        (1, 3, "more fields than the header"),
+        (2, 1, "header lacks required fields"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [LogisticRegression(), RandomForest(trees=5), NearestNeighbours()],
+    ids=["logistic", "joined forest", "neighbours"],
+)
+def test_a_scoring_stream_keeps_its_model_and_agrees_with_the_batch(
+    spark, small_dir, tmp_path, monkeypatch, learner
+):
+    monkeypatch.setattr(ForestModel, "broadcast_bytes", 0)
     source = Dataset(spark, small_dir)
     model_dir, data_dir, stream_dir = (str(tmp_path / name) for name in ("model", "data", "stream"))
-    model = train_model(spark, *source.paths("observations", "vaccine_schedule"), model_dir)
+    inputs = source.paths("observations", "vaccine_schedule")
+    model = train_model(spark, *inputs, model_dir, learner)
     for half in (0, 1):
         deliver_half(small_dir, Path(data_dir), half)
         run_scoring_stream(spark, model_dir, data_dir, stream_dir)
@@ -89,7 +118,7 @@ def test_a_scoring_stream_keeps_its_model_and_agrees_with_the_batch(spark, small
         with publishing(spark, model_dir):
             pass
     in_batch = model.score(source.table("observations"), source.schedule()).where("scorable")
-    streamed = read_appended(spark, stream_dir)
+    streamed = read_risk_scores(spark, stream_dir)
     assert tuples(streamed, "obs_id", "prediction") == tuples(in_batch, "obs_id", "prediction")
     levels = set(tuples(streamed, "prediction", "predicted_level"))
     assert levels == {(0, "Low"), (1, "Medium"), (2, "High")}
