@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row, Window
@@ -74,9 +75,13 @@ class Study:
 
 @dataclass(frozen=True)
 class Comparison:
-    """Fitted ``models`` in declared order, and their confusion ``cells`` on the test rows."""
+    """Fitted ``models`` in declared order, with their ``predictions`` for the test rows.
+
+    ``cells`` are the confusion counts of those predictions.
+    """
 
     models: dict[str, Model]
+    predictions: DataFrame
     cells: DataFrame
     n_fit: int
 
@@ -99,22 +104,29 @@ def compare(training: DataFrame, test: DataFrame, learners: Mapping[str, Learner
     spark = training.sparkSession
     with TrainingSet(training) as shared:
 
-        def trial(name: str) -> tuple[Model, list[Row]]:
+        def trial(name: str) -> tuple[Model, DataFrame, list[Row]]:
             model = learners[name].train(shared)
-            cells = metrics.confusion_cells(model.transform(test).withColumn("model", F.lit(name)))
-            return model, collect_bounded(cells, MAX_CLASSES**2, "confusion cells")
+            named = model.transform(test).withColumn("model", F.lit(name))
+            predicted = materialise(named["model", "id", "label", "prediction"], "predictions")
+            cells = metrics.confusion_cells(predicted)
+            return model, predicted, collect_bounded(cells, MAX_CLASSES**2, "confusion cells")
 
         names = [name for name in learners if len(shared.classes) >= learners[name].fewest_classes]
-        trials = dict(zip(names, concurrently(spark, trial, names), strict=True))
-    all_cells = [cell for _, cells in trials.values() for cell in sorted(cells)]
-    models = {name: model for name, (model, _) in trials.items()}
-    return Comparison(models, small_table(spark, all_cells, _CELLS), shared.count)
+        models, predictions, cells = zip(*concurrently(spark, trial, names), strict=True)
+    return Comparison(
+        dict(zip(names, models, strict=True)),
+        reduce(DataFrame.union, predictions),
+        small_table(spark, [cell for own in cells for cell in sorted(own)], _CELLS),
+        shared.count,
+    )
 
 
 def held_out_predictions(rows: DataFrame, learner: Learner) -> DataFrame:
     """Every labelled row with ``is_test``, and for the test rows a model's ``prediction``."""
     split = stratified_split(rows.dropna(subset="label"), "id")
     training = split.where("NOT is_test")
+    if training.isEmpty():
+        return split.drop("features").withColumn("prediction", F.lit(None).cast("int"))
     predicted = learner.fit(training).transform(split.where("is_test"))
     return predicted.unionByName(training, allowMissingColumns=True).drop("features")
 

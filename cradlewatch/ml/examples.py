@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cradlewatch.functions import labels
-from cradlewatch.functions.common import names_where
+from cradlewatch.functions.common import looked_up, names_where
 
 CASE_DIMENSION = 16
 
@@ -19,11 +19,18 @@ class Target:
 
     name: str
     label: Callable[[], Column]
-    classes: tuple[int, ...]
+    class_names: tuple[str, ...]
     numbers: tuple[str, ...]
     flags: tuple[str, ...]
     categories: tuple[str, ...]
 
+    @property
+    def classes(self) -> tuple[int, ...]:
+        return tuple(range(len(self.class_names)))
+
+    def class_name(self, label: Column) -> Column:
+        return looked_up(label, dict(enumerate(self.class_names)), "string")
+
     @property
     def scaled(self) -> tuple[str, ...]:
         """The features that are standardised: flags are treated like any other number."""
@@ -37,7 +44,7 @@ class Target:
 HEALTH = Target(
     name="health",
     label=labels.health_risk,
-    classes=labels.RISK_CLASSES,
+    class_names=labels.RISK_LEVELS,
     numbers=(
         "gestationalageweeks",
         "agedays",
@@ -79,7 +86,7 @@ HEALTH = Target(
 FUTURE_OVERDUE = Target(
     name="future_overdue",
     label=labels.future_overdue_risk,
-    classes=(0, 1),
+    class_names=("On track", "At risk"),
     numbers=("agedays", "age_months", "gestationalageweeks", "due_vaccines_count"),
     flags=("premature", "low_birth_weight"),
     categories=("gender", "age_group", "immunizationsdone", "feedingtype"),
@@ -88,7 +95,7 @@ FUTURE_OVERDUE = Target(
 VACCINATION = Target(
     name="vaccination",
     label=labels.vaccination_risk,
-    classes=labels.RISK_CLASSES,
+    class_names=("Good", "Medium", "High"),
     numbers=(*FUTURE_OVERDUE.numbers, "past_due_vaccines_count"),
     flags=(*FUTURE_OVERDUE.flags, "mr1_due", "mr2_due", "mr1_overdue", "mr2_overdue"),
     categories=FUTURE_OVERDUE.categories,

@@ -36,6 +36,38 @@ def f1_of(confusion: list[int]) -> float:
     return macro_f1(*np.divmod(cells, round(len(confusion) ** 0.5)))
 
 
+def check_tables(spark, run, board, sizes):
+    """The tables beside a scoreboard follow from its confusion counts and the class sizes."""
+
+    def table(name, columns):
+        return tuples(spark.read.parquet(f"{run}/{name}"), *columns.split())
+
+    names, quotas = ["Low", "Medium", "High"], held_out_quotas(sizes)
+    trained = {label: size - quotas[label] for label, size in sizes.items()}
+    assert table("class_counts", "rows label class_name n") == [
+        (rows, label, names[label], n)
+        for rows, counts in (("all", sizes), ("training", trained))
+        for label, n in counts.items()
+    ]
+    balance = table("class_balance", "label class_name n_before n_after")
+    assert balance == [(label, names[label], n, trained[0]) for label, n in trained.items()]
+
+    predictions = table("predictions", "model obs_id label prediction")
+    report = table("classification_report", "model line class_name precision recall f1 support")
+    bands = table("error_bands", "model band n")
+    for row in board:
+        own = {i: 3 * label + guess for model, i, label, guess in predictions if model == row.model}
+        assert list(np.bincount(list(own.values()), minlength=9)) == row.confusion
+        counts = np.reshape(row.confusion, (3, 3))
+        hits, true, said = counts.diagonal(), counts.sum(axis=1), counts.sum(axis=0)
+        lines = [line[2:] for line in report if line[0] == row.model and line[2]]
+        assert [line[0] for line in lines] == names
+        wanted = np.c_[hits / np.maximum(said, 1), hits / true, 2 * hits / (true + said), true]
+        np.testing.assert_allclose([line[1:] for line in lines], wanted)
+        classes_off = np.bincount([0, 1, 2, 1, 0, 1, 2, 1, 0], row.confusion)
+        assert [n for model, _, n in bands if model == row.model] == list(classes_off)
+
+
 def test_a_comparison_reports_on_one_split_and_saves_its_winner(
     spark, small_dir, inputs, sizes, tmp_path
 ):
@@ -50,6 +82,7 @@ def test_a_comparison_reports_on_one_split_and_saves_its_winner(
         assert row.macro_f1 == pytest.approx(f1_of(row.confusion))
     [best] = [row for row in board if row.is_best]
     assert best.macro_f1 == max(row.macro_f1 for row in board) > 0.6
+    check_tables(spark, current_run(spark, f"{tmp_path}/model"), board, sizes)
 
     spark.read.parquet(inputs[0]).drop("risklevel").write.parquet(f"{tmp_path}/unrated")
     scores = score_records(
