@@ -42,7 +42,7 @@ class Island:
         return self._best_fit(np.full(len(self.lengths), _UNPLACED), disorder)
 
     def evolve(self, population: list[Packing], size: int, births: int) -> list[Packing]:
-        """The ``size`` best packings, best first, after so many births or once none can be better."""
+        """The ``size`` best packings in order, after so many births or once no bin can be saved."""
         fewest_bins = -(-int(self.lengths.sum()) // self.capacity)
         by_cost = {packing.cost: packing for packing in population}
         for _ in range(births):

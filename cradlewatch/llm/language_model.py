@@ -156,11 +156,12 @@ def _sums_by_row(rows: DataFrame, table: DataFrame, common_words: int) -> DataFr
             places = pc.index_in(tokens, common["word"]).fill_null(-1).to_numpy()
             rare_bounds = bounds_of(sums_between(places < 0, bounds))
             found = {
+                **{name: batch[name] for name in ("doc_id", "held_out")},
                 "n_tokens": np.diff(bounds),
                 **{x: sums_between(np.append(common[x], 0)[places], bounds) for x in _VALUES},
                 "rare_words": pa.ListArray.from_arrays(rare_bounds, tokens.filter(places < 0)),
             }
-            yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"]} | found)
+            yield pa.record_batch(found)
 
     added = [StructField("n_tokens", LongType()), *table.select(*_VALUES).schema]
     added.append(StructField("rare_words", ArrayType(StringType())))

@@ -95,7 +95,8 @@ class Lattice:
         for level in reversed(levels) if backwards else levels:
             first, after = self._levels[level : level + 2]
             firsts = self._edge_bounds[first:after]
-            yield slice(first, after), slice(firsts[0], self._edge_bounds[after]), firsts - firsts[0]
+            edges = slice(firsts[0], self._edge_bounds[after])
+            yield slice(first, after), edges, firsts - firsts[0]
 
     def _insert(
         self, data: np.ndarray, bounds: np.ndarray, order: np.ndarray
@@ -129,7 +130,7 @@ class Lattice:
         """Walk from every node towards the root for as long as a piece could end at that node."""
         table = finder.table()
         targets = np.arange(1, self.n_nodes, dtype=np.int32)
-        remaining = np.repeat(np.arange(len(self._levels) - 1, dtype=np.int32), np.diff(self._levels))
+        remaining = np.arange(len(self._levels) - 1, dtype=np.int32).repeat(np.diff(self._levels))
         at, states = last_bytes[1:], np.zeros(len(targets), np.int32)
         found = [(targets[:0],) * 3]
         while len(targets):

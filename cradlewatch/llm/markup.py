@@ -38,7 +38,8 @@ _ENDED_BY_THEIR_LIKE = {"a", "dd", "dt", "li", "option", "p", "td", "th", "tr"}
 
 # Furniture is what surrounds an article. Its tags and roles, and words in its classes and ids:
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()

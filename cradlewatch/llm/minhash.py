@@ -90,7 +90,7 @@ def signer(similarity: Similarity) -> Callable[[np.ndarray], np.ndarray]:
         least = np.full(len(permutations), 2**32 - 1, np.uint32)
         column = codes.astype(np.uint32)[:, None] | 1
         for at in range(0, len(codes), _SHINGLES_AT_ONCE):
-            np.minimum(least, (column[at : at + _SHINGLES_AT_ONCE] * permutations).min(0), out=least)
+            least = np.minimum(least, (column[at : at + _SHINGLES_AT_ONCE] * permutations).min(0))
         return (least * _SCATTER >> 48).astype("<u2").view("<i8")
 
     return sign

@@ -50,7 +50,8 @@ def test_phrase_and_proximity_search_equal_a_scan(spark, tmp_path):
     phrases = [(i, chance.choices("abcde", k=1 + i % 5)) for i in range(25)]
     PositionalIndex.build(documents(spark, rows), path=str(tmp_path / "index"))
     index = PositionalIndex(spark.read.parquet(str(tmp_path / "index")))
-    found = index.search(table(spark, phrases, phrase_id=pa.int64(), terms=pa.list_(pa.string())), 2)
+    sought = table(spark, phrases, phrase_id=pa.int64(), terms=pa.list_(pa.string()))
+    found = index.search(sought, slop=2)
     assert bag(found.select("phrase_id", "doc_id", "start", "end", "gap").collect()) == bag(
         (phrase_id, doc_id, start, end, end - start - len(phrase))
         for phrase_id, phrase in phrases
@@ -110,5 +111,6 @@ def test_the_query_summarises_the_scan_of_the_corpus(spark, small_dir):
         ids = sorted(set().union(*found.values()))
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         wanted.append((doc.doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
-    assert bag(row[:6] for row in benchmark_contamination(spark, small_dir).collect()) == bag(wanted)
+    summary = benchmark_contamination(spark, small_dir).drop("n_near_items")
+    assert bag(summary.collect()) == bag(wanted)
     assert any(row[-1] for row in wanted)

@@ -35,7 +35,8 @@ LAYOUTS = {
     f"<article>{ASIDE * 30}</article></section>",
     "unnamed comments": f"<div>{BODY}</div><div><div><p>{ASIDE * 20}</div><div>{ASIDE}</div></div>",
     "meaningless classes": f'<div class="x1">{ASIDE * 8}</div><div class="x2"><h1>Title</h1>'
-    f'<p>{FIRST}<p>Yes.<p>{SECOND}</div><div class="x2">End.</div><div class="x3">{ASIDE * 8}</div>',
+    f'<p>{FIRST}<p>Yes.<p>{SECOND}</div><div class="x2">End.</div>'
+    f'<div class="x3">{ASIDE * 8}</div>',
     "a table at the end": f"<div>{BODY.replace('<p>End.', '<table><tr><td>End.</table>')}</div>"
     f"<div>{ASIDE}</div>",
     "hidden things": f'<title>x</title><script>"</p><p>"</script><!-- <p>x --><style>p{{}}</style>'
@@ -65,7 +66,10 @@ def test_references_white_space_and_inline_markup(page, text):
 
 
 # Deliberately broken markup, made up for the test.
-@given(st.lists(st.sampled_from([*"<>/=\"' x&#;", "<p>", "</div>", "<a href", "<!--", "<article>"])))
+SOUP = [*"<>/=\"' x&#;", "<p>", "</div>", "<a href", "<!--", "<article>"]
+
+
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cradlewatch.llm import minhash, near_duplicates
+from cradlewatch.llm import near_duplicates
 from cradlewatch.llm.components import connected_components
 from cradlewatch.llm.minhash import Similarity, Verifier, shingle_codes, signer
 from cradlewatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -60,7 +60,7 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_the_second_pass_finds_every_link_by_itself(spark, monkeypatch):
     home_blocks = near_duplicates._home_blocks
-    monkeypatch.setattr(near_duplicates, "_home_blocks", lambda *given: home_blocks(*given).limit(0))
+    monkeypatch.setattr(near_duplicates, "_home_blocks", lambda *x: home_blocks(*x).limit(0))
     rows = hard_corpus()
     groups = group_near_duplicates(documents(spark, rows), block_bytes=60_000)
     assert bag(groups.collect()) == bag(plain_groups(rows))
@@ -107,12 +107,13 @@ def test_the_pruning_bound_is_that_of_the_beta_posterior():
 def test_texts_with_equal_signatures_are_still_compared_exactly():
     texts = [b"a b c d e f", b"A b c d e f", b"a b c d e g"]
     signatures = np.zeros((3, Similarity().bands), np.int64)
-    merged = minhash.Verifier(Similarity()).merge(np.arange(3), np.zeros(3), signatures, texts)
+    merged = Verifier(Similarity()).merge(np.arange(3), np.zeros(3), signatures, texts)
     assert merged.tolist() == [0, 0, 2]
 
 
 def test_long_chains_become_components(spark):
     shuffled = random.Random(1).sample(range(100, 200), 100)
     links = [(n, n + 1) for n in range(60)] + list(zip(shuffled, shuffled[1:], strict=False))
-    found = connected_components(table(spark, [*links, (70, 70)], node=pa.int64(), other=pa.int64()))
-    assert sorted(found.collect()) == [(n, n // 100 * 100) for n in [*range(1, 61), *range(101, 200)]]
+    graph = table(spark, [*links, (70, 70)], node=pa.int64(), other=pa.int64())
+    wanted = [(n, 0) for n in range(1, 61)] + [(n, 100) for n in range(101, 200)]
+    assert sorted(connected_components(graph).collect()) == wanted

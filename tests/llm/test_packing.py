@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,7 @@ def test_sequences_hold_every_token_of_every_row_once(spark, tokenizer, plain_id
     for i, text in rows:
         ids = [*plain_ids(text), 0]
         ends = sorted(range(len(ids), 0, -capacity))
-        wanted += [(i, n, a, ids[a:b]) for n, (a, b) in enumerate(zip([0, *ends], ends, strict=False))]
+        wanted += [(i, n, a, ids[a:b]) for n, (a, b) in enumerate(pairwise([0, *ends]))]
     assert bag((row.doc_id, row.piece, row.start, ids_at(row)) for row in pieces) == bag(wanted)
 
 

@@ -51,7 +51,8 @@ def test_seeds_equal_the_plain_patterns(spark):
     parts = [*"a_@.. -+(é😀\n", "1", "25", "256", "007", "a@b.c", "10.0.0.1", "+1 555 010 0199"]
     parts += ["4111 1111 1111 1111", "99999999999"]
     rows = [(i, "".join(chance.choices(parts, k=25))) for i in range(400)] + ODD_ROWS
-    rows += [(1000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8")] * 2 + [(None, "😀 x@example.org"), (0, "1.1.1.1")]
+    rows += [(1000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8")] * 2
+    rows += [(None, "😀 x@example.org"), (0, "1.1.1.1")]
     docs = with_clashes(documents(spark, rows), "spans kind value words")
     found = [
         (row.doc_id, [span[:3] for span in row.spans if span.is_seed])
@@ -68,7 +69,8 @@ def test_patterns_discover_unseen_forms_which_induce_further_patterns(spark):
     texts += [f"Our hotline: {number}." for number in [*local_numbers, "555-0777"]]
     texts += [f"Write to user{i}@example.org." for i in range(6)]
     texts += ["Write to kim [at] example [dot] org.", "Order 123456789 has shipped."]
-    direct = {*((number, "phone") for number in local_numbers), ("kim [at] example [dot] org", "email")}
+    direct = {(number, "phone") for number in local_numbers}
+    direct.add(("kim [at] example [dot] org", "email"))
     assert discoveries(spark, texts, iterations=1) == direct
     assert discoveries(spark, texts) == direct | {("555-0777", "phone")}
 

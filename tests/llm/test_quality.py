@@ -31,7 +31,8 @@ def test_counts_equal_plain_python(spark):
     rows = [(i, "".join(chance.choices(parts, k=i))) for i in range(150)] + ODD_ROWS
     rows.append((999, f"{prose(chance, 30_000)}\n" * 2 + "x" * 200_000))
     assessed = assess_quality(with_clashes(documents(spark, rows), "n_words kept"))
-    found = assessed.select(*"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split())
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = assessed.select("doc_id", *counts)
     assert bag(found.collect()) == bag((i, *plain_counts(text)) for i, text in rows)
 
 

@@ -5,6 +5,7 @@ import random
 import struct
 
 import zstandard
+from pyspark.sql import functions as F
 
 from cradlewatch.llm.queries import archived_pages
 from cradlewatch.llm.warc import read_archives, write_archives
@@ -36,7 +37,9 @@ def test_payloads_survive_the_round_trip_through_many_archives(spark, tmp_path):
     records = read_archives(spark, str(tmp_path / "out"))
     found = records.selectExpr("page_id", "url", "CAST(payload AS STRING)", "error").collect()
     assert bag(found) == bag((*row, None) for row in rows)
-    assert len(list(tmp_path.glob("out/*.warc.zst"))) > 10
+    reach = records.groupBy("path").agg(F.max("offset") - F.min("offset")).collect()
+    assert 15_000 < max(before_last_record for _, before_last_record in reach) < 20_000
+    assert len(reach) == len(list(tmp_path.glob("out/*.warc.zst")))
 
 
 def test_a_plain_decoder_reads_an_archive_with_its_leading_dictionary(spark, tmp_path):
