@@ -50,7 +50,8 @@ def _cleaned(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     outcome = let(
         F.split("row.text", "\n"), lambda lines: _without_runs(lines, min_chars, min_lines)
     )
-    changed = sieve.passing(rows).join(affected, KEY, "left").select("row", F.inline(F.array(outcome)))
+    changed = sieve.passing(rows).join(affected, KEY, "left")
+    changed = changed.select("row", F.inline(F.array(outcome)))
     changed = changed.select(F.col("row").withField("text", F.col("text")), "removed_lines")
     return sieve.stopped(rows).select("row", F.array().alias("removed_lines")).union(changed)
 
@@ -58,13 +59,14 @@ def _cleaned(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 def _repeated_runs(docs: DataFrame) -> DataFrame:
     """``KEY``, ``position`` and ``length``, in lines with words, of the maximal later copies."""
     stretches = materialise(_stretches(docs), "stretches")
-    place = F.struct(*KEY, "position")
-    earliest = F.min(F.struct(place.alias("first"), "symbols")).alias("earliest")
-    distinct = stretches.groupBy("digest").agg(earliest).select("digest", "earliest.*")
+    place = F.struct(*KEY, "position").alias("first")
+    earliest = F.min(F.struct(place, "symbols")).alias("earliest")
+    distinct = stretches.groupBy("digest").agg(earliest).select("earliest.*")
     sequences = ranked(distinct, ["first"])[0].withColumnRenamed("rank", "sequence_id")
 
-    copies = stretches.select(*KEY, "position", F.size("symbols").alias("length"), "digest")
-    copies = copies.join(sequences.select("digest", "first"), "digest").where(place != F.col("first"))
+    # Firsts are taken out by place, since one digest may belong to a large share of all stretches.
+    copies = stretches.select(*KEY, "position", F.size("symbols").alias("length"))
+    copies = copies.join(sequences.select("first.*"), [*KEY, "position"], "left_anti")
 
     # A match is maximal unless it is the rest of the match one line earlier.
     along = Window.partitionBy("sequence_id").orderBy("offset")
@@ -90,9 +92,9 @@ def _stretches(docs: DataFrame) -> DataFrame:
     n_unique_before = F.col("position") - F.row_number().over(
         Window.partitionBy(*KEY).orderBy("position")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))
+    symbols = F.sort_array(F.collect_list(F.struct("position", "rank")))["rank"]
     stretches = known.withColumn("stretch", n_unique_before).groupBy(*KEY, "stretch")
-    stretches = stretches.agg(F.min("position").alias("position"), in_order["rank"].alias("symbols"))
+    stretches = stretches.agg(F.min("position").alias("position"), symbols.alias("symbols"))
     digest = F.unhex(F.md5(F.col("symbols").cast("string")))
     return stretches.withColumn("digest", digest).drop("stretch")
 

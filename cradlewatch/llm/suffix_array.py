@@ -10,11 +10,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cradlewatch.llm.batches import bounds_of
-from cradlewatch.llm.joins import Sieve
 from cradlewatch.workspace import materialise
 
 _SUFFIX = ["sequence_id", "offset"]
@@ -43,57 +42,79 @@ def ranked(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
 class SuffixArray:
     """``suffixes`` has each suffix's ``length`` and its ``rank`` among the ``size`` distinct ones.
 
-    ``levels[k]`` is the rank of its first 2**k symbols.
+    ``levels[k]`` is the rank of its first ``growth**k`` symbols.
     """
 
+    sequences: DataFrame
     suffixes: DataFrame
     size: int
+    growth: int
 
     @classmethod
-    def of(cls, sequences: DataFrame) -> "SuffixArray":
-        """Sort by prefix doubling (Manber and Myers, 1993), until a step tells no more apart."""
-        suffixes = sequences.select(
-            "sequence_id",
-            F.size("symbols").alias("size"),
-            F.posexplode(F.col("symbols").cast("array<bigint>")).alias("offset", "rank"),
-        ).select(*_SUFFIX, "rank", F.expr("size - offset AS length"), F.array("rank").alias("levels"))
+    def of(cls, sequences: DataFrame, doublings_per_sort: int = 2) -> "SuffixArray":
+        """Sort by prefix doubling (Manber and Myers, 1993), until no more can be told apart.
+
+        The ranks of two halves give the rank of a prefix twice as long. Sorting by four quarters
+        doubles twice for the same shuffles (Dementiev et al., 2008).
+        """
+        growth = 2**doublings_per_sort
+        longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
+        symbols = F.posexplode(F.col("symbols").cast("array<bigint>")).alias("offset", "rank")
+        suffixes = sequences.select("sequence_id", F.size("symbols").alias("size"), symbols).select(
+            *_SUFFIX, "rank", F.expr("size - offset AS length"), F.array("rank").alias("levels")
+        )
         along = Window.partitionBy("sequence_id").orderBy("offset")
-        span, size = 1, None
+        span, size, parts = 1, None, [f"part_{n}" for n in range(growth)]
         while True:
-            following = F.lead("rank", span, _NOTHING).over(along)
-            suffixes = materialise(suffixes.withColumn("following", following), "suffixes")
-            halves = ["leading", "following"]
-            paired = suffixes.withColumnRenamed("rank", "leading")
-            ranks, n_prefixes = ranked(paired.select(halves).distinct(), halves)
+            shifted = {part: F.lead("rank", n * span, _NOTHING) for n, part in enumerate(parts)}
+            suffixes = suffixes.withColumns({part: x.over(along) for part, x in shifted.items()})
+            suffixes = materialise(suffixes, "suffixes")
+            if size is not None and span >= longest:
+                break
+            ranks, n_prefixes = ranked(suffixes.select(parts).distinct(), parts)
             if n_prefixes == size:
-                return cls(suffixes.drop("following"), size)
-            suffixes = paired.join(ranks, halves).drop(*halves)
+                break
+            suffixes = suffixes.drop("rank").join(ranks, parts)
             suffixes = suffixes.withColumn("levels", F.array_append("levels", F.col("rank")))
-            span, size = 2 * span, n_prefixes
+            span, size = growth * span, n_prefixes
+        return cls(sequences.select("sequence_id", "symbols"), suffixes.drop(*parts), size, growth)
 
     def with_common_prefixes(self) -> DataFrame:
         """Per rank: its earliest suffix, and ``lcp``, the symbols shared with the rank before.
 
-        Two suffixes with k equal levels share 2**(k - 1) symbols, but not twice as many. So they
-        skip that far and compare again, at most once for each binary digit of the answer.
+        Where two neighbours are the tails of two other neighbours, they share one symbol fewer than
+        those. Only the remaining pairs are compared, which takes O(n log n) symbols in all
+        (Kärkkäinen et al., 2009); the first level at which they differ says how many to fetch.
         """
-        earliest = F.min(F.struct(*_SUFFIX, "length", "levels")).alias("own")
+        earliest = F.min(F.struct(*_SUFFIX, "levels")).alias("own")
         entries = self.suffixes.groupBy("rank").agg(earliest)
         before = entries.select((F.col("rank") + 1).alias("rank"), F.col("own").alias("other"))
-        pairs = entries.join(before, "rank", "left").withColumn("lcp", F.lit(0))
-        settled = []
-        while True:
-            same = F.zip_with("own.levels", "other.levels", lambda a, b: a == b)
-            n_equal = F.coalesce(F.array_size(F.array_remove(same, False)), F.lit(0))
-            skip = F.floor(F.pow(2.0, n_equal - 1)).cast("int")
-            pairs = pairs.withColumns({"lcp": F.col("lcp") + skip, "skip": skip})
-            goes_on = F.expr("skip > 1 AND lcp < least(own.length, other.length)")
-            pairs = materialise(pairs.withColumn("goes_on", goes_on), "neighbouring-suffixes")
-            settled.append(pairs.where("NOT goes_on").select("rank", "own.*", "lcp"))
-            pairs = pairs.where("goes_on")
-            if pairs.isEmpty():
-                return reduce(DataFrame.unionByName, settled).select("rank", *_SUFFIX, "lcp")
-            pairs = self._after_common_prefix(pairs)
+        pairs = entries.join(before, "rank", "left").select("rank", "own.*", "other")
+        same = F.zip_with("levels", "other.levels", lambda a, b: a == b)
+        n_equal = F.coalesce(F.array_size(F.array_remove(same, False)), F.lit(0))
+        pairs = pairs.withColumn("most", F.least(F.pow(self.growth, n_equal) - 1, F.lit(2**30)))
+
+        along = Window.partitionBy("sequence_id").orderBy("offset")
+        place = F.array("other.sequence_id", "other.offset", "offset")
+        next_place = F.array("other.sequence_id", F.col("other.offset") + 1, F.col("offset") + 1)
+        is_tail = F.lag(F.when(F.col("most") > 0, next_place)).over(along) == place
+        head = F.max(F.when(is_tail, None).otherwise(F.col("offset"))).over(along)
+        other = F.col("other").dropFields("levels").alias("other")
+        pairs = pairs.select("rank", *_SUFFIX, other, F.col("most").cast("int"), head.alias("head"))
+        pairs = materialise(pairs, "neighbouring-suffixes")
+
+        def opening(offset: str) -> Column:
+            return F.slice("symbols", F.col(offset) + 1, F.least("most", F.size("symbols")))
+
+        heads = pairs.where("head = offset AND most > 0").join(self.sequences, "sequence_id")
+        heads = heads.withColumn("opening", opening("offset")).drop("symbols")
+        others = self.sequences.withColumnRenamed("sequence_id", "other_id")
+        heads = heads.join(others, F.col("other.sequence_id") == F.col("other_id"))
+        agree = F.zip_with("opening", opening("other.offset"), lambda a, b: a.eqNullSafe(b))
+        shared = F.array_position(F.array_append(agree, False), False) - 1
+        ends = heads.select("sequence_id", "head", (F.col("head") + shared).alias("end"))
+        lcp = F.coalesce(F.col("end") - F.col("offset"), F.lit(0)).cast("int").alias("lcp")
+        return pairs.join(ends, ["sequence_id", "head"], "left").select("rank", *_SUFFIX, lcp)
 
     def earlier_matches(self, block_size: int = 1024) -> DataFrame:
         """Per suffix: ``matched``, the length of its longest prefix that also starts earlier.
@@ -118,18 +139,6 @@ class SuffixArray:
         matched = F.when(is_first, F.col("best")).otherwise(F.col("length")).alias("matched")
         return self.suffixes.join(firsts, "rank").select(*_SUFFIX, matched)
 
-    def _after_common_prefix(self, pairs: DataFrame) -> DataFrame:
-        """Give both sides of each pair the levels of the suffix that starts ``lcp`` further on."""
-        involved = F.explode(F.array("own.sequence_id", "other.sequence_id")).alias("sequence_id")
-        known = Sieve(pairs.select(involved), ["sequence_id"]).passing(self.suffixes)
-        for name in ("own", "other"):
-            side = F.col(name)
-            place = {"sequence_id": side["sequence_id"], "offset": side["offset"] + F.col("lcp")}
-            pairs = pairs.withColumns(place).join(known.select(*_SUFFIX, "levels"), _SUFFIX)
-            pairs = pairs.withColumn(name, side.withField("levels", F.col("levels")))
-            pairs = pairs.drop(*_SUFFIX, "levels")
-        return pairs
-
 
 def _settle(block: pa.Table) -> pa.Table:
     """Improve ``best`` within a block, and mark as ``open`` the rows that can see out of it.
