@@ -1,12 +1,13 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-Each step is a minimum per node and a join, so no neighbourhood is ever gathered in one place. The
+Each step is a minimum per node and a salted join, so no neighbourhood is gathered in one place. The
 number of steps grows with the logarithm of a component's size, even for a long chain.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cradlewatch.llm.joins import with_group_summary
 from cradlewatch.workspace import materialise
 
 
@@ -25,22 +26,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_stars(_large_stars(edges))
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _with_lowest_parent(edges: DataFrame) -> DataFrame:
+    return with_group_summary(edges, "node", F.min("parent").alias("lowest"), salt="parent")
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Hand each node's children on to its lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(above, "parent", "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    both_ways = _with_lowest_parent(edges.union(edges.select("parent", "node")))
+    to_children = both_ways.where("parent > node")
+    return to_children.selectExpr("parent AS node", "least(node, lowest) AS parent")
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other parents, to its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = edges.join(_lowest_parents(edges), "node")
-    return moved.select(child.alias("node"), F.col("lowest").alias("parent"))
+    return _with_lowest_parent(edges).select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

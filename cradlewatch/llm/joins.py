@@ -1,4 +1,4 @@
-"""Bringing findings back to their documents while shuffling as little text as possible."""
+"""Joins that shuffle as little text as possible, and that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ KEY = ["id_key", "text_key"]
 _LAST_ID = 2**63 - 1
 SIEVE_SETTING = "spark.cradlewatch.sieveWords"
 _SIEVE_WORDS = 2**20
+_LANES = 64
 
 
 def document_key() -> list[Column]:
@@ -46,8 +47,7 @@ class Sieve:
         words = int(wanted.sparkSession.conf.get(SIEVE_SETTING, str(_SIEVE_WORDS)))
         code = F.xxhash64(*keys)
         word, bit = F.pmod(F.shiftright(code, 6), F.lit(words)), code.bitwiseAND(63).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+        bitmap = wanted.groupBy(word.alias("sieve_word")).agg(_bits_seen(bit).alias("sieve_bits"))
         self._bitmap = F.broadcast(bitmap)
         self._present = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
 
@@ -65,3 +65,23 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     rows, sieve = keyed_rows(docs), Sieve(unwanted, ["id_key"])
     cleared = sieve.passing(rows).join(unwanted, KEY, "left_anti")
     return sieve.stopped(rows).unionByName(cleared).select("row.*")
+
+
+def with_group_summary(
+    rows: DataFrame, key: str, *aggregates: Column, salt: str, having: str = "true"
+) -> DataFrame:
+    """Each row with ``aggregates`` over all rows of its ``key``, for the groups ``having`` a trait.
+
+    A window, or a plain join with the aggregate, would put a whole group into one task. Here the
+    ``salt`` column deals a group's rows into lanes, and its summary is copied to those in use.
+    """
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(salt), F.lit(_LANES)).cast("int"))
+    groups = laned.groupBy(key).agg(*aggregates, _bits_seen(F.col("lane")).alias("lanes"))
+    every_lane = F.sequence(F.lit(0), F.lit(_LANES - 1))
+    copies = groups.where(having).withColumn("lane", F.explode(every_lane))
+    in_use = copies.where(F.bit_get("lanes", "lane") == 1).drop("lanes")
+    return laned.join(in_use, [key, "lane"]).drop("lane")
+
+
+def _bits_seen(bit: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from cradlewatch.llm.batches import MEGABYTE, portions
 from cradlewatch.llm.columns import or_empty
 from cradlewatch.llm.components import connected_components
-from cradlewatch.llm.joins import KEY, Sieve, document_id, document_key, keyed_rows
+from cradlewatch.llm.joins import (
+    KEY,
+    Sieve,
+    document_id,
+    document_key,
+    keyed_rows,
+    with_group_summary,
+)
 from cradlewatch.llm.minhash import Similarity, Verifier, shingle_codes, signer
 from cradlewatch.workspace import materialise
 
@@ -76,8 +83,8 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, block_bytes: i
     nodes = materialise(numbered, "shingle-sets")
 
     grouped = _labelled(nodes, _components(nodes, texts, similarity, block_bytes))
-    firsts = grouped.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
-    by_digest = grouped.join(firsts, "component").select("digest", "first")
+    first = F.min(F.struct(*KEY)).alias("first")
+    by_digest = with_group_summary(grouped, "component", first, salt="node")["digest", "first"]
     return sketches.join(by_digest, "digest", "left").select(
         *KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first")
     )
@@ -107,16 +114,16 @@ def _components(
     """The ``component`` of each ``node`` that is linked to a smaller one."""
     bands = nodes.select("node", F.posexplode("signature").alias("band", "value"))
     bands = bands.select("node", F.xxhash64("band", "value").alias("bucket"))
-    sizes = bands.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = materialise(bands.join(sizes.where("n > 1").drop("n"), "bucket"), "shared-buckets")
+    shared = _in_mixed_buckets(bands, "node")
 
-    homes = _candidates(shared, similarity, F.mode("leader", deterministic=True).alias("home"))
+    homes = _candidates(shared, similarity, F.mode("lowest", deterministic=True).alias("home"))
     homes = materialise(homes.join(nodes, "node"), "candidate-sets")
     their_texts = Sieve(homes, ["id_key"]).passing(texts).dropDuplicates(KEY)
     weight = F.length("text").cast("bigint") + _MEMBER_BYTES
     members = materialise(homes.join(their_texts, KEY).withColumn("weight", weight), "candidates")
 
-    at_home = _home_blocks(members.withColumn("component", F.col("node")), block_bytes)
+    # Only the second pass copies its blocks. The first does less work the smaller they are.
+    at_home = _home_blocks(members.withColumn("component", F.col("node")), block_bytes / 8)
     early = connected_components(_links(at_home, similarity))
     remaining = _remaining_blocks(_labelled(members, early), shared, similarity, block_bytes)
     late = connected_components(_links(remaining, similarity))
@@ -129,62 +136,78 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _in_mixed_buckets(memberships: DataFrame, label: str) -> DataFrame:
+    """``node`` and ``bucket`` for the buckets that hold several labels, with the ``lowest``."""
+    ends = F.min(label).alias("lowest"), F.max(label).alias("highest")
+    mixed = with_group_summary(memberships, "bucket", *ends, salt="node", having="lowest < highest")
+    return materialise(mixed.select("node", "bucket", "lowest"), "mixed-buckets")
+
+
 def _candidates(memberships: DataFrame, similarity: Similarity, summary: Column) -> DataFrame:
     """The nodes that are in enough of these buckets to have a link there, each with a summary."""
     nodes = memberships.groupBy("node").agg(F.count("*").alias("n_buckets"), summary)
     return nodes.where(F.col("n_buckets") >= similarity.shared_bands()).drop("n_buckets")
 
 
-def _block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
-    blocks = F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")
-    return members.groupBy("family").agg(blocks)
+def _block_count(block_bytes: float) -> Column:
+    return F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node"), "n_blocks")
 
 
 def _every_block(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
 
-def _home_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+def _home_blocks(members: DataFrame, block_bytes: float) -> DataFrame:
     """Cut the nodes of each home into blocks, and put the home node itself into all of them."""
-    housed = members.withColumn("family", F.col("home"))
-    families = _block_counts(housed, block_bytes)
-    own = housed.join(families, "family").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    hosts = members.withColumn("family", F.col("node")).join(families, "family")
-    blocks = own.unionByName(hosts.withColumn("block", _every_block("n_blocks")))
-    return blocks.withColumns({"cell": F.array("family", "block"), "side": F.lit(0)})
+    guests = with_group_summary(members, "home", _block_count(block_bytes), salt="node")
+    homes = members.groupBy("home").agg(_block_count(block_bytes))
+    hosts = members.withColumn("home", F.col("node")).join(homes, "home")
+    blocks = guests.withColumn("block", _own_block()).unionByName(
+        hosts.withColumn("block", _every_block("n_blocks"))
+    )
+    return blocks.withColumns({"cell": F.array("home", "block"), "side": F.lit(0)})
 
 
 def _remaining_blocks(
     members: DataFrame, shared: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
     """Pairs of blocks that cover every candidate pair of nodes in different components."""
-    labelled = shared.join(members.select("node", "component"), "node")
-    spans = labelled.groupBy("bucket").agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
-    )
-    mixed = materialise(labelled.join(spans.where("lowest < highest"), "bucket"), "mixed-buckets")
-    unsettled = _candidates(mixed, similarity, F.min("lowest").alias("lowest")).join(members, "node")
-    unsettled = _within_reach(materialise(unsettled, "unsettled-sets"), similarity)
+    labelled = shared.drop("lowest").join(members.select("node", "component"), "node")
+    mixed = _in_mixed_buckets(labelled, "component")
+    unsettled = _candidates(mixed, similarity, F.min("lowest").alias("lowest"))
+    unsettled = _within_reach(materialise(unsettled.join(members, "node"), "unsettled"), similarity)
 
-    # A large component is a family that need not meet itself. The others pool under negative names.
+    # A large component is a family that need not meet itself. The rest pool under negative names.
     is_large = (8 * F.sum("weight") >= block_bytes).alias("is_large")
-    sized = unsettled.join(unsettled.groupBy("component").agg(is_large), "component")
+    sized = with_group_summary(unsettled, "component", is_large, salt="node")
     family = F.when(F.col("is_large"), F.col("component")).otherwise(-1 - F.col("lowest"))
     pooled = materialise(sized.withColumn("family", family), "families")
 
-    present = mixed.join(pooled.select("node", "family"), "node").select("bucket", "family").distinct()
-    meetings = present.join(present.toDF("bucket", "other"), "bucket").groupBy("family", "other").count()
-    meetings = meetings.where(F.col("count") >= similarity.shared_bands())
-    families = _block_counts(pooled, block_bytes)
-    meetings = (
-        meetings.where("family != other OR family < 0")
+    meetings = _meetings(pooled, mixed, similarity, block_bytes)
+    visits = pooled.join(meetings, "family").withColumn("block", _every_block("n_other_blocks"))
+    own, other = F.array("family", _own_block()), F.array("other", "block")
+    cell = F.concat(F.least(own, other), F.greatest(own, other))
+    side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
+    return visits.withColumns({"cell": cell, "side": side})
+
+
+def _meetings(
+    pooled: DataFrame, memberships: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Each ``family`` with every ``other`` that shares enough buckets, and their block counts."""
+    present = memberships.join(pooled["node", "family"], "node")["bucket", "family"].distinct()
+    together = present.join(present.toDF("bucket", "other"), "bucket")
+    counts = together.where("family != other OR family < 0").groupBy("family", "other").count()
+    families = pooled.groupBy("family").agg(_block_count(block_bytes))
+    return (
+        counts.where(F.col("count") >= similarity.shared_bands())
         .join(families, "family")
         .join(families.toDF("other", "n_other_blocks"), "other")
     )
-    visits = pooled.join(meetings, "family").withColumn("block", _every_block("n_other_blocks"))
-    own, other = F.array("family", F.pmod(F.xxhash64("node"), "n_blocks")), F.array("other", "block")
-    side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
-    return visits.withColumns({"cell": F.concat(F.least(own, other), F.greatest(own, other)), "side": side})
 
 
 def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
