@@ -20,12 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cradlewatch.llm import warc_format
 from cradlewatch.llm.batches import MEGABYTE, portions
 from cradlewatch.llm.columns import or_empty
-from cradlewatch.llm.joins import Sieve
+from cradlewatch.llm.joins import Sieve, with_group_summary
 from cradlewatch.sources.filesystem import Folder
 from cradlewatch.workspace import materialise
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _DICTIONARY_BYTES = 32 * 1024
 _RECORDS = pa.schema(
@@ -108,7 +110,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """``payload``, ``page`` and the ``original`` that it revisits. Unique payloads stay in place."""
+    """``payload``, ``page`` and the ``original`` that it revisits. Unique payloads do not move."""
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
@@ -121,11 +123,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # The serial number tells repeated rows apart; writing it down fixes it.
     page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url", "serial")
     numbered = sieve.passing(rows).withColumn("serial", F.monotonically_increasing_id())
-    numbered = numbered.select("payload", page.alias("page"), F.sha2("payload", 256).alias("digest"))
-    suspects = materialise(numbered, "repeated-pages")
-    firsts = suspects.groupBy("digest").agg(F.min("page").alias("first"))
+    digest = F.sha2("payload", 256).alias("digest")
+    suspects = materialise(numbered.select("payload", page.alias("page"), digest), "repeated-pages")
+    first = F.min("page").alias("first")
+    paired = with_group_summary(suspects, "digest", first, salt="page.serial")
     original = F.when(large & (F.col("page.serial") != F.col("first.serial")), F.col("first"))
-    settled = suspects.join(firsts, "digest").select("payload", "page", original.alias("original"))
+    settled = paired.select("payload", "page", original.alias("original"))
     unique = sieve.stopped(rows).withColumn("serial", F.monotonically_increasing_id())
     return settled.unionByName(
         unique.select("payload", page.alias("page")), allowMissingColumns=True
