@@ -88,7 +88,9 @@ class PositionalIndex:
             F.size("terms").alias("n_terms"),
             F.posexplode("terms").alias("offset", "term"),
         )
-        counted = words.join(self.postings.groupBy("term").count(), "term", "left")
+        # Once written down, the lengths meet the words in a join that Spark is free to split.
+        lengths = materialise(self.postings.groupBy("term").count(), "list-lengths")
+        counted = words.join(lengths, "term", "left")
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return counted.withColumn("rarity", F.row_number().over(order)).drop("count")
 
