@@ -27,6 +27,10 @@ _START_UP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, every Python task waits for a delayed acknowledgement, and fits run hundreds of them.
+# A cluster's temporary folder may have too long a path for the sockets that avoid this.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session's owner has chosen."""
@@ -40,7 +44,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A tuned session. Without ``master``, the one given to ``spark-submit`` is used."""
-    chosen = {**_START_UP_SETTINGS, **(settings or {})}
+    local = _LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    chosen = {**_START_UP_SETTINGS, **local, **(settings or {})}
     builder = SparkSession.builder.appName("cradlewatch").config(map=chosen)
     if master:
         builder = builder.master(master)

@@ -47,7 +47,8 @@ def test_deliveries_in_any_order_equal_one_full_load(
         assert_same_rows(job(*arguments).select(expected.column_names).toArrow(), expected)
 
     newest = max(row["received_at"] for row in rows)
-    deliver(tmp_path, "observations", [record(-1, babyid=-1, date="1999-01-01", received_at=newest)])
+    just_as_new = record(-1, babyid=-1, date="1999-01-01", received_at=newest)
+    deliver(tmp_path, "observations", [just_as_new])
     assert job(*arguments).count() == len(expected) + 1
 
 

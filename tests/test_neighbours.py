@@ -107,5 +107,6 @@ def test_a_leaf_is_divided_into_pockets_once_for_all_the_tasks_that_search_it(sp
 
     monkeypatch.setattr(neighbours, "into_pockets", counted)
     points = np.random.default_rng(0).normal(size=(3_000, 4))
-    search = nearest_neighbours(vectors(spark, points), vectors(spark, points[:300]), 1, tiling=DEEP)
+    asking, known = vectors(spark, points), vectors(spark, points[:300])
+    search = nearest_neighbours(asking, known, 1, tiling=DEEP)
     assert (search.count(), divided.value) == (3_000, 300)

@@ -89,7 +89,8 @@ def test_ingestion_loads_good_records_and_quarantines_the_rest(spark, tmp_path):
     body = csv_body({"babyid": 5}, {"weightkg": "NA"}, {"risklevel": "Low,surplus"})
     deliver(tmp_path, "upload_files", [upload(1, body), upload(2, "babyid\n7"), upload(3, None)])
     run_stream(spark, STREAMS["ingest-uploads"], str(tmp_path), f"{tmp_path}/stream")
-    loaded, refused = (read_ingested(spark, f"{tmp_path}/stream", n) for n in ("records", "quarantine"))
+    loaded = read_ingested(spark, f"{tmp_path}/stream", "records")
+    refused = read_ingested(spark, f"{tmp_path}/stream", "quarantine")
     assert tuples(loaded, "file_id", "record_no", "babyid") == [(1, 1, 5)]
     assert tuples(refused, "file_id", "record_no", "reason") == [
         (1, 2, "lacks critical fields: weightkg"),

@@ -78,7 +78,7 @@ def test_full_trees_do_not_depend_on_how_the_work_is_cut(spark, monkeypatch, lea
 def test_no_branch_gets_more_than_a_third_of_a_bounded_draw(spark):
     rows = vectors(spark, *rings(6_000))
     parts = RandomForest(trees=4, balanced=False, drawn_rows=1_500).fit(rows).table.collect()
-    sizes = {cell: np.frombuffer(nodes, node_layout(3))[0]["weights"].sum() for cell, nodes in parts}
+    sizes = {cell: np.frombuffer(x, node_layout(3))[0]["weights"].sum() for cell, x in parts}
     assert [sizes.pop(str(tree)) for tree in range(4)] == pytest.approx([1_500] * 4, rel=0.1)
     assert 0 < max(sizes.values()) <= 500
 
