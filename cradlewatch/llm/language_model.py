@@ -13,6 +13,7 @@ expectation maximisation). The pieces themselves never change.
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,8 @@ def score_documents(
     - ``vocabulary_score``: its marginal under the vocabulary's own probabilities.
     - ``base_score``: under an add-one model of whole tokens, as a yardstick.
 
-    The scores of the ``common_words`` most frequent words are broadcast. Only the rest are joined
-    by a shuffle, in which no word can then be hot.
+    The scores of the most frequent words, at most ``common_words``, are broadcast. Only the rest
+    are joined by a shuffle, in which no word can then be hot.
 
     A null or empty text is just an end. Repeated rows count as often as they stand. They, rows that
     share an id and rows without one each get the scores of their own text. Without training rows,
@@ -143,11 +144,19 @@ def _word_scores(
     return _spelt(counts).mapInArrow(score, columns)
 
 
+def _commonest(table: DataFrame, limit: int) -> pa.Table:
+    """Up to ``limit`` of the most frequent words. A histogram finds the cut without a sort."""
+    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    graded = short.withColumn("grade", F.floor(4 * F.log2("n_all")))
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    grades = [grade for (grade, _), total in zip(sizes, totals, strict=True) if total <= limit]
+    return graded.where(F.col("grade").isin(grades)).select("word", *_VALUES).toArrow()
+
+
 def _sums_by_row(rows: DataFrame, table: DataFrame, common_words: int) -> DataFrame:
     """Count each row's tokens, and add up the table's values for them."""
-    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    top = short.orderBy(F.desc("n_all"), "word").limit(common_words).select("word", *_VALUES)
-    shared = rows.sparkSession.sparkContext.broadcast(top.toArrow())
+    shared = rows.sparkSession.sparkContext.broadcast(_commonest(table, common_words))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
