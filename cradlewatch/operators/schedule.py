@@ -48,11 +48,6 @@ class Schedule:
         """The array of the entries still ahead at this age, soonest first."""
         return F.slice(self._array(), self.due_count(agedays) + 1, len(self.entries))
 
-    def milestone_day(self, vaccine: str, dose: int, default: float) -> float:
-        """The first day on which a dose is scheduled, for milestones that follow the schedule."""
-        days = (e.in_days for e in self.entries if (e.vaccine, e.dose) == (vaccine, dose))
-        return next(days, default)
-
     def table(self, spark: SparkSession) -> DataFrame:
         """The entries as rows, with ``entry_no`` counting from 1 in order of age."""
         numbered = spark.range(1).select(F.posexplode(self._array()))

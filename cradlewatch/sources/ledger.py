@@ -11,6 +11,7 @@ from cradlewatch.sources.stored_table import StoredTable
 from cradlewatch.workspace import materialise
 
 _MARK = ["ledger_id", "ledger_micros"]
+_NO_ROWS = "no rows yet"
 
 
 class Ledger:
@@ -23,7 +24,7 @@ class Ledger:
     def __init__(self, table: StoredTable, id_column: str):
         self._table = table
         self._id_column = id_column
-        self._entries = table.companion(f"ledger/{id_column}", "input")
+        self._entries = table.companion(f"{id_column}_ledger", "input")
 
     def new_batches(self, rows: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
         """Names and rows for ``count`` equal spans of ``received_at`` of the rows not yet taken in.
@@ -37,9 +38,11 @@ class Ledger:
         if has_past:
             taken = self._entries.read().where(F.col("batch").isin(finished))
             new = materialise(new.join(taken, _MARK, "left_anti"), "new-rows")
+        elif set(finished) - {_NO_ROWS} and not self._table.has_companions():
+            raise FileNotFoundError("The table has no ledger to tell what it holds; load a new one")
         size, first, last = new.agg(F.count("*"), F.min(_MARK[1]), F.max(_MARK[1])).first()
         if not size and not finished:
-            yield "no rows yet", rows.limit(0)
+            yield _NO_ROWS, rows.limit(0)
         if not size:
             return
 

@@ -101,3 +101,11 @@ def test_a_file_is_merged_once_even_after_a_stop(spark, tmp_path, monkeypatch):
             (2, "kept", 2, 6),
             (3, "inserted", 1, 6),
         ]
+
+
+def test_a_table_without_a_ledger_is_refused_rather_than_doubled(spark, schedule_path, tmp_path):
+    rows = spark.range(1).selectExpr("id AS obs_id", "'2024-03' AS visit_month")
+    StoredTable(spark, f"{tmp_path}/months", "visit_month").append(rows, "by hand")
+    observations = deliver(tmp_path, "observations", [record(0)])
+    with pytest.raises(FileNotFoundError, match="no ledger"):
+        incremental.load_visit_months(spark, observations, schedule_path, f"{tmp_path}/months")
