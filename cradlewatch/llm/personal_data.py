@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cradlewatch.llm.columns import STOP_WORDS
 from cradlewatch.llm.identifiers import KINDS, context_words, find_mentions
-from cradlewatch.llm.joins import KEY, Sieve, document_key
+from cradlewatch.llm.joins import KEY, Sieve, document_key, with_group_summary
 from cradlewatch.workspace import materialise
 
 _PATTERN = ["context", "shape"]
@@ -80,67 +80,81 @@ def _without_shadows(mentions: DataFrame) -> DataFrame:
 
 
 def _contexts(word: Column, previous: Column, following: Column) -> tuple[Column, Column, Column]:
-    """The contexts in which ``word`` adjoins a slot: two with the slot after it, one before."""
-    space, slot = F.lit(" "), F.lit("_")
+    """Hashes of the contexts in which ``word`` adjoins a slot: two before it, and one after."""
     return (
-        F.concat(word, space, slot),
-        F.concat(previous, space, word, space, slot),
-        F.concat(slot, space, word, space, following),
+        F.xxhash64(F.lit(1), word),
+        F.xxhash64(F.lit(2), previous, word),
+        F.xxhash64(F.lit(3), word, following),
     )
 
 
-def _edges(mentions: DataFrame) -> DataFrame:
-    """The pattern-instance graph, with the mentions of each edge. Stop words alone are no cue."""
+def _graph(mentions: DataFrame) -> DataFrame:
+    """An edge from each pattern to each ``instance`` that it extracts. Stop words are no cue.
+
+    Every edge also has its pattern's ``n_instances`` and ``n_mentions``.
+    """
     left, far_left, right, far_right = (F.get(s, i) for s in ("before", "after") for i in (0, 1))
-    short_lead, long_lead, _ = _contexts(left, far_left, F.lit(None))
-    _, _, trail = _contexts(right, F.lit(None), far_right)
+    short_lead, long_lead, _ = _contexts(left, far_left, right)
+    _, _, trail = _contexts(right, left, far_right)
     choices = ((short_lead, left, left), (long_lead, left, far_left), (trail, right, far_right))
-    cues = (
-        F.when(
-            context.isNotNull() & ~(word.isin(*STOP_WORDS) & other.isin(*STOP_WORDS)),
-            F.struct(context.alias("context"), word.alias("word")),
-        )
+    contexts = (
+        F.when(other.isNotNull() & ~(word.isin(*STOP_WORDS) & other.isin(*STOP_WORDS)), context)
         for context, word, other in choices
     )
-    cued = mentions.select("instance", "shape", F.inline(F.array_compact(F.array(*cues))))
-    return cued.groupBy(*_PATTERN, "word", "instance").agg(F.count("*").alias("n_mentions"))
+    cued = mentions.withColumn("context", F.explode(F.array_compact(F.array(*contexts))))
+    edges = cued.groupBy(F.struct(*_PATTERN).alias("pattern"), "instance").count()
+    sizes = F.count("*").alias("n_instances"), F.sum("count").alias("n_mentions")
+    sized = with_group_summary(edges, "pattern", *sizes, salt="instance")
+    return sized.select("pattern.*", "instance", "n_instances", "n_mentions")
 
 
-def _cue_patterns(docs: DataFrame, edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The patterns that could be accepted, with ``n_instances``: those they extract."""
-    sized = edges.groupBy(*_PATTERN, "word").agg(
-        F.count("*").alias("n_instances"), F.sum("n_mentions").alias("n_mentions")
-    )
-    # With no more instances than it needs for support, a pattern has nothing to discover.
-    patterns = materialise(sized.where(F.col("n_instances") > bootstrap.min_support), "patterns")
+def _discover(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """``instance``, ``kind`` and ``confidence`` of every trusted instance, seeds included.
 
+    Telling whether a pattern is a cue takes a pass over the corpus. So a first run without that
+    test finds the few patterns that would discover anything, and only those are looked for.
+    """
+    seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.max("kind").alias("kind"))
+    seeds = materialise(seeds.withColumn("confidence", F.lit(1.0)), "seed-instances")
+    graph = _graph(mentions).where(F.col("n_instances") > bootstrap.min_support)
+    graph = materialise(graph, "pattern-instances")
+    accepted, _ = _spread_trust(graph, seeds, bootstrap)
+    discovering = graph.join(accepted, _PATTERN, "left_semi").join(seeds, "instance", "left_anti")
+    promising = materialise(discovering.select(*_PATTERN, "n_mentions").distinct(), "patterns")
+    if promising.isEmpty():
+        return seeds
+    cues = _cues(docs, promising, bootstrap)
+    graph = materialise(graph.join(cues, _PATTERN, "left_semi"), "cue-instances")
+    return _spread_trust(graph, seeds, bootstrap)[1]
+
+
+def _cues(docs: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns whose words, in all documents, stand by an identifier often enough."""
     worded = docs.select(context_words("text").alias("words"))
     # Shifted copies of the list give each word its neighbours, without the list being carried on.
     before = F.concat(F.array(F.lit(None)), "words").alias("previous")
     after = F.slice("words", 2, F.size("words")).alias("following")
     words = worded.select(F.inline_outer(F.arrays_zip(F.col("words").alias("word"), before, after)))
     contexts = F.array(*_contexts(F.col("word"), F.col("previous"), F.col("following")))
-    uses = Sieve(patterns, ["word"]).passing(words).select(F.explode(contexts).alias("context"))
+    uses = words.select(F.explode(contexts).alias("context"))
     counted = Sieve(patterns, ["context"]).passing(uses).groupBy("context").count()
     is_cue = F.col("n_mentions") >= bootstrap.min_cue_share * F.coalesce("count", F.lit(0))
-    return patterns.join(counted, "context", "left").where(is_cue).select(*_PATTERN, "n_instances")
+    return patterns.join(counted, "context", "left").where(is_cue)
 
 
-def _discover(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """``instance``, ``kind`` and ``confidence`` of every trusted instance, seeds included."""
-    edges = materialise(_edges(mentions), "pattern-instances")
-    seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.max("kind").alias("kind"))
-    trusted = seeds = materialise(seeds.withColumn("confidence", F.lit(1.0)), "seed-instances")
-    graph = materialise(edges.join(_cue_patterns(docs, edges, bootstrap), _PATTERN), "cue-graph")
-    known = trusted.count()
+def _spread_trust(
+    graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted patterns and the trusted instances, once an iteration adds no instance."""
+    accepted, trusted, known = graph.limit(0), seeds, seeds.count()
     for _ in range(bootstrap.iterations):
-        extracted = _score_instances(graph, _score_patterns(graph, trusted, bootstrap), bootstrap)
-        unseen = extracted.join(seeds, "instance", "left_anti")
+        accepted = _score_patterns(graph, trusted, bootstrap)
+        unseen = _score_instances(graph, accepted, bootstrap).join(seeds, "instance", "left_anti")
         trusted = materialise(seeds.unionByName(unseen), "trusted-instances")
         known, before = trusted.count(), known
         if known == before:
             break
-    return trusted
+    return accepted, trusted
 
 
 def _score_patterns(graph: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
