@@ -112,7 +112,7 @@ def _discover(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> Dat
     """``instance``, ``kind`` and ``confidence`` of every trusted instance, seeds included.
 
     Telling whether a pattern is a cue takes a pass over the corpus. So a first run without that
-    test finds the few patterns that would discover anything, and only those are looked for.
+    test finds the few patterns that would discover anything, and only those are tested.
     """
     seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.max("kind").alias("kind"))
     seeds = materialise(seeds.withColumn("confidence", F.lit(1.0)), "seed-instances")
@@ -136,8 +136,13 @@ def _cues(docs: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFra
     after = F.slice("words", 2, F.size("words")).alias("following")
     words = worded.select(F.inline_outer(F.arrays_zip(F.col("words").alias("word"), before, after)))
     contexts = F.array(*_contexts(F.col("word"), F.col("previous"), F.col("following")))
-    uses = words.select(F.explode(contexts).alias("context"))
-    counted = Sieve(patterns, ["context"]).passing(uses).groupBy("context").count()
+    uses = words.select(F.posexplode(contexts).alias("form", "context"))
+    # Single words are all counted, so their cost does not depend on how many patterns there are.
+    # Pairs of words are too many for that. The former pass the sieve together, as the pair 0.
+    pair = F.when(F.col("form") > 0, F.col("context")).otherwise(0)
+    wanted = patterns.select(F.explode(F.array("context", F.lit(0))).alias("pair"))
+    passing = Sieve(wanted, ["pair"]).passing(uses.withColumn("pair", pair))
+    counted = passing.groupBy("context").count()
     is_cue = F.col("n_mentions") >= bootstrap.min_cue_share * F.coalesce("count", F.lit(0))
     return patterns.join(counted, "context", "left").where(is_cue)
 
