@@ -6,6 +6,8 @@ each with an ``id``, as one binary value.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ BLOCKS = pa.schema(
     {"cell": pa.string(), "first_id": pa.int64(), "size": pa.int64(), "records": pa.binary()}
 )
 _SMALLEST_LANE_BYTES = 256 << 10
+_BATCH_BYTES = 1 << 20
 
 Placed = Iterable[tuple[str, np.ndarray]]
 
@@ -34,10 +37,16 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def pack(placed: Placed, size: int = BLOCK_RECORDS) -> Iterator[pa.RecordBatch]:
+    """The records as blocks. Small cells share a batch, since Spark pays for every batch."""
+    rows, held = [], 0
     for cell, records in placed:
         parts = (records[at : at + size] for at in range(0, len(records), size))
-        if rows := [(cell, part["id"][0], len(part), part.tobytes()) for part in parts]:
+        rows += [(cell, int(part["id"][0]), len(part), part.tobytes()) for part in parts]
+        if (held := held + records.nbytes) >= _BATCH_BYTES:
             yield pa.record_batch(list(zip(*rows)), schema=BLOCKS)
+            rows, held = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=BLOCKS)
 
 
 def unpack(blocks: pa.Table | pa.RecordBatch, layout: Callable[[int], list]) -> Placed:
@@ -50,6 +59,13 @@ def unpack(blocks: pa.Table | pa.RecordBatch, layout: Callable[[int], list]) ->
         yield cell, np.frombuffer(bytearray().join(buffers), layout(record_bytes))
 
 
+def unpack_sorted(batches: Iterable[pa.RecordBatch], layout: Callable[[int], list]) -> Placed:
+    """The records of blocks that arrive sorted by cell. Only one cell is gathered at a time."""
+    parts = (part for batch in batches for part in unpack(batch, layout))
+    for cell, own in groupby(parts, itemgetter(0)):
+        yield cell, np.concatenate([records for _, records in own])
+
+
 def map_to_blocks(
     rows: DataFrame, place: Callable[[pa.RecordBatch], Placed], size: int = BLOCK_RECORDS
 ) -> DataFrame:

@@ -75,6 +75,13 @@ def test_full_trees_do_not_depend_on_how_the_work_is_cut(spark, monkeypatch, lea
     assert predictions(fine, unseen) == predictions(coarse, unseen)
 
 
+def test_branches_grown_together_equal_those_grown_alone(spark, monkeypatch):
+    with TrainingSet(vectors(spark, *rings(2_000))) as training:
+        together = dict(RandomForest(trees=8).train(training).table.collect())
+        monkeypatch.setattr(forest, "_BUNDLE_ROWS", 1)
+        assert dict(RandomForest(trees=8).train(training).table.collect()) == together
+
+
 def test_no_branch_gets_more_than_a_third_of_a_bounded_draw(spark):
     rows = vectors(spark, *rings(6_000))
     parts = RandomForest(trees=4, balanced=False, drawn_rows=1_500).fit(rows).table.collect()
