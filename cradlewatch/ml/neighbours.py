@@ -9,6 +9,7 @@ MapReduce", VLDB 2012). Each query then goes down this tree twice:
 
 A window merges what the leaves found. Only the centres of the first level are collected and
 broadcast; deeper levels are joined. A cell that many queries reach is shared among many tasks.
+A cell that centres fail to divide is dealt into parts by lot, and a query searches them all.
 """
 
 from dataclasses import dataclass
@@ -149,10 +150,15 @@ class _CellTree:
         self._tiling = tiling
         self._root_centres = None
         self._deeper_levels: list[tuple[CellSizes, DataFrame]] = []
-        for _ in range(_MAX_LEVELS):
+        self._undivided: CellSizes | None = None
+        for level in range(_MAX_LEVELS + 1):
             large = CellSizes(blocks, above=tiling.task_bytes)
             if not large.total:
                 break
+            if level == _MAX_LEVELS:
+                self._undivided = large
+                blocks = self._step_by_lot(blocks, None)
+                break
             splits = self._fit_splits(large.attach(blocks))
             if self.is_split:
                 self._deeper_levels.append((large, checkpoint(splits)))
@@ -175,7 +181,7 @@ class _CellTree:
         blocks = self._step_from_root(blocks, reach)
         for level in self._deeper_levels:
             blocks = self._step_by_join(blocks, *level, reach)
-        return blocks
+        return self._step_by_lot(blocks, reach) if self._undivided else blocks
 
     def _fit_splits(self, blocks: DataFrame) -> DataFrame:
         """Centres for the cells of these blocks, given their ``bytes``, from bounded samples."""
@@ -224,3 +230,13 @@ class _CellTree:
             lane_bytes = min(lane_bytes, _FANNING_LANE_BYTES)
         moved = meet(cells.attach(blocks).drop("bytes"), splits, routed, BLOCKS, lane_bytes)
         return cells.others(blocks).unionByName(checkpoint(moved))
+
+    def _step_by_lot(self, blocks: DataFrame, reach: float | None) -> DataFrame:
+        """Take an undivided cell's blocks to one of its parts or, given a ``reach``, to all."""
+        parts = F.ceil(4 * F.col("bytes") / self._tiling.task_bytes)
+        part = F.pmod(F.xxhash64("first_id"), parts)
+        if reach is not None:
+            part = F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+        dealt = self._undivided.attach(blocks).withColumn("part", part)
+        dealt = dealt.withColumn("cell", F.concat_ws("/", "cell", "part")).drop("bytes", "part")
+        return self._undivided.others(blocks).unionByName(dealt)

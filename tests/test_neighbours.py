@@ -110,3 +110,19 @@ def test_a_leaf_is_divided_into_pockets_once_for_all_the_tasks_that_search_it(sp
     asking, known = vectors(spark, points), vectors(spark, points[:300])
     search = nearest_neighbours(asking, known, 1, tiling=DEEP)
     assert (search.count(), divided.value) == (3_000, 300)
+
+
+def test_cells_that_centres_leave_too_large_are_dealt_into_bounded_parts(spark, monkeypatch):
+    tiling, divide = Tiling(task_bytes=100_000, fanout=2), neighbours.into_pockets
+
+    def bounded(leaf, pocket_points):
+        if sum(map(len, leaf["records"].to_pylist())) > tiling.task_bytes:
+            raise AssertionError("A leaf is too large for one task")
+        return divide(leaf, pocket_points)
+
+    monkeypatch.setattr(neighbours, "_MAX_LEVELS", 1)
+    monkeypatch.setattr(neighbours, "into_pockets", bounded)
+    points = np.random.default_rng(0).normal(size=(8_000, 4))
+    asking, known = vectors(spark, points[:200]), vectors(spark, points)
+    search = nearest_neighbours(asking, known, 7, tiling=tiling)
+    assert found(search) == brute_force(points[:200], points, 7)
