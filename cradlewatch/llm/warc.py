@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cradlewatch.concurrency import concurrently
 from cradlewatch.llm import warc_format
 from cradlewatch.llm.batches import MEGABYTE, portions
 from cradlewatch.llm.columns import or_empty
@@ -30,6 +31,7 @@ _HTTP_HEAD = (
 )
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _DICTIONARY_BYTES = 32 * 1024
+_RENAMES_AT_ONCE = 32
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -67,26 +69,28 @@ def write_archives(
     # The text sink writes a value's bytes as they are, and then a line feed.
     as_text = archives.select(F.col("archive").cast("string"))
     as_text.write.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(path)
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt") and folder.size_of(name):
-            folder.rename(name, f"{name.removesuffix('.txt')}.warc.zst")
+    _name_archives(Folder(pages.sparkSession, path))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = warc_format.MAX_RECORD_BYTES
+) -> DataFrame:
     """A row per record of the ``.warc.zst`` files at ``path``.
 
     The columns are ``path`` and ``offset`` of the frame, ``headers`` by lower-case name,
     ``payload``, ``error``, and the commonest headers by themselves. Headers, lengths and digests
     are validated. A frame that fails gives a row with only its place and the ``error``, and does
     not affect the others. A task holds one compressed archive in memory, of 2 GB at most.
+
+    A frame also fails if it unfolds to more than ``max_record_bytes``. By default that is as much
+    as a Spark value can hold; lower it for archives from strangers.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for record in warc_format.read_records(content.as_py()):
+                for record in warc_format.read_records(content.as_py(), max_record_bytes):
                     rows.append({"path": name, **record._asdict()})
                     held += 1024 + len(record.payload or b"")
                     if held >= 4 * MEGABYTE:
@@ -109,6 +113,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _name_archives(folder: Folder) -> None:
+    """Replace the text sink's extension. Renames are slow on an object store, so they overlap."""
+
+    def rename(names: list[str]) -> None:
+        for name in filter(folder.size_of, names):
+            folder.rename(name, f"{name.removesuffix('.txt')}.warc.zst")
+
+    written = [name for name in folder.names() if name.endswith(".txt")]
+    shares = filter(None, (written[n::_RENAMES_AT_ONCE] for n in range(_RENAMES_AT_ONCE)))
+    concurrently(folder.spark, rename, shares, _RENAMES_AT_ONCE)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``payload``, ``page`` and the ``original`` that it revisits. Unique payloads do not move."""
     rows = pages.select(

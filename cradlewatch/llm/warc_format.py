@@ -12,11 +12,15 @@ from typing import NamedTuple
 
 import zstandard
 
+# The most that one value in a Spark row can hold.
+MAX_RECORD_BYTES = 2**31 - 1
+
 _FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 _SKIPPABLE = 0x184D2A50
 _DICTIONARY = 0x184D2A5D
 _SKIPPABLE_HEADER = "<II"
 _RUN_LENGTH_BLOCK = 1
+_BYTES_AT_ONCE = 2**16
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -66,7 +70,7 @@ def padding_header(size: int) -> bytes:
     return struct.pack(_SKIPPABLE_HEADER, _SKIPPABLE, size)
 
 
-def read_records(archive: bytes) -> Iterator[Record]:
+def read_records(archive: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
     """The records of an archive. After a damaged frame, reading resumes at the next one."""
     view, at, decoder = memoryview(archive), 0, zstandard.ZstdDecompressor()
     while at < len(archive):
@@ -75,11 +79,11 @@ def read_records(archive: bytes) -> Iterator[Record]:
             if magic & ~0xF == _SKIPPABLE:
                 end = _within(view, at + 8 + int.from_bytes(view[at + 4 : at + 8], "little"))
                 if magic == _DICTIONARY:
-                    decoder = _decoder_for(archive[at + 8 : end])
+                    decoder = _decoder_for(archive[at + 8 : end], max_record_bytes)
                 at = end
                 continue
             end = _frame_end(view, at)
-            content = decoder.decompressobj().decompress(view[at:end])
+            content = _decoded(decoder, view[at:end], max_record_bytes)
         except (ValueError, zstandard.ZstdError) as damage:
             yield Record(at, error=str(damage))
             following = archive.find(_FRAME_MAGIC, at + 1)
@@ -92,9 +96,19 @@ def read_records(archive: bytes) -> Iterator[Record]:
         at = end
 
 
-def _decoder_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
+def _decoded(decoder: zstandard.ZstdDecompressor, frame: memoryview, max_bytes: int) -> bytes:
+    """A frame's content, decoded in steps because a small frame can unfold to gigabytes."""
+    stream, parts, held = decoder.stream_reader(frame), [], 0
+    while part := stream.read(_BYTES_AT_ONCE):
+        if (held := held + len(part)) > max_bytes:
+            raise ValueError(f"the frame holds more than {max_bytes} bytes")
+        parts.append(part)
+    return b"".join(parts)
+
+
+def _decoder_for(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
     if dictionary.startswith(_FRAME_MAGIC):
-        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+        dictionary = _decoded(zstandard.ZstdDecompressor(), memoryview(dictionary), max_bytes)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 

@@ -3,6 +3,7 @@ import hashlib
 import io
 import random
 import struct
+import tracemalloc
 
 import zstandard
 from pyspark.sql import functions as F
@@ -95,3 +96,13 @@ def test_each_fault_is_reported_and_spares_the_next_record():
         assert spared.headers["warc-target-uri"] == "http://example.org/"
     for size in range(1, len(good)):
         assert [bool(record.error) for record in read_records(good + good[:size])] == [False, True]
+
+
+def test_a_frame_that_unfolds_beyond_the_bound_is_refused_without_being_held():
+    swollen, good = zstandard.compress(bytes(100_000_000)), zstandard.compress(RECORD)
+    tracemalloc.start()
+    refused, spared = read_records(swollen + good, max_record_bytes=1_000_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "more than 1000000 bytes" in refused.error and spared.payload == b"hello"
+    assert peak < 2_000_000
