@@ -81,7 +81,9 @@ def main_text(page: str, window: int = 2, surge_chars: int = 80) -> str:
         first -= 1
     while last + 1 < len(spaced) and _belongs(spaced[last + 1], home, leads=False):
         last += 1
-    return "\n".join(line.text for line in spaced[first : last + 1] if _weight(line))
+    between = filter(None, spaced[first : last + 1])
+    # A sentence of the article stays even if a link takes up nearly all of it.
+    return "\n".join(x.text for x in between if _weight(x) or (x.is_sentence and _box(x) in home))
 
 
 def _declared_content(lines: list[Line]) -> list[Line]:

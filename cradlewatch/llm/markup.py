@@ -31,6 +31,7 @@ _BLOCKS = _LAYOUT | set(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary th tr ul".split()
 )
+_SENTENCE_MARKS = (".", "!", "?", "。")
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # A table after so much text in the same box is part of that text, not a means of layout.
 _RUNNING_TEXT_CHARS = 80
@@ -61,6 +62,8 @@ class Line(NamedTuple):
     text: str
     link_chars: int
     gap: int
+    # Whether it ends as a sentence does, with a mark that stands outside any link.
+    is_sentence: bool
     # The level of the heading that it is, or 0.
     heading: int
     # The numbers of the article and main elements around it, and of its layout box; 0 if none.
@@ -122,6 +125,7 @@ class _Reader:
         self.parts: list[str] = []
         self.owner: _Element | None = None
         self.link_chars = self.gap = 0
+        self.ends_in_link = False
 
     def add_text(self, text: str) -> None:
         element = self.elements[-1]
@@ -133,6 +137,7 @@ class _Reader:
         if visible := len(text.strip()):
             self.owner = self.owner or element
             self.link_chars += visible * element.in_link
+            self.ends_in_link = element.in_link
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         innermost = self.elements[-1].tag
@@ -213,7 +218,9 @@ class _Reader:
         if owner := self.owner:
             text = " ".join("".join(self.parts).split())
             place = (owner.heading, owner.article, owner.main, owner.box, owner.kin)
-            self.lines.append((Line(text, self.link_chars, self.gap, *place), owner.furniture))
+            is_sentence = text.endswith(_SENTENCE_MARKS) and not self.ends_in_link
+            line = Line(text, self.link_chars, self.gap, is_sentence, *place)
+            self.lines.append((line, owner.furniture))
             if owner.furniture:
                 owner.furniture.chars += len(text)
             self.box_chars[owner.box] += len(text) - self.link_chars

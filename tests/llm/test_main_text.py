@@ -49,6 +49,14 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_sentence_that_is_mostly_a_link_stays_while_lists_of_links_go(box):
+    cited = '<p>See <a href="/report">the whole report on the river and its mill</a>.</p>'
+    teasers = f'<ul>{LINKS}<li><a href="/next">Where does the river end?</a></ul>'
+    page = f"<{box}>{BODY}{cited}{teasers}<p>{FIRST}</{box}><div>{cited}</div>"
+    assert main_text(page) == f"{TEXT}\nSee the whole report on the river and its mill.\n{FIRST}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
