@@ -6,6 +6,7 @@ length is summed over a sliding window of lines. The article starts where that c
 ends where it dives to zero.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,8 +18,17 @@ from cradlewatch.llm.batches import portions
 from cradlewatch.llm.columns import or_empty
 from cradlewatch.llm.markup import Line, text_lines
 
-# Text under the title of the page counts so many times in the choice of the article.
+# In the choice of the article, text counts so many times under a first-level heading, and under
+# the headline that the page is named after.
 _TITLE_BONUS = 3
+_HEADLINE_BONUS = 8
+
+# The headings that open readers' comments, in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|kommentare?|comentarios?|commentaires?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 
 class _Hill(NamedTuple):
@@ -51,7 +61,7 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge_chars: int = 80)
 
 def main_text(page: str, window: int = 2, surge_chars: int = 80) -> str:
     """The main text of one page."""
-    lines = _declared_content(text_lines(page))
+    lines = _before_comments(_declared_content(text_lines(page)), surge_chars)
     spaced: list[Line | None] = []
     for before, line in zip([None, *lines], lines, strict=False):
         within_article = before and line.article and line.article == before.article
@@ -64,8 +74,7 @@ def main_text(page: str, window: int = 2, surge_chars: int = 80) -> str:
         return [line for line in spaced[hill.first : hill.last + 1] if _weight(line)]
 
     def prominence(hill: _Hill) -> int:
-        has_title = any(line.heading == 1 for line in lines_of(hill))
-        return hill.weight * (_TITLE_BONUS if has_title and hill.first < hill.last else 1)
+        return hill.weight * (max(map(_bonus, lines_of(hill))) if hill.first < hill.last else 1)
 
     # Figures and adverts interrupt an article. It resumes in the same box, or at length in one
     # like it.
@@ -90,12 +99,34 @@ def _declared_content(lines: list[Line]) -> list[Line]:
     """If the page marks its content, the lines outside are not candidates."""
     lines = [line for line in lines if line.main] or lines
     in_articles = [line for line in lines if line.article]
+    headed = {line.article for line in in_articles if line.is_headline and not line.link_chars}
+    if any(line.article in headed and not line.heading for line in in_articles):
+        return [line for line in in_articles if line.article in headed]
     # Teasers are marked as articles too, but they are a small part of a page's text.
     if 5 * sum(map(_weight, in_articles)) >= sum(map(_weight, lines)):
         return in_articles
     return lines
 
 
+def _before_comments(lines: list[Line], least_chars: int) -> list[Line]:
+    """The lines up to a box that is headed as comments, and follows a title and enough text."""
+    has_title, chars = False, 0
+    for at, line in enumerate(lines):
+        opens_box = line.heading and line.box != lines[at - 1].box
+        if has_title and chars >= least_chars and opens_box:
+            if _COMMENTS_HEADING.fullmatch(line.text):
+                return lines[:at]
+        chars += _weight(line) * has_title
+        has_title |= _bonus(line) > 1
+    return lines
+
+
+def _bonus(line: Line) -> int:
+    if line.is_headline:
+        return _HEADLINE_BONUS
+    return _TITLE_BONUS if line.heading == 1 else 1
+
+
 def _weight(line: Line | None) -> int:
     """The text length outside links. A line that is mostly links is navigation, and weighs 0."""
     if line is None:

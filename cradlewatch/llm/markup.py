@@ -72,6 +72,8 @@ class Line(NamedTuple):
     box: int
     # A number that the box shares with those of its siblings that have the same tag and class.
     kin: int
+    # Whether it is a heading that makes up at least half of the page's title element.
+    is_headline: bool
 
 
 @dataclass(slots=True)
@@ -105,20 +107,28 @@ def text_lines(page: str) -> list[Line]:
         if tag.start() > at:
             reader.add_text(page[at : tag.start()])
         at = tag.end()
-        _, closing, name, attributes = tag.groups()
+        unshown, closing, name, attributes = tag.groups()
         if closing:
             reader.close(name.lower())
         elif name:
             reader.open(name.lower(), attributes, at)
+        elif unshown and unshown.lower() == "title" and not reader.title:
+            reader.title = " ".join(_decoded(tag[0].partition(">")[2].rpartition("<")[0]).split())
     reader.add_text(page[at:])
     return reader.finish()
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Reader:
     def __init__(self) -> None:
+        self.title = ""
         self.elements = [_Element()]
         self.open_tags: Counter[str] = Counter()
         self.box_chars: Counter[int] = Counter()
+        self.article_chars: Counter[int] = Counter()
         self.kins: dict[tuple, int] = {}
         self.furniture: list[_Furniture] = []
         self.lines: list[tuple[Line, _Furniture | None]] = []
@@ -131,8 +141,7 @@ class _Reader:
         element = self.elements[-1]
         if element.muted:
             return
-        if "&" in text:
-            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        text = _decoded(text)
         self.parts.append(text)
         if visible := len(text.strip()):
             self.owner = self.owner or element
@@ -153,7 +162,9 @@ class _Reader:
         is_main = tag == "main" or named.get("role") == "main"
         furniture = outer.furniture
         certain = _is_furniture(tag, named, outer)
-        if certain or (not is_main and _seems_furniture(tag, named, outer)):
+        # An article within the running text of another is how HTML marks a comment.
+        is_comment = tag == "article" and self.article_chars[outer.article] >= _RUNNING_TEXT_CHARS
+        if certain or (not is_main and (is_comment or _seems_furniture(tag, named, outer))):
             furniture = _Furniture(furniture, guess=not certain)
             self.furniture.append(furniture)
         if furniture and (is_main or tag == "h1"):
@@ -219,10 +230,13 @@ class _Reader:
             text = " ".join("".join(self.parts).split())
             place = (owner.heading, owner.article, owner.main, owner.box, owner.kin)
             is_sentence = text.endswith(_SENTENCE_MARKS) and not self.ends_in_link
-            line = Line(text, self.link_chars, self.gap, is_sentence, *place)
+            in_title = owner.heading > 0 and 2 * len(text) >= len(self.title) and text in self.title
+            line = Line(text, self.link_chars, self.gap, is_sentence, *place, in_title)
             self.lines.append((line, owner.furniture))
             if owner.furniture:
                 owner.furniture.chars += len(text)
+            elif owner.article and not owner.heading:
+                self.article_chars[owner.article] += len(text) - self.link_chars
             self.box_chars[owner.box] += len(text) - self.link_chars
             self.owner, self.link_chars, self.gap = None, 0, 0
         self.parts.clear()

@@ -34,6 +34,13 @@ LAYOUTS = {
     "comments as articles": f'<article>{BODY}</article><section class="comments">'
     f"<article>{ASIDE * 30}</article></section>",
     "unnamed comments": f"<div>{BODY}</div><div><div><p>{ASIDE * 20}</div><div>{ASIDE}</div></div>",
+    "comments within the article": f"<article>{BODY}<article>{ASIDE * 9}</article></article>",
+    "comments under their heading": f"<article>{BODY}<div><h3>2 Kommentare</h3><p>{ASIDE * 9}",
+    "comments that dwarf the article": f"<title>Title</title><article>{BODY}</article>"
+    f"<div>{ASIDE * 200}</div><article>{ASIDE * 200}</article>",
+    "a lesser heading as headline": f"<title>Title | It</title><div>{BODY.replace('h1', 'h2')}"
+    f"</div><div><div>{ASIDE * 50}</div></div>",
+    "an article around the article": f"<article><nav>{ASIDE * 9}</nav><article>{BODY}",
     "meaningless classes": f'<div class="x1">{ASIDE * 8}</div><div class="x2"><h1>Title</h1>'
     f'<p>{FIRST}<p>Yes.<p>{SECOND}</div><div class="x2">End.</div>'
     f'<div class="x3">{ASIDE * 8}</div>',
@@ -57,6 +64,12 @@ def test_a_sentence_that_is_mostly_a_link_stays_while_lists_of_links_go(box):
     assert main_text(page) == f"{TEXT}\nSee the whole report on the river and its mill.\n{FIRST}"
 
 
+@pytest.mark.parametrize("between", ["", "</section><section>"])
+def test_an_article_keeps_its_own_section_on_comments(between):
+    page = f"<article><section>{BODY}{between}<h2>Comments</h2><p>{FIRST}</section></article>"
+    assert main_text(page) == f"{TEXT}\nComments\n{FIRST}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
