@@ -9,14 +9,15 @@ identifiers in forms that no seed has, and those vouch for further patterns.
 All of it runs as joins and aggregations of built-in functions.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cradlewatch.llm.columns import STOP_WORDS
+from cradlewatch.llm.columns import STOP_WORDS, let, or_empty
 from cradlewatch.llm.identifiers import KINDS, context_words, find_mentions
-from cradlewatch.llm.joins import KEY, Sieve, document_key, with_group_summary
+from cradlewatch.llm.joins import KEY, Sieve, document_key, keyed_rows, with_group_summary
 from cradlewatch.workspace import materialise
 
 _PATTERN = ["context", "shape"]
@@ -49,13 +50,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans. Repeated rows count once as evidence. They, rows that share
     an id and rows without one each get the spans of their own text. No rows give no rows.
     """
-    mentions = materialise(_without_shadows(find_mentions(docs)), "identifier-mentions")
-    discovered = _discover(docs, mentions, bootstrap)
-    seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
-    others = mentions.where("kind IS NULL").drop("kind").join(discovered, "instance")
-    found = seeds.withColumn("is_seed", F.lit(True)).unionByName(
-        others.withColumn("is_seed", F.lit(False))
-    )
+    found = _spans(docs, bootstrap)
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     span = F.struct("start", order, "end", "kind", "confidence", "is_seed")
     listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -64,6 +59,52 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return rows.join(listed, KEY, "left").select("doc_id", spans.alias("spans"))
 
 
+def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """All rows and columns, with each span in ``text`` replaced by its kind, as in ``<email>``.
+
+    Spans that overlap are replaced together, by the kind of the first. A text without spans, null
+    included, stays as it is. Odd rows are treated as in ``find_personal_data``.
+    """
+    order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    along = Window.partitionBy(*KEY).orderBy("start", order)
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    spans = _spans(docs, bootstrap).withColumn("reached", F.coalesce(reached, F.lit(0)))
+    cut = F.when(F.col("start") >= F.col("reached"), F.struct("reached", "start", "kind"))
+    cuts = F.sort_array(F.collect_list(cut)).alias("cuts")
+    affected = materialise(spans.groupBy(*KEY).agg(cuts, F.max("end").alias("end")), "redactions")
+
+    rows, sieve = keyed_rows(docs), Sieve(affected, ["id_key"])
+    redacted = let(F.encode(or_empty("row.text"), "UTF-32"), _with_placeholders)
+    text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(redacted)
+    changed = sieve.passing(rows).join(affected, KEY, "left")
+    changed = changed.select(F.col("row").withField("text", text))
+    return sieve.stopped(rows).select("row").union(changed).select("row.*")
+
+
+def _with_placeholders(wide: Column) -> Column:
+    """The text after its ``cuts``. In UTF-32, a place is found without counting from the start."""
+
+    def between(start: Column, end: Column) -> Column:
+        part = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
+    def through(cut: Column) -> Column:
+        return F.concat(between(cut["reached"], cut["start"]), F.lit("<"), cut["kind"], F.lit(">"))
+
+    return F.concat_ws("", F.transform("cuts", through), between(F.col("end"), F.length(wide) / 4))
+
+
+def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """A row per span of each distinct document, with its ``KEY``."""
+    mentions = materialise(_without_shadows(find_mentions(docs)), "identifier-mentions")
+    discovered = _discover(docs, mentions, bootstrap)
+    seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
+    others = mentions.where("kind IS NULL").drop("kind").join(discovered, "instance")
+    return seeds.withColumn("is_seed", F.lit(True)).unionByName(
+        others.withColumn("is_seed", F.lit(False))
+    )
+
+
 def _without_shadows(mentions: DataFrame) -> DataFrame:
     """Drop candidates that overlap a seed, and name each mention's instance and shape."""
     is_seed, value = F.col("kind").isNotNull(), F.col("value")

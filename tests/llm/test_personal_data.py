@@ -3,7 +3,7 @@ import hashlib
 import random
 import re
 
-from cradlewatch.llm.personal_data import Bootstrap, find_personal_data
+from cradlewatch.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from cradlewatch.llm.queries import personal_data_spans, read_corpus_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, with_clashes
 
@@ -90,6 +90,24 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
 
+def test_redaction_replaces_every_span_and_nothing_else(spark):
+    cases = [
+        ("😀 x@example.org\ufeff and é 10.0.0.1", "😀 <email>\ufeff and é <ip>"),
+        ("10.0.0.1.a.10.0.0.2@example.org, in one", "<email>, in one"),
+        ("+1 555 010 0199 or 4111 1111 1111 1111!", "<phone> or <card>!"),
+        ("é 10.0.0.1, " * 20_000, "é <ip>, " * 20_000),
+    ]
+    rows = [(i, *case) for i in (1, 1, None) for case in cases] + [(i, t, t) for i, t in ODD_ROWS]
+    given, wanted = (
+        with_clashes(documents(spark, [(row[0], row[side]) for row in rows]), "cuts end")
+        for side in (1, 2)
+    )
+    redacted = redact_personal_data(given)
+    assert redacted.dtypes == given.dtypes
+    assert bag(redacted.collect()) == bag(wanted.collect())
+    assert redact_personal_data(documents(spark, [])).isEmpty()
+
+
 def test_the_query_counts_and_digests_the_seeds_of_the_corpus(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     for row in personal_data_spans(spark, medium_dir).join(docs, "doc_id", "full").collect():
