@@ -8,6 +8,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 
+from cradlewatch.workers import freeze_imports
+
 _DIRECTLY_SUMMED_PARTITIONS = 32
 
 
@@ -37,7 +39,12 @@ class Batches:
         add: Callable[[np.ndarray, np.ndarray], np.ndarray] = operator.add,
     ) -> np.ndarray:
         """One pass: the sum of a fixed-size array over all batches, added up on the executors."""
-        parts = self._batches.map(statistic)
+
+        def measured(batches: Iterator[Batch]) -> Iterator[np.ndarray]:
+            freeze_imports()
+            return (statistic(batch) for batch in batches)
+
+        parts = self._batches.mapPartitions(measured)
         return parts.reduce(add) if self._few else parts.treeReduce(add, depth=3)
 
     @contextmanager

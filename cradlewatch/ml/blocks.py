@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cradlewatch.functions.common import constant
 from cradlewatch.operators.bounded import broadcast_counted
+from cradlewatch.workers import freeze_imports
 from cradlewatch.workspace import checkpoint
 
 BLOCK_RECORDS = 256
@@ -72,6 +73,7 @@ def map_to_blocks(
     """The blocks of whatever ``place`` makes of each batch of rows."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for batch in batches:
             yield from pack(place(batch), size)
 
