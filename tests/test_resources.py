@@ -4,8 +4,9 @@ from pathlib import Path
 
 import numpy as np
 
-from cradlewatch.ml import forest
+from cradlewatch.ml import blocks, forest, forest_model
 from cradlewatch.ml.forest import RandomForest
+from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.training import TrainingSet
 from cradlewatch.workspace import checkpoint
 from tests.building import rings, tuples, vectors
@@ -43,3 +44,24 @@ def test_branches_grown_in_turns_equal_those_grown_at_once(spark, monkeypatch):
         turns = calls_of(monkeypatch, forest, "checkpoint")
         assert dict(RandomForest(trees=4).train(training).table.collect()) == at_once
     assert len(turns) == 2
+
+
+def test_votes_summed_in_waves_equal_those_of_a_broadcast_forest(spark, monkeypatch):
+    model = RandomForest(trees=6).fit(vectors(spark, *rings(1_000)))
+    unseen = vectors(spark, rings(300, seed=1)[0])
+    by_broadcast = tuples(model.transform(unseen), "id", "prediction")
+    model.broadcast_bytes, model.wave_bytes = 0, 8_000
+    waves = calls_of(monkeypatch, forest_model, "meet")
+    assert tuples(model.transform(unseen), "id", "prediction") == by_broadcast
+    assert len(waves) == 3
+
+
+def test_a_search_in_waves_misses_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "WAVE_BYTES", 30_000)
+    waves = calls_of(monkeypatch, blocks, "checkpoint")
+    points = rings(600)[0]
+    rows = vectors(spark, points)
+    search = nearest_neighbours(rows, rows, 3, tiling=Tiling(task_bytes=30_000))
+    nearest = np.square(points[:, None] - points).sum(axis=2).argsort(axis=1)[:, :3]
+    assert [row.neighbour_id for row in sorted(search.collect())] == nearest.ravel().tolist()
+    assert len(waves) > 2
