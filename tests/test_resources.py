@@ -4,7 +4,7 @@ from pathlib import Path
 
 import numpy as np
 
-from cradlewatch.ml import blocks, forest, forest_model
+from cradlewatch.ml import blocks, boosting, forest, forest_model
 from cradlewatch.ml.forest import RandomForest
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.training import TrainingSet
@@ -65,3 +65,11 @@ def test_a_search_in_waves_misses_no_neighbour(spark, monkeypatch):
     nearest = np.square(points[:, None] - points).sum(axis=2).argsort(axis=1)[:, :3]
     assert [row.neighbour_id for row in sorted(search.collect())] == nearest.ravel().tolist()
     assert len(waves) > 2
+
+
+def test_one_sweep_sums_the_bins_of_all_flags():
+    random = np.random.default_rng(0)
+    terms = (random.integers(-999, 999, 2_000) + 1j * random.integers(0, 999, 2_000)) / 1024
+    masks = random.integers(0, 2, (2_000, 30), "u1")
+    one_by_one = [terms[mask == 1].sum() for mask in masks.T]
+    assert boosting._masked_sums(terms, masks).tolist() == one_by_one
