@@ -4,9 +4,11 @@ from pathlib import Path
 
 import numpy as np
 
-from cradlewatch.ml import blocks, boosting, forest, forest_model
+from cradlewatch.ml import blocks, boosting, forest, forest_model, svm
+from cradlewatch.ml.batches import Batches
 from cradlewatch.ml.forest import RandomForest
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
+from cradlewatch.ml.newton import minimise
 from cradlewatch.ml.training import TrainingSet
 from cradlewatch.workspace import checkpoint
 from tests.building import rings, tuples, vectors
@@ -73,3 +75,20 @@ def test_one_sweep_sums_the_bins_of_all_flags():
     masks = random.integers(0, 2, (2_000, 30), "u1")
     one_by_one = [terms[mask == 1].sum() for mask in masks.T]
     assert boosting._masked_sums(terms, masks).tolist() == one_by_one
+
+
+def test_equal_rows_of_a_class_are_folded_and_counted(spark):
+    rows = vectors(spark, [[1.0]] * 5 + [[2.0]], [0, 0, 0, 7, 7, 7])
+    with TrainingSet(rows) as training, training.folded(np.negative) as batches:
+        folded = batches.flat_map(lambda b: zip(b.classes, b.features[:, 0], b.copies)).collect()
+    assert sorted(folded) == [(0, -1, 3), (1, -2, 1), (1, -1, 2)]
+
+
+def test_the_svm_reaches_the_same_planes_in_fewer_passes(spark, monkeypatch):
+    passes, learner = calls_of(monkeypatch, Batches, "total"), svm.KernelSvm(c=300, landmarks=24)
+    with TrainingSet(vectors(spark, *rings(300))) as training:
+        quick, quick_passes = learner.train(training), len(passes)
+        monkeypatch.setattr(svm, "minimise", lambda *arguments: minimise(*arguments[:-1]))
+        plain = learner.train(training)
+    assert quick_passes < len(passes) - quick_passes
+    np.testing.assert_allclose(quick.fitted("weights"), plain.fitted("weights"), atol=0.05)
