@@ -4,8 +4,10 @@ from pathlib import Path
 
 import numpy as np
 
-from cradlewatch.ml import blocks, boosting, forest, forest_model, svm
+from cradlewatch.jobs.training import compare_remedies
+from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, logistic, svm
 from cradlewatch.ml.batches import Batches
+from cradlewatch.ml.examples import HEALTH
 from cradlewatch.ml.forest import RandomForest
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.newton import minimise
@@ -92,3 +94,24 @@ def test_the_svm_reaches_the_same_planes_in_fewer_passes(spark, monkeypatch):
         plain = learner.train(training)
     assert quick_passes < len(passes) - quick_passes
     np.testing.assert_allclose(quick.fitted("weights"), plain.fitted("weights"), atol=0.05)
+
+
+def test_pairs_of_classes_give_the_whole_softmax_hessian():
+    random = np.random.default_rng(0)
+    x, weights, p = random.normal(size=(9, 2)), random.random(9), random.dirichlet([1] * 4, 9)
+    per_row = (np.kron(np.diag(q) - np.outer(q, q), np.outer(row, row)) for row, q in zip(x, p))
+    expected = sum(weight * hessian for weight, hessian in zip(weights, per_row))
+    np.testing.assert_allclose(logistic._curvature(x, weights, p.T), expected)
+
+
+def test_remedies_on_the_same_rows_share_one_training_set(spark, monkeypatch):
+    readied = calls_of(monkeypatch, comparison, "TrainingSet")
+    # Made-up visits, with arbitrary numbers for all measurements.
+    prepared = spark.range(100).selectExpr(
+        "id AS obs_id",
+        "if(id < 60, 'Low', if(id < 80, 'Medium', 'High')) AS risklevel",
+        *(f"double(hash(id, '{name}') % 9) AS {name}" for name in HEALTH.scaled),
+        *(f"'any' AS {name}" for name in HEALTH.categories),
+    )
+    fitted = tuples(compare_remedies(prepared), "remedy", "n_fit")
+    assert fitted == [("none", 80), ("smote", 144), ("weights", 80)] and len(readied) == 2
