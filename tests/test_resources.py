@@ -115,3 +115,17 @@ def test_remedies_on_the_same_rows_share_one_training_set(spark, monkeypatch):
     )
     fitted = tuples(compare_remedies(prepared), "remedy", "n_fit")
     assert fitted == [("none", 80), ("smote", 144), ("weights", 80)] and len(readied) == 2
+
+
+def test_a_logistic_fit_from_a_near_start_ends_the_same_in_fewer_full_passes(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    features = random.normal(size=(8_000, 3))
+    labels = (4 * features + random.gumbel(size=features.shape)).argmax(axis=1)
+    with TrainingSet(vectors(spark, features, labels)) as training:
+        passes = calls_of(monkeypatch, training.batches, "total")
+        cold, cold_passes = logistic.LogisticRegression().train(training), len(passes)
+        monkeypatch.setattr(logistic, "_STARTING_ROWS", 2_000)
+        warm = logistic.LogisticRegression().train(training)
+    assert len(passes) - cold_passes < cold_passes
+    for name in ("coefficients", "objective"):
+        np.testing.assert_allclose(warm.fitted(name), cold.fitted(name), rtol=1e-9, atol=1e-8)
