@@ -1,8 +1,10 @@
 """Disk, memory and passes stay bounded, and the bounds change no result."""
 
+import pickle
 from pathlib import Path
 
 import numpy as np
+from pyspark import RDD
 
 from cradlewatch.jobs.training import compare_remedies
 from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, logistic, svm
@@ -129,3 +131,22 @@ def test_a_logistic_fit_from_a_near_start_ends_the_same_in_fewer_full_passes(spa
     assert len(passes) - cold_passes < cold_passes
     for name in ("coefficients", "objective"):
         np.testing.assert_allclose(warm.fitted(name), cold.fitted(name), rtol=1e-9, atol=1e-8)
+
+
+def test_a_trees_counts_are_collected_once_however_many_tasks_there_are(spark, monkeypatch):
+    features = np.random.default_rng(0).integers(0, 2, (400, 300)).astype(float)
+    collect, sizes = RDD.collect, []
+
+    def weighed(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    rows = vectors(spark, features, features[:, 7].astype(int))
+    with TrainingSet(rows, partitions=10) as training:
+        training.value_spans()
+        monkeypatch.setattr(RDD, "collect", weighed)
+        model = forest.DecisionTree().train(training)
+    one_table = 8 * 300 * 128 * 2
+    assert one_table < max(sizes) < 1.1 * one_table
+    assert model.transform(rows).where("prediction = label").count() == 400
