@@ -1,13 +1,14 @@
 """Disk, memory and passes stay bounded, and the bounds change no result."""
 
 import pickle
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 from pyspark import RDD
 
 from cradlewatch.jobs.training import compare_remedies
-from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, logistic, svm
+from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, gini, logistic, svm
 from cradlewatch.ml.batches import Batches
 from cradlewatch.ml.examples import HEALTH
 from cradlewatch.ml.forest import RandomForest
@@ -150,3 +151,33 @@ def test_a_trees_counts_are_collected_once_however_many_tasks_there_are(spark, m
     one_table = 8 * 300 * 128 * 2
     assert one_table < max(sizes) < 1.1 * one_table
     assert model.transform(rows).where("prediction = label").count() == 400
+
+
+def with_peak_bytes(work) -> tuple:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_branch_grown_by_twigs_is_the_same_in_far_less_memory():
+    random, count = np.random.default_rng(0), 60_000
+    bins, unseen = random.integers(0, 64, (2, 9, count), "u1")
+    drawn = random.integers(0, 3, count), random.integers(1, 3, count).astype(float)
+    rules, root = gini.Rules(np.array([1, 2, 0.3]), 9, 3, 64, 30), (np.uint64(5), 2)
+    [whole], at_once = with_peak_bytes(
+        lambda: gini.Sapling(rules, [root]).finish(bins, np.zeros(count, np.intp), *drawn)
+    )
+    pieced, by_twigs = with_peak_bytes(lambda: gini.grown_by_twigs(rules, root, 4096, bins, *drawn))
+    assert len(pieced) == len(whole) and by_twigs < 0.6 * at_once
+    assert (pieced[gini.descend(pieced, unseen)] == whole[gini.descend(whole, unseen)]).all()
+
+
+def test_a_forest_grown_by_twigs_predicts_the_same(spark, monkeypatch):
+    unseen = vectors(spark, rings(1_000, seed=1)[0])
+    with TrainingSet(vectors(spark, *rings(2_000))) as training:
+        whole = RandomForest(trees=3).train(training).transform(unseen)
+        monkeypatch.setattr(forest, "_TWIG_ROWS", 40)
+        pieced = RandomForest(trees=3).train(training).transform(unseen)
+    assert tuples(pieced, "id", "prediction") == tuples(whole, "id", "prediction")
