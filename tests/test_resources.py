@@ -5,6 +5,7 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 
 from cradlewatch.jobs.training import compare_remedies
@@ -181,3 +182,12 @@ def test_a_forest_grown_by_twigs_predicts_the_same(spark, monkeypatch):
         monkeypatch.setattr(forest, "_TWIG_ROWS", 40)
         pieced = RandomForest(trees=3).train(training).transform(unseen)
     assert tuples(pieced, "id", "prediction") == tuples(whole, "id", "prediction")
+
+
+def test_large_blocks_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(0, 400, 1, 1).selectExpr("binary(repeat(string(id % 10), 100000)) AS block")
+    received = [row.bytes for row in rows.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(received) >= 40_000_000 and max(received) < 9 << 20
