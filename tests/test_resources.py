@@ -13,6 +13,7 @@ from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, g
 from cradlewatch.ml.batches import Batches
 from cradlewatch.ml.examples import HEALTH
 from cradlewatch.ml.forest import RandomForest
+from cradlewatch.ml.neighbour_tasks import Search, into_pockets, point_layout
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.newton import minimise
 from cradlewatch.ml.training import TrainingSet
@@ -191,3 +192,20 @@ def test_large_blocks_reach_a_worker_a_few_megabytes_at_a_time(spark):
     rows = spark.range(0, 400, 1, 1).selectExpr("binary(repeat(string(id % 10), 100000)) AS block")
     received = [row.bytes for row in rows.mapInArrow(sizes, "bytes bigint").collect()]
     assert sum(received) >= 40_000_000 and max(received) < 9 << 20
+
+
+def random_points(count: int, dimension: int) -> np.ndarray:
+    random, points = np.random.default_rng(count), np.zeros(count, point_layout(32 + 8 * dimension))
+    points["id"], points["draw"], points["radius"] = range(count), random.random(count), np.inf
+    points["vector"] = random.normal(size=(count, dimension))
+    return points
+
+
+def test_searching_a_leaf_takes_little_more_memory_than_its_answer():
+    queries, members = random_points(30_000, 12), random_points(1_500, 12)
+    leaf = into_pockets(pa.Table.from_batches(blocks.pack([("0", members)])), 128)
+    pairs, peak = with_peak_bytes(lambda: Search(15, 1.0, False).pairs(queries, leaf))
+    assert peak < pairs.nbytes + (40 << 20)
+    squares = np.square(queries["vector"][::100, None] - members["vector"]).sum(axis=2)
+    found = pairs["neighbour_id"].to_numpy().reshape(-1, 15)[::100]
+    assert (found == squares.argsort(axis=1)[:, :15]).all()
