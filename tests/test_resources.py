@@ -13,7 +13,7 @@ from cradlewatch.ml import blocks, boosting, comparison, forest, forest_model, g
 from cradlewatch.ml.batches import Batches
 from cradlewatch.ml.examples import HEALTH
 from cradlewatch.ml.forest import RandomForest
-from cradlewatch.ml.neighbour_tasks import Search, into_pockets, point_layout
+from cradlewatch.ml.neighbour_tasks import Search, into_pockets, point_layout, route
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.newton import minimise
 from cradlewatch.ml.training import TrainingSet
@@ -209,3 +209,9 @@ def test_searching_a_leaf_takes_little_more_memory_than_its_answer():
     squares = np.square(queries["vector"][::100, None] - members["vector"]).sum(axis=2)
     found = pairs["neighbour_id"].to_numpy().reshape(-1, 15)[::100]
     assert (found == squares.argsort(axis=1)[:, :15]).all()
+
+
+def test_queries_that_reach_every_cell_are_routed_in_bounded_memory():
+    queries, centres = random_points(60_000, 2), random_points(256, 2)["vector"].tobytes()
+    routed, peak = with_peak_bytes(lambda: sum(len(x) for _, x in route("0", queries, centres, 1)))
+    assert routed == 60_000 * 256 and peak < 40 << 20
