@@ -44,9 +44,9 @@ def prepare_uploads(
     goes to ``refused_files`` or ``refused_records`` with the reason. So do empty and hidden files.
     """
     schedule = Schedule.of(read_schedule(spark, schedule_path))
-    files = uploads.read_bodies(spark, uploads_dir)
-    skipped = uploads.skipped_files(spark, uploads_dir)
+    files = uploads.read_uploads(spark, uploads_dir)
     with publishing(spark, output_dir) as run, cached(files):
+        skipped = uploads.skipped_files(files, uploads_dir)
         records = uploads.parsed_once(intake.triaged_records(files))
         refused = uploads.refused_files(files).drop("accepted")
         refused.unionByName(skipped, allowMissingColumns=True).write.parquet(f"{run}/refused_files")
