@@ -16,7 +16,7 @@ from cradlewatch.ml.forest import RandomForest
 from cradlewatch.ml.neighbour_tasks import Search, into_pockets, point_layout, route
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.newton import minimise
-from cradlewatch.ml.training import TrainingSet
+from cradlewatch.ml.training import TrainingSet, _compressed, _decompressed
 from cradlewatch.workspace import checkpoint
 from tests.building import rings, tuples, vectors
 
@@ -215,3 +215,12 @@ def test_queries_that_reach_every_cell_are_routed_in_bounded_memory():
     queries, centres = random_points(60_000, 2), random_points(256, 2)["vector"].tobytes()
     routed, peak = with_peak_bytes(lambda: sum(len(x) for _, x in route("0", queries, centres, 1)))
     assert routed == 60_000 * 256 and peak < 40 << 20
+
+
+def test_vectors_with_many_indicators_reach_the_cache_small_and_unchanged():
+    random = np.random.default_rng(0)
+    matrix = np.hstack([random.normal(size=(2_000, 4)), np.eye(40)[random.integers(0, 40, 2_000)]])
+    matrix[0, :2] = np.nan, -0.0
+    packed = _compressed(matrix)
+    assert len(packed) < matrix.nbytes / 4
+    assert _decompressed(packed, *matrix.shape).tobytes() == matrix.tobytes()
