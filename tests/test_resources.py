@@ -1,6 +1,7 @@
 """Disk, memory and passes stay bounded, and the bounds change no result."""
 
 import pickle
+import re
 import tracemalloc
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from cradlewatch.ml.forest import RandomForest
 from cradlewatch.ml.neighbour_tasks import Search, into_pockets, point_layout, route
 from cradlewatch.ml.neighbours import Tiling, nearest_neighbours
 from cradlewatch.ml.newton import minimise
+from cradlewatch.ml.smote import synthetic_rows
 from cradlewatch.ml.training import TrainingSet, _compressed, _decompressed
 from cradlewatch.workspace import checkpoint
 from tests.building import rings, tuples, vectors
@@ -155,6 +157,23 @@ def test_a_trees_counts_are_collected_once_however_many_tasks_there_are(spark, m
     assert model.transform(rows).where("prediction = label").count() == 400
 
 
+def test_smote_broadcasts_no_vectors_however_small_spark_takes_them_to_be(spark, capsys):
+    rows = spark.range(900).selectExpr(
+        "id", "int(id % 3 = 0) label", "transform(sequence(1, 64), i -> sin(id * i)) features"
+    )
+    added = synthetic_rows(checkpoint(rows))
+    made = added.collect()
+    assert sorted(row.id for row in made) == list(range(-300, 0))
+    for row in made:
+        parent, neighbour = np.sin(np.outer([row.parent_id, row.neighbour_id], range(1, 65)))
+        np.testing.assert_allclose(row.features, parent + row.gap * (neighbour - parent), atol=1e-9)
+
+    added.explain("formatted")
+    plan = capsys.readouterr().out
+    carriers = re.findall(r"(\w*Exchange)\nInput .*\b(?:features|parent|neighbour)#", plan)
+    assert set(carriers) == {"Exchange"}
+
+
 def with_peak_bytes(work) -> tuple:
     tracemalloc.start()
     try:
